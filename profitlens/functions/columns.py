@@ -20,15 +20,54 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+# Expression builders return Spark SQL text so a whole rule crosses to the JVM in
+# one call; the Column helpers below wrap them with ``F.expr``.
+
+
+def strip_ws_sql(x: str) -> str:
+    return f"regexp_replace({x}, {sql_literal(_EDGE_WS)}, '')"
+
+
+def blank_to_sql(x: str, default: str) -> str:
+    return f"coalesce(nullif({strip_ws_sql(x)}, ''), {sql_literal(default)})"
+
+
+def tracking_key_sql(x: str) -> str:
+    spaced = f"replace(coalesce({x}, ''), {sql_literal(chr(0xA0))}, ' ')"
+    return f"upper(regexp_replace({spaced}, {sql_literal(r'^[ \t]+|[ \t]+$')}, ''))"
+
+
+def decimal_comma_sql(x: str, sqltype: str = "decimal(18,4)") -> str:
+    cleaned = f"regexp_replace({x}, {sql_literal(r'[ \u00A0\u202F]')}, '')"
+    return f"try_cast(replace({cleaned}, ',', '.') AS {sqltype})"
+
+
+def _sql_of(c: str | Column) -> str | None:
+    return sql_ident(c) if isinstance(c, str) else None
+
+
 def strip_ws(c: str | Column) -> Column:
     """Remove surrounding spaces, tabs and no-break spaces (``trim`` keeps the last two)."""
-    return F.regexp_replace(col_of(c), _EDGE_WS, "")
+    if isinstance(c, str):
+        return F.expr(strip_ws_sql(sql_ident(c)))
+    return F.regexp_replace(c, _EDGE_WS, "")
 
 
 def blank_to(c: str | Column, default: str) -> Column:
     """Trimmed text, or ``default`` when null or empty."""
+    if isinstance(c, str):
+        return F.expr(blank_to_sql(sql_ident(c), default))
     s = strip_ws(c)
-    return F.when(s.isNull() | (s == ""), F.lit(default)).otherwise(s)
+    return F.coalesce(F.nullif(s, F.lit("")), F.lit(default))
 
 
 def tracking_key(c: str | Column) -> Column:
@@ -38,13 +77,18 @@ def tracking_key(c: str | Column) -> Column:
     are removed and the result is upper-cased, so case and padding never change
     the key.
     """
-    s = F.regexp_replace(F.coalesce(col_of(c), F.lit("")), "\u00A0", " ")
+    if isinstance(c, str):
+        return F.expr(tracking_key_sql(sql_ident(c)))
+    s = F.regexp_replace(F.coalesce(c, F.lit("")), "\u00A0", " ")
     return F.upper(F.regexp_replace(s, r"^[ \t]+|[ \t]+$", ""))
 
 
 def parse_decimal_comma(c: str | Column, dtype=MONEY) -> Column:
     """Parse a French-formatted number such as ``1 234,50``; null when it does not parse."""
-    s = F.regexp_replace(col_of(c), r"[ \u00A0\u202F]", "")
+    if isinstance(c, str):
+        t = dtype if isinstance(dtype, str) else dtype.simpleString()
+        return F.expr(decimal_comma_sql(sql_ident(c), t))
+    s = F.regexp_replace(c, r"[ \u00A0\u202F]", "")
     return F.regexp_replace(s, ",", ".").try_cast(dtype)
 
 

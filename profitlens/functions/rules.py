@@ -1,8 +1,9 @@
-"""Business rule tables of the model, as ordered `when` chains.
+"""Business rule tables of the model, as ordered SQL ``CASE`` expressions.
 
 Each rule is a small fixed table, so it is written as a column expression
-rather than joined as a lookup: no shuffle, no broadcast, and Catalyst can fold
-it into the surrounding projection.
+rather than joined as a lookup: no shuffle, no broadcast, and Catalyst folds it
+into the surrounding projection.  The ``*_sql`` builders return SQL text; the
+Column helpers wrap that text with ``F.expr`` and take a column name.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from profitlens.functions.columns import col_of, only_digits, strip_ws
+from profitlens.functions.columns import sql_ident, sql_literal, strip_ws_sql
 
 # Invoice service labels (normalised to upper case) and the carrier each belongs to.
 SERVICE_ALIASES = {
@@ -72,100 +73,131 @@ PEER_REST = "AUTRES"
 SINGLE_COUNTRY_CURRENCIES = ("GBP", "CHF", "CAD", "JPY", "AUD", "USD")
 
 
-def carrier_from_tracking(key: str | Column) -> Column:
-    """Carrier inferred from a normalised tracking key; the first rule that holds wins."""
-    k = col_of(key)
-    n = F.length(k)
-    return (
-        F.when(k == "", F.lit(UNKNOWN_CARRIER))
-        .when(k.startswith("1Z"), F.lit("UPS"))
-        .when((n == 13) & k.startswith("6A"), F.lit("La Poste"))
-        .when(k.startswith("Q013"), F.lit("Postes Canada"))
-        .when((n == 13) & k.rlike("^X[WASR]"), F.lit("Chronopost"))
-        .when(only_digits(k, 18), F.lit("FedEx"))
-        .when(only_digits(k, 12), F.lit("DHL"))
-        .when(k.startswith("Z8") | k.startswith("1C"), F.lit("Colis Privé"))
-        .when(k.rlike("^[0-9]{8,9}$"), F.lit("Colis Privé"))
-        .otherwise(F.lit(UNKNOWN_CARRIER))
-    )
-
-
-def carrier_from_service(normalised_service: str | Column) -> Column:
-    """Canonical carrier of an upper-cased invoice service label."""
-    s = col_of(normalised_service)
-    expr = None
-    for alias, carrier in SERVICE_ALIASES.items():
-        expr = (F.when(s == alias, F.lit(carrier)) if expr is None
-                else expr.when(s == alias, F.lit(carrier)))
-    return expr.otherwise(F.lit(UNKNOWN_CARRIER))
-
-
-def service_level(carrier: str | Column) -> Column:
-    c = col_of(carrier)
-    expr = None
-    for name, (level, _) in CARRIER_ATTRIBUTES.items():
-        expr = (F.when(c == name, F.lit(level)) if expr is None
-                else expr.when(c == name, F.lit(level)))
-    return expr.otherwise(F.lit("-"))
-
-
-def carrier_active(carrier: str | Column) -> Column:
-    return col_of(carrier) != F.lit(UNKNOWN_CARRIER)
-
-
-def isbn_key(isbn: str | Column) -> Column:
-    """ISBN without hyphens and surrounding white space; null becomes ''."""
-    return F.regexp_replace(strip_ws(F.coalesce(col_of(isbn), F.lit(""))), "-", "")
+def _case(pairs, otherwise: str) -> str:
+    whens = " ".join(f"WHEN {cond} THEN {val}" for cond, val in pairs)
+    return f"CASE {whens} ELSE {otherwise} END"
+
+
+def carrier_from_tracking_sql(k: str) -> str:
+    """Carrier of a normalised tracking key (SQL text); the first rule that holds wins."""
+    n = f"length({k})"
+    return _case([
+        (f"{k} = ''", sql_literal(UNKNOWN_CARRIER)),
+        (f"startswith({k}, '1Z')", "'UPS'"),
+        (f"{n} = 13 AND startswith({k}, '6A')", "'La Poste'"),
+        (f"startswith({k}, 'Q013')", "'Postes Canada'"),
+        (f"{n} = 13 AND substr({k}, 1, 2) IN ('XW', 'XA', 'XS', 'XR')", "'Chronopost'"),
+        (f"{k} RLIKE '^[0-9]{{18}}$'", "'FedEx'"),
+        (f"{k} RLIKE '^[0-9]{{12}}$'", "'DHL'"),
+        (f"startswith({k}, 'Z8') OR startswith({k}, '1C')", sql_literal("Colis Privé")),
+        (f"{k} RLIKE '^[0-9]{{8,9}}$'", sql_literal("Colis Privé")),
+    ], sql_literal(UNKNOWN_CARRIER))
+
+
+def carrier_from_service_sql(s: str) -> str:
+    """Canonical carrier of an upper-cased invoice service label (SQL text)."""
+    return _case([(f"{s} = {sql_literal(a)}", sql_literal(c)) for a, c in SERVICE_ALIASES.items()],
+                 sql_literal(UNKNOWN_CARRIER))
+
+
+def service_level_sql(c: str) -> str:
+    return _case([(f"{c} = {sql_literal(name)}", sql_literal(level))
+                  for name, (level, _) in CARRIER_ATTRIBUTES.items()], "'-'")
+
+
+def carrier_active_sql(c: str) -> str:
+    return f"({c} <> {sql_literal(UNKNOWN_CARRIER)})"
+
+
+def isbn_key_sql(x: str) -> str:
+    return "replace(" + strip_ws_sql("coalesce(" + x + ", '')") + ", '-', '')"
+
+
+def language_sql(key: str) -> str:
+    """Book language of an ISBN key (hyphens and padding already removed)."""
+    return _case([(f"startswith({key}, {sql_literal(p)})", sql_literal(lang))
+                  for p, lang in ISBN_LANGUAGE_PREFIXES], sql_literal(OTHER_LANGUAGE))
+
+
+def _prefix_or_in(s: str, prefixes, names) -> str:
+    parts = [f"startswith({s}, {sql_literal(p)})" for p in prefixes]
+    if names:
+        parts.append(f"{s} IN ({', '.join(sql_literal(n) for n in names)})")
+    return "(" + " OR ".join(parts) + ")"
+
+
+def channel_sql(s: str) -> str:
+    """Reporting channel of a conformed source (SQL text); case-sensitive."""
+    return _case([
+        (f"{s} IN ({', '.join(sql_literal(x) for x in B2C_SOURCES)})", "'B2C'"),
+        (f"{s} IN ({', '.join(sql_literal(x) for x in B2B_SOURCES)})", "'B2B'"),
+        (_prefix_or_in(s, MARKETPLACE_PREFIXES, MARKETPLACE_SOURCES), "'Marketplaces'"),
+        (f"{s} IN ({', '.join(sql_literal(x) for x in SHOP_SOURCES)})", "'Shop'"),
+    ], "'Other'")
 
 
-def language_of_isbn(isbn: str | Column) -> Column:
-    k = isbn_key(isbn)
-    expr = None
-    for prefix, lang in ISBN_LANGUAGE_PREFIXES:
-        expr = (F.when(k.startswith(prefix), F.lit(lang)) if expr is None
-                else expr.when(k.startswith(prefix), F.lit(lang)))
-    return expr.otherwise(F.lit(OTHER_LANGUAGE))
+def channel_sort_sql(c: str) -> str:
+    return _case([(f"{c} = {sql_literal(n)}", str(o)) for n, o in CHANNEL_SORT.items()], "99")
+
+
+def peer_sql(s: str) -> str:
+    return _case([
+        (_prefix_or_in(s, MARKETPLACE_PREFIXES, ()), sql_literal(PEER_AMAZON)),
+        (f"{s} IN ({', '.join(sql_literal(x) for x in PEER_OWN_SOURCES)})", s),
+    ], sql_literal(PEER_REST))
+
+
+def source_label_sql(s: str) -> str:
+    return f"initcap(lower(replace({s}, '_', ' ')))"
+
+
+def _named(fn, c: str) -> Column:
+    if not isinstance(c, str):
+        raise TypeError("pass a column name")
+    return F.expr(fn(sql_ident(c)))
+
+
+def carrier_from_tracking(key: str) -> Column:
+    """Carrier inferred from the normalised tracking key column ``key``."""
+    return _named(carrier_from_tracking_sql, key)
+
+
+def carrier_from_service(normalised_service: str) -> Column:
+    """Canonical carrier of the upper-cased service label column."""
+    return _named(carrier_from_service_sql, normalised_service)
+
+
+def service_level(carrier: str) -> Column:
+    return _named(service_level_sql, carrier)
+
+
+def carrier_active(carrier: str) -> Column:
+    return _named(carrier_active_sql, carrier)
+
+
+def isbn_key(isbn: str) -> Column:
+    """ISBN without hyphens and surrounding white space; null becomes ''."""
+    return _named(isbn_key_sql, isbn)
 
 
-def _starts_with_any(c: Column, prefixes) -> Column:
-    out = F.lit(False)
-    for p in prefixes:
-        out = out | c.startswith(p)
-    return out
+def language_of_isbn(isbn: str) -> Column:
+    return F.expr(language_sql(isbn_key_sql(sql_ident(isbn))))
 
 
-def channel_of(source: str | Column) -> Column:
-    """Reporting channel of a conformed source; comparisons are case-sensitive."""
-    s = col_of(source)
-    return (
-        F.when(s.isin(*B2C_SOURCES), F.lit("B2C"))
-        .when(s.isin(*B2B_SOURCES), F.lit("B2B"))
-        .when(_starts_with_any(s, MARKETPLACE_PREFIXES) | s.isin(*MARKETPLACE_SOURCES),
-              F.lit("Marketplaces"))
-        .when(s.isin(*SHOP_SOURCES), F.lit("Shop"))
-        .otherwise(F.lit("Other"))
-    )
+def channel_of(source: str) -> Column:
+    """Reporting channel of a conformed source column; comparisons are case-sensitive."""
+    return _named(channel_sql, source)
 
 
-def channel_sort(channel: str | Column) -> Column:
-    c = col_of(channel)
-    expr = None
-    for name, order in CHANNEL_SORT.items():
-        expr = (F.when(c == name, F.lit(order)) if expr is None
-                else expr.when(c == name, F.lit(order)))
-    return expr.otherwise(F.lit(99)).cast("int")
+def channel_sort(channel: str) -> Column:
+    return F.expr(f"CAST({channel_sort_sql(sql_ident(channel))} AS INT)")
 
 
-def peer_of(source: str | Column) -> Column:
+def peer_of(source: str) -> Column:
     """Peer group used for cost benchmarks."""
-    s = col_of(source)
-    return (
-        F.when(_starts_with_any(s, MARKETPLACE_PREFIXES), F.lit(PEER_AMAZON))
-        .when(s.isin(*PEER_OWN_SOURCES), s)
-        .otherwise(F.lit(PEER_REST))
-    )
+    return _named(peer_sql, source)
 
 
-def source_label(source: str | Column) -> Column:
+def source_label(source: str) -> Column:
     """Display label: the source in title case, underscores read as spaces."""
-    return F.initcap(F.lower(F.regexp_replace(col_of(source), "_", " ")))
+    return _named(source_label_sql, source)

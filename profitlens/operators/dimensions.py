@@ -19,12 +19,11 @@ def build_channels(orders: DataFrame) -> DataFrame:
     The mapping itself is a column expression (:func:`channel_of`), so fact
     queries attach a channel without joining this table.
     """
-    src = orders.select("source").distinct()
-    ch = channel_of("source")
+    src = orders.select("source").distinct().withColumn("channel", channel_of("source"))
     return src.select(
         "source",
-        ch.alias("channel"),
-        channel_sort(ch).alias("sort"),
+        "channel",
+        channel_sort("channel").alias("sort"),
         peer_of("source").alias("peer"),
         source_label("source").alias("label"),
     )

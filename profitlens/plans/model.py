@@ -27,12 +27,13 @@ from profitlens.sources.tables import RawTables
 
 ORDER_COST_COLUMNS = (
     "product_cost_eur", "inbound_transportation_cost_eur", "marketplace_fees_eur",
+    "gross_profit_eur",
 )
 ORDER_BACKEND_COLUMNS = (
     "order_amount_eur", "order_amount_local", "shipping_fee_eur", "currency", "currency_rate",
     "origin_order_id", "total_shipping_cost_to_delivery_country_eur", "duties_and_taxes_eur",
     "returns_and_refunds_eur", "total_shipping_supplies_eur", "total_generic_costs_eur",
-    "gross_profit_eur", "contribution_profit_eur", "gross_margin", "contribution_margin",
+    "contribution_profit_eur", "gross_margin", "contribution_margin",
 )
 PARCEL_COST_COLUMNS = ("shipping_cost_eur", "shipping_supply_cost_eur", "duties_taxes_eur")
 ITEM_COST_COLUMNS = (
@@ -101,4 +102,5 @@ class ProfitModel:
     @cached_property
     def pnl(self) -> DataFrame:
         """Per-order P&L with channel and peer."""
-        return with_channel(order_pnl(self.orders, self.raw.order_items, self.retained))
+        return with_channel(order_pnl(self.orders, self.raw.order_items, self.retained,
+                                      extra=("yyyymm", "sales", "gross_profit_eur")))

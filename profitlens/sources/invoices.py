@@ -119,25 +119,22 @@ def ingest_invoices(raw: DataFrame) -> DataFrame:
     day-first and null when impossible.  Colissimo lines take their country
     from the first word of the destination.
     """
-    service = tracking_key("service")
-    cost = parse_decimal_comma("cost")
-    country = F.when(
-        F.col("layout") == "colissimo",
-        strip_ws(F.split(F.col("destination"), " ").getItem(0)),
-    )
-    return raw.select(
+    first_word = F.when(F.col("layout") == "colissimo",
+                        strip_ws(F.split(F.col("destination"), " ").getItem(0)))
+    typed = raw.select(
         "feed",
         "layout",
         "invoice_no",
         parse_day_first("invoice_date").alias("invoice_date"),
         tracking_key("tracking").alias("tracking_key"),
-        country.alias("country"),
-        carrier_from_service(service).alias("carrier"),
+        first_word.alias("country"),
+        tracking_key("service").alias("_service"),
         parse_decimal_comma("weight_kg", "double").alias("weight_kg"),
-        cost.alias("cost"),
+        parse_decimal_comma("cost").alias("cost"),
         F.lit("EUR").alias("currency"),
     ).where(F.col("cost").isNotNull())
-
+    return typed.select(*INVOICE_COLUMNS[:6], carrier_from_service("_service").alias("carrier"),
+                        *INVOICE_COLUMNS[7:])
 
 def profile_invoice_feeds(raw: DataFrame) -> DataFrame:
     """Per feed: lines, layouts, date span and how many dates and costs parse.

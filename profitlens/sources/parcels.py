@@ -17,19 +17,20 @@ def conform_parcels(parcels: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     Case and padding of the tracking number never change the key or the carrier.
     ``keep`` names raw columns (costs) to carry along.
     """
-    key = tracking_key("tracking_id")
-    carrier = carrier_from_tracking(key)
-    return parcels.select(
+    keyed = parcels.select(
         F.col("id").alias("parcel_id"),
         F.col("order_id"),
-        key.alias("tracking_key"),
+        tracking_key("tracking_id").alias("tracking_key"),
         (F.col("weight") / F.lit(1000.0)).alias("weight_kg"),
-        carrier.alias("carrier"),
-        service_level(carrier).alias("service_level"),
-        carrier_active(carrier).alias("active"),
         *[F.col(c) for c in keep],
     )
-
+    with_carrier = keyed.withColumn("carrier", carrier_from_tracking("tracking_key"))
+    return with_carrier.select(
+        "parcel_id", "order_id", "tracking_key", "weight_kg", "carrier",
+        service_level("carrier").alias("service_level"),
+        carrier_active("carrier").alias("active"),
+        *keep,
+    )
 
 # Reference query: conformed parcels with their raw cost columns.
 CONFORMED_PARCELS_SQL = f"""
