@@ -435,3 +435,61 @@ def loss_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.loss_page(_model(spark, root), AS_OF)["causes"]
 
 
+
+
+# ---------------------------------------------------------------- runs with side outputs
+
+
+def _work_root(spark: SparkSession, name: str, root: str) -> str:
+    """A stable folder for this job and input under the shared checkpoint folder."""
+    import hashlib
+    from profitlens.session import checkpoint_root
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/{name}/{digest}"
+
+
+def refresh_profit_model(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the whole model into versioned tables; returns the refreshed order P&L."""
+    from profitlens.plans import refresh
+    out = _work_root(spark, "profit_model", root)
+    refresh.refresh_model(spark, _model(spark, root).raw, out)
+    return refresh.refreshed_orders(spark, out)
+
+
+def invoice_cost_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the invoice lines into the parcel cost table; returns it once caught up."""
+    from profitlens.streaming import invoice_stream as st
+    m = _model(spark, root)
+    work = _work_root(spark, "invoice_cost_stream", root)
+    source = st.read_invoice_lines_stream(spark, root.rstrip("/"), max_files_per_trigger=1,
+                                          glob="carrier_invoices*.parquet")
+    q = st.start_invoice_cost_stream(source, m.dated_parcels, f"{work}/lines",
+                                     f"{work}/checkpoint")
+    q.awaitTermination()
+    return st.current_parcel_costs(spark, f"{work}/lines", m.parcels).select(
+        "parcel_id", "invoice_lines", "invoiced_cost", "estimated_cost", "retained_cost",
+        "provenance")
+
+
+def loss_analysis_replay(spark: SparkSession, root: str) -> DataFrame:
+    """End-to-end loss replay summarised by tipping cost."""
+    from profitlens.plans.replay import loss_replay
+    return loss_replay(_model(spark, root))
+
+
+def warehouse_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One audit record over all raw inputs."""
+    from profitlens.plans.audits import warehouse_audit as audit
+    return audit(_model(spark, root))
+
+
+def transport_source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Cost provenance under the model's matching against an unlimited-distance replay."""
+    from profitlens.plans.audits import transport_source_audit as audit
+    return audit(_model(spark, root))
+
+
+def pre_dashboard_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Checklist before publishing dashboards."""
+    from profitlens.plans.audits import pre_dashboard_checks as checks
+    return checks(_model(spark, root))
