@@ -43,3 +43,18 @@ def peer_sql(src: str) -> str:
 def with_ctes(ctes: dict[str, str], body: str) -> str:
     parts = ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in ctes.items())
     return f"WITH {parts}\n{body}"
+
+
+def msum(expr: str) -> str:
+    """Money sum where an empty or all-null sum is 0."""
+    return f"CAST(coalesce(sum({expr}), 0) AS DECIMAL(18,4))"
+
+
+def ratio(num: str, den: str) -> str:
+    """``num / den`` as a double; null when the denominator is 0 or null."""
+    return f"CAST({num} AS DOUBLE) / CAST(nullif({den}, 0) AS DOUBLE)"
+
+
+def ratio0(num: str, den: str) -> str:
+    """``num / den`` as a double; 0 when the denominator is 0 or null."""
+    return f"coalesce(CAST({num} AS DOUBLE) / CAST(nullif({den}, 0) AS DOUBLE), 0.0)"

@@ -161,7 +161,9 @@ LEFT JOIN (SELECT order_id, count(*) AS parcels, sum(shipping_cost_eur) AS shipp
 def _pnl_ctes() -> dict[str, str]:
     from profitlens.functions.sqltext import channel_sql, peer_sql
     from profitlens.operators.matching import MATCHING_CTES
+    from profitlens.sources.items import ENRICHED_ITEMS_SQL
     ctes = dict(MATCHING_CTES)
+    ctes["items_e"] = ENRICHED_ITEMS_SQL
     ctes["pnl"] = f"""
 SELECT o.order_id, o.order_date, o.yyyymm, o.country, o.source, o.cancelled, o.net_sales,
        o.net_shipping, o.sales,

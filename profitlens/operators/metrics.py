@@ -272,3 +272,130 @@ def carrier_filtered_profit(pnl: DataFrame, retained: DataFrame, carrier: str,
     )
     return g
 
+
+
+def _reference_sql():
+    from profitlens.functions.sqltext import msum, ratio, ratio0
+    from profitlens.operators.facts import pnl_sql
+    lines = ("net_sales", "net_shipping", "revenue", *COST_TERMS)
+    q = {}
+    q["profit_by_country_channel"] = pnl_sql(f"""
+SELECT CASE grouping(channel, country) WHEN 0 THEN 'detail' WHEN 1 THEN 'channel' ELSE 'total' END
+         AS level,
+       channel, country, count(*) AS orders, {msum('sales')} AS gross_sales,
+       {', '.join(f"{msum(c)} AS {c}" for c in lines)},
+       CAST(sum(revenue) - sum(goods) AS DECIMAL(18,4)) AS product_profit,
+       {msum('gross_profit')} AS gross_profit,
+       {ratio0('sum(gross_profit)', 'sum(revenue)')} AS margin_rate
+FROM pnl GROUP BY ROLLUP (channel, country)""")
+    q["unit_economics"] = pnl_sql(f"""
+SELECT channel, count(*) AS orders, CAST(sum(units) AS BIGINT) AS units,
+       {ratio('coalesce(sum(sales), 0)', 'count(*)')} AS avg_basket,
+       {ratio('sum(revenue) - sum(goods)', 'sum(revenue)')} AS product_margin_rate,
+       {ratio('sum(outbound)', 'sum(units)')} AS outbound_per_unit,
+       {ratio('sum(outbound)', 'sum(revenue)')} AS outbound_rate,
+       {ratio('sum(duties)', 'sum(units)')} AS duties_per_unit,
+       {ratio('sum(duties)', 'sum(revenue)')} AS duties_rate,
+       {ratio('sum(gross_profit)', 'sum(units)')} AS profit_per_unit
+FROM pnl GROUP BY channel""")
+    from profitlens.functions.sqltext import channel_sql
+    q["cancellation_summary"] = pnl_sql(f"""
+, per_order AS (
+  SELECT order_id, count(*) AS units,
+         count(*) FILTER (WHERE status <> 'live') AS cancelled_units,
+         count(*) FILTER (WHERE status = 'cancelled_before_shipping') AS before_shipping,
+         count(*) FILTER (WHERE status = 'cancelled_after_shipping') AS after_shipping,
+         bool_or(status <> 'live') AS has_cancelled, bool_or(status = 'live') AS has_live
+  FROM items_e GROUP BY order_id)
+SELECT CASE WHEN o.order_id IS NOT NULL THEN {channel_sql('o.source')} END AS channel,
+       CAST(sum(p.units) AS BIGINT) AS units,
+       CAST(sum(p.cancelled_units) AS BIGINT) AS cancelled_units,
+       CAST(sum(p.before_shipping) AS BIGINT) AS before_shipping,
+       CAST(sum(p.after_shipping) AS BIGINT) AS after_shipping,
+       {ratio('sum(p.cancelled_units)', 'sum(p.units)')} AS cancellation_rate,
+       count(*) FILTER (WHERE o.order_id IS NOT NULL AND NOT o.cancelled AND p.has_cancelled
+                        AND p.has_live) AS partial_orders,
+       {msum("CASE WHEN o.order_id IS NOT NULL AND NOT o.cancelled AND p.has_cancelled AND p.has_live THEN o.net_sales END")}
+         AS partial_sales
+FROM per_order p LEFT JOIN orders_c o ON o.order_id = p.order_id
+GROUP BY 1""")
+    q["invoiced_cost_by_invoice_month"] = pnl_sql(f"""
+SELECT CAST(year(invoice_date) * 100 + month(invoice_date) AS INTEGER) AS yyyymm, carrier,
+       count(*) AS lines, {msum('cost')} AS cost, count(parcel_id) AS matched_lines,
+       {msum('CASE WHEN parcel_id IS NOT NULL THEN cost END')} AS matched_cost
+FROM matched GROUP BY 1, 2""")
+    q["carrier_summary"] = pnl_sql(f"""
+SELECT carrier, count(*) AS parcels, coalesce(sum(weight_kg), 0.0) AS weight_kg,
+       {msum('estimated_cost')} AS backend_cost, {msum('retained_cost')} AS retained_cost,
+       {msum('invoiced_cost')} AS invoiced_cost,
+       {ratio('coalesce(sum(retained_cost), 0)', 'count(*)')} AS mean_cost,
+       CAST(coalesce(sum(retained_cost), 0) - coalesce(sum(estimated_cost), 0) AS DECIMAL(18,4))
+         AS variance_eur,
+       {ratio('coalesce(sum(retained_cost), 0) - coalesce(sum(estimated_cost), 0)',
+              'coalesce(sum(estimated_cost), 0)')} AS variance_pct,
+       {msum("CASE WHEN provenance = 'invoiced' THEN invoiced_cost - coalesce(estimated_cost, 0) END")}
+         AS matched_gap
+FROM retained GROUP BY carrier""")
+    q["language_revenue_allocation"] = pnl_sql("""
+, per AS (SELECT order_id, language, count(*) AS n FROM items_e
+          WHERE order_id IS NOT NULL GROUP BY order_id, language),
+  alloc AS (SELECT per.language, per.n,
+                   CAST(p.revenue AS DOUBLE) * per.n / sum(per.n) OVER (PARTITION BY per.order_id) AS a
+            FROM per JOIN pnl p ON p.order_id = per.order_id)
+SELECT language, CAST(sum(n) AS BIGINT) AS units, sum(a) AS allocated_revenue
+FROM alloc GROUP BY language""")
+    q["match_coverage"] = pnl_sql(f"""
+, r AS (SELECT r.*, o.order_id AS existing_order FROM retained r
+        LEFT JOIN orders_c o ON o.order_id = r.order_id),
+  n_orders AS (SELECT count(*) AS n FROM orders_c)
+SELECT carrier, count(*) AS parcels,
+       count(*) FILTER (WHERE provenance = 'invoiced') AS invoiced,
+       count(*) FILTER (WHERE provenance = 'estimate') AS estimated,
+       count(*) FILTER (WHERE provenance = 'none') AS no_cost,
+       {ratio("count(*) FILTER (WHERE provenance = 'invoiced')", 'count(*)')} AS parcel_match_rate,
+       count(*) FILTER (WHERE coalesce(estimated_cost, 0) <> 0) AS with_backend_cost,
+       count(DISTINCT CASE WHEN provenance = 'invoiced' THEN existing_order END) AS orders_matched,
+       CASE WHEN grouping(carrier) = 1 THEN (SELECT n FROM n_orders)
+         - count(DISTINCT CASE WHEN provenance = 'invoiced' THEN existing_order END) END
+         AS orders_unmatched,
+       CASE WHEN grouping(carrier) = 1 THEN
+         {ratio("count(DISTINCT CASE WHEN provenance = 'invoiced' THEN existing_order END)",
+                '(SELECT n FROM n_orders)')} END AS order_match_rate
+FROM r GROUP BY ROLLUP (carrier)""")
+    q["isbn_item_pnl"] = pnl_sql(f"""
+, g AS (SELECT item_group_id, any_value(isbn_key) AS isbn, any_value(quantity) AS quantity,
+               count(*) AS units, count(*) FILTER (WHERE status = 'live') AS live_units,
+               sum(CASE WHEN status = 'live' THEN customer_price_per_item_eur END) AS item_revenue,
+               sum(product_cost_eur) AS goods
+        FROM items_e GROUP BY item_group_id)
+SELECT isbn, CAST(sum(units) AS BIGINT) AS units, CAST(sum(live_units) AS BIGINT) AS live_units,
+       {msum('item_revenue')} AS item_revenue, {msum('goods')} AS goods,
+       CAST(coalesce(sum(item_revenue), 0) - coalesce(sum(goods), 0) AS DECIMAL(18,4)) AS item_margin,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS control_units
+FROM g GROUP BY isbn""")
+    q["margin_variants"] = pnl_sql(f"""
+SELECT p.channel, {msum('p.sales')} AS gross_sales,
+       CAST(coalesce(sum(p.sales), 0) - sum(p.goods) - sum(p.shipping_estimate) AS DECIMAL(18,4))
+         AS provisional,
+       {msum('p.gross_profit')} AS "full", {msum('o.gross_profit_eur')} AS backend,
+       CAST(coalesce(sum(p.sales), 0) - sum(p.goods) - sum(p.shipping_estimate)
+            - coalesce(sum(o.gross_profit_eur), 0) AS DECIMAL(18,4)) AS gap_provisional,
+       CAST(sum(p.gross_profit) - coalesce(sum(o.gross_profit_eur), 0) AS DECIMAL(18,4)) AS gap_full,
+       {ratio('coalesce(sum(p.sales), 0) - sum(p.goods) - sum(p.shipping_estimate)',
+              'coalesce(sum(p.sales), 0)')} AS provisional_rate
+FROM pnl p JOIN orders_c o ON o.order_id = p.order_id GROUP BY p.channel""")
+    q["carrier_filtered_profit"] = pnl_sql(f"""
+, f AS (SELECT order_id, count(*) AS n, sum(retained_cost) AS outbound,
+               sum(duties_taxes_eur) AS duties, sum(shipping_supply_cost_eur) AS supplies
+        FROM retained WHERE carrier = 'La Poste' GROUP BY order_id)
+SELECT p.channel, count(*) AS orders, {msum('p.revenue')} AS revenue,
+       {msum('f.outbound')} AS outbound, {msum('f.duties')} AS duties,
+       {msum('f.supplies')} AS supplies,
+       {msum('p.revenue - p.goods - p.inbound - coalesce(f.outbound, 0) - coalesce(f.duties, 0) - p.commissions - coalesce(f.supplies, 0) - p.returns - p.generic')}
+         AS gross_profit,
+       CAST(coalesce(sum(f.n), 0) AS BIGINT) AS parcels
+FROM pnl p LEFT JOIN f ON f.order_id = p.order_id GROUP BY p.channel""")
+    return q
+
+
+REFERENCE_SQL = _reference_sql()

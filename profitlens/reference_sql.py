@@ -8,9 +8,9 @@ from __future__ import annotations
 
 
 def all_queries() -> dict[str, str]:
-    from profitlens.operators import facts, matching
-    from profitlens.sources import invoices, orders, parcels
-    return {
+    from profitlens.operators import facts, matching, metrics
+    from profitlens.sources import invoices, items, orders, parcels
+    queries = {
         "load_order_exports": orders.LOAD_ORDER_EXPORTS_SQL,
         "conform_parcels": parcels.CONFORM_PARCELS_SQL,
         "ingest_carrier_invoices": invoices.INVOICE_LINES_SQL,
@@ -19,4 +19,8 @@ def all_queries() -> dict[str, str]:
         "retained_parcel_cost": matching.RETAINED_PARCEL_COST_SQL,
         "order_cost_rollup": facts.ORDER_COST_ROLLUP_SQL,
         "order_pnl": facts.ORDER_PNL_SQL,
+        "enrich_order_items": facts.pnl_sql(items.ENRICH_ORDER_ITEMS_SQL),
     }
+    for module in (metrics,):
+        queries.update(module.REFERENCE_SQL)
+    return queries

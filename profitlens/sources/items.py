@@ -57,3 +57,32 @@ def enrich_items(
         language_of_isbn("isbn").alias("language"),
         *[c for c in keep if c not in ("internal_state",)],
     )
+
+
+# Reference query: every unit with group fields, conformed order source, status and language
+# (CTE over ``orders_c``, the conformed orders).
+ENRICHED_ITEMS_SQL = """
+SELECT i.id AS item_id, i.order_id, i.item_group_id, i.package_id, g.isbn, g.quantity,
+       g.list_price_eur, g.customer_price_per_item_eur, g.group_type, o.source,
+       CASE WHEN coalesce(i.internal_state = 'CANCELLED', false) = false THEN 'live'
+            WHEN i.package_id IS NULL THEN 'cancelled_before_shipping'
+            ELSE 'cancelled_after_shipping' END AS status,
+       CASE WHEN k.isbn_key LIKE '9782%' OR k.isbn_key LIKE '97910%' THEN 'FR'
+            WHEN k.isbn_key LIKE '9780%' OR k.isbn_key LIKE '9781%' THEN 'EN'
+            WHEN k.isbn_key LIKE '9783%' THEN 'DE'
+            WHEN k.isbn_key LIKE '97884%' THEN 'ES'
+            WHEN k.isbn_key LIKE '97888%' THEN 'IT'
+            ELSE 'OTHER' END AS language,
+       k.isbn_key, i.product_cost_eur
+FROM order_items i
+LEFT JOIN order_item_groups g ON g.id = i.item_group_id
+LEFT JOIN orders_c o ON o.order_id = i.order_id,
+LATERAL (SELECT replace(trim(coalesce(g.isbn, ''),
+                             ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)
+                             || chr(160) || chr(8239)), '-', '') AS isbn_key) k
+"""
+
+# Reference query of enrich_order_items.
+ENRICH_ORDER_ITEMS_SQL = (
+    "SELECT item_id, order_id, item_group_id, package_id, isbn, quantity, list_price_eur, "
+    "customer_price_per_item_eur, group_type, source, status, language FROM items_e")
