@@ -223,3 +223,100 @@ def year_to_date(pnl: DataFrame, metric: str = "gross_profit",
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return daily.select(*by, "date", metric, F.sum(metric).over(w).cast(MONEY)
                         .alias(f"ytd_{metric}"))
+
+
+def _reference_sql():
+    from profitlens.functions.sqltext import msum, ratio, ratio0
+    from profitlens.operators.facts import pnl_sql
+    start, end = period_bounds("2026-06-30")
+    tagged = f"""
+, t AS (
+  SELECT *, CASE WHEN order_date BETWEEN DATE '{start}' AND DATE '{end}' THEN 'current'
+                 WHEN CAST(order_date + INTERVAL 12 MONTH AS DATE) BETWEEN DATE '{start}'
+                      AND DATE '{end}' THEN 'prior' END AS period
+  FROM pnl WHERE order_date IS NOT NULL),
+  tp AS (SELECT * FROM t WHERE period IS NOT NULL)"""
+
+    def cur(x):
+        return f"sum(CASE WHEN period = 'current' THEN {x} END)"
+
+    def pri(x):
+        return f"sum(CASE WHEN period = 'prior' THEN {x} END)"
+
+    q = {}
+    q["channel_year_over_year"] = pnl_sql(tagged + f"""
+, g AS (
+  SELECT channel,
+         count(*) FILTER (WHERE period = 'current') AS orders,
+         count(*) FILTER (WHERE period = 'prior') AS orders_prior,
+         CAST(coalesce({cur('units')}, 0) AS BIGINT) AS units,
+         CAST(coalesce({pri('units')}, 0) AS BIGINT) AS units_prior,
+         CAST(coalesce({cur('revenue')}, 0) AS DECIMAL(18,4)) AS revenue,
+         CAST(coalesce({pri('revenue')}, 0) AS DECIMAL(18,4)) AS revenue_prior,
+         CAST(coalesce({cur('gross_profit')}, 0) AS DECIMAL(18,4)) AS gross_profit,
+         CAST(coalesce({pri('gross_profit')}, 0) AS DECIMAL(18,4)) AS gross_profit_prior
+  FROM tp GROUP BY channel)
+SELECT channel, orders, orders_prior, {ratio('orders - orders_prior', 'orders_prior')} AS orders_pct,
+       units, units_prior, {ratio('units - units_prior', 'units_prior')} AS units_pct,
+       revenue, revenue_prior, CAST(revenue - revenue_prior AS DECIMAL(18,4)) AS revenue_delta,
+       {ratio('revenue - revenue_prior', 'revenue_prior')} AS revenue_pct,
+       gross_profit, gross_profit_prior,
+       CAST(gross_profit - gross_profit_prior AS DECIMAL(18,4)) AS gross_profit_delta,
+       {ratio('gross_profit - gross_profit_prior', 'gross_profit_prior')} AS gross_profit_pct,
+       {ratio0('gross_profit', 'revenue')} AS margin_rate,
+       {ratio0('gross_profit_prior', 'revenue_prior')} AS margin_rate_prior,
+       ({ratio0('gross_profit', 'revenue')} - {ratio0('gross_profit_prior', 'revenue_prior')})
+         * 10000 AS margin_bps
+FROM g""")
+    q["month_over_month_sales"] = pnl_sql(f"""
+, m AS (SELECT date_trunc('month', order_date) AS m, coalesce(sum(sales), 0) AS s
+        FROM orders_c WHERE order_date IS NOT NULL GROUP BY 1),
+  months AS (SELECT unnest(generate_series((SELECT min(m) FROM m), (SELECT max(m) FROM m),
+                                           INTERVAL 1 MONTH)) AS m),
+  dense AS (SELECT CAST(months.m AS DATE) AS m,
+                   CAST(coalesce(m.s, 0) AS DECIMAL(18,4)) AS gross_sales
+            FROM months LEFT JOIN m ON CAST(m.m AS DATE) = CAST(months.m AS DATE)),
+  lagged AS (SELECT m, gross_sales,
+                    CAST(coalesce(lag(gross_sales) OVER (ORDER BY m), 0) AS DECIMAL(18,4))
+                      AS prev_sales FROM dense)
+SELECT CAST(year(m) * 100 + month(m) AS INTEGER) AS yyyymm, gross_sales, prev_sales,
+       {ratio0('gross_sales - prev_sales', 'prev_sales')} AS growth
+FROM lagged""")
+    q["monthly_trend_with_prior_year"] = pnl_sql("""
+, both_ AS (
+  SELECT CAST(year(order_date) * 100 + month(order_date) AS INTEGER) AS yyyymm, channel,
+         revenue AS r, gross_profit AS g, 0 AS prior FROM pnl WHERE order_date IS NOT NULL
+  UNION ALL
+  SELECT CAST(year(order_date) * 100 + month(order_date) + 100 AS INTEGER), channel,
+         revenue, gross_profit, 1 FROM pnl WHERE order_date IS NOT NULL)
+SELECT yyyymm, channel,
+       CAST(coalesce(sum(r) FILTER (WHERE prior = 0), 0) AS DECIMAL(18,4)) AS revenue,
+       CAST(coalesce(sum(g) FILTER (WHERE prior = 0), 0) AS DECIMAL(18,4)) AS gross_profit,
+       CAST(coalesce(sum(r) FILTER (WHERE prior = 1), 0) AS DECIMAL(18,4)) AS revenue_prior,
+       CAST(coalesce(sum(g) FILTER (WHERE prior = 1), 0) AS DECIMAL(18,4)) AS gross_profit_prior
+FROM both_ GROUP BY yyyymm, channel""")
+    q["margin_year_to_date"] = pnl_sql("""
+, d AS (SELECT channel, order_date AS date, sum(gross_profit) AS gp FROM pnl
+        WHERE order_date IS NOT NULL GROUP BY channel, order_date)
+SELECT channel, date, CAST(gp AS DECIMAL(18,4)) AS gross_profit,
+       CAST(sum(gp) OVER (PARTITION BY channel, year(date) ORDER BY date) AS DECIMAL(18,4))
+         AS ytd_gross_profit
+FROM d""")
+    q["pnl_bridge"] = pnl_sql(tagged + f"""
+, s AS (SELECT {', '.join(f"coalesce({cur(c)}, 0) AS {c}, coalesce({pri(c)}, 0) AS {c}_p"
+                          for c in ('net_sales', 'net_shipping', *COST_TERMS_SQL, 'gross_profit'))}
+        FROM tp)
+SELECT step, line, CAST(value AS DECIMAL(18,4)) AS value FROM (
+  SELECT 0 AS step, 'prior_gross_profit' AS line, gross_profit_p AS value FROM s
+  UNION ALL SELECT 1, 'net_sales', net_sales - net_sales_p FROM s
+  UNION ALL SELECT 2, 'net_shipping', net_shipping - net_shipping_p FROM s
+  {' '.join(f"UNION ALL SELECT {i}, '{c}', -({c} - {c}_p) FROM s"
+            for i, c in enumerate(COST_TERMS_SQL, start=3))}
+  UNION ALL SELECT 11, 'gross_profit', gross_profit FROM s)""")
+    return q
+
+
+COST_TERMS_SQL = (
+    "goods", "inbound", "outbound", "duties", "commissions", "supplies", "returns", "generic",
+)
+REFERENCE_SQL = _reference_sql()
