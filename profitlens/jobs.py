@@ -262,7 +262,7 @@ def approx_peer_cost_medians(spark: SparkSession, root: str) -> DataFrame:
 
 def tipping_cost(spark: SparkSession, root: str) -> DataFrame:
     """Per losing order the cost whose return to the peer median makes it profitable."""
-    pnl = _model(spark, root).pnl
+    pnl = _model(spark, root).pnl_checkpointed
     return losses.tipping_cost(pnl, losses.peer_cost_medians(pnl)).select(
         "order_id", "peer", "gross_profit", "cause", "gain")
 
@@ -279,7 +279,7 @@ def margin_by_basket_band(spark: SparkSession, root: str) -> DataFrame:
 
 def quantile_basket_bands(spark: SparkSession, root: str) -> DataFrame:
     """Basket bands from rounded percentiles of gross sales (computes the edges first)."""
-    return losses.quantile_bands(_model(spark, root).pnl)
+    return losses.quantile_bands(_model(spark, root).pnl_checkpointed)
 
 
 def approx_basket_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -386,7 +386,7 @@ def cost_basis_impact(spark: SparkSession, root: str) -> DataFrame:
 
 def loss_tie_out(spark: SparkSession, root: str) -> DataFrame:
     """Tie-out of order margins, losses by cause and losing-order counts."""
-    pnl = _model(spark, root).pnl
+    pnl = _model(spark, root).pnl_checkpointed
     tip = losses.tipping_cost(pnl, losses.peer_cost_medians(pnl))
     return quality.loss_tie_out(pnl, tip, losses.loss_summary(pnl))
 

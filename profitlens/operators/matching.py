@@ -44,28 +44,32 @@ def resolve_probes(
     ``parcels_dated`` has ``parcel_id``, ``order_id``, ``tracking_key`` and
     ``parcel_date``.  Returns one row per probe with ``candidates``,
     ``best_delta``, ``parcel_id`` and ``order_id`` (null when rejected).
+
+    Parcels are read once: one aggregate per (key, date) keeps the count and
+    the smallest parcel with its order, and the per-key candidate count and
+    fallback come from those groups, so the chosen parcel's order needs no
+    second join to the parcels.
     """
-    cands = parcels_dated.where(F.col("tracking_key") != "")
-    per_key = cands.groupBy("tracking_key").agg(
-        F.count(F.lit(1)).alias("candidates"),
-        F.min("parcel_id").alias("min_any"),
-    )
-    dated_groups = (
-        cands.where(F.col("parcel_date").isNotNull())
+    first_parcel = F.min(F.struct(F.col("parcel_id").alias("pid"), F.col("order_id").alias("oid")))
+    date_groups = (
+        parcels_dated.where(F.col("tracking_key") != "")
         .groupBy("tracking_key", "parcel_date")
-        .agg(F.min("parcel_id").alias("min_id"))
+        .agg(F.count(F.lit(1)).alias("n"), first_parcel.alias("first"))
     )
+    per_key = date_groups.groupBy("tracking_key").agg(
+        F.sum("n").alias("candidates"), F.min("first").alias("min_any"))
     keyed_probes = probes.join(per_key, "tracking_key", "inner")
 
     side = (
-        dated_groups.select(
+        date_groups.where(F.col("parcel_date").isNotNull()).select(
             "tracking_key", F.col("parcel_date").alias("d"), F.lit(0).alias("kind"),
-            F.struct(F.col("parcel_date").alias("pd"), F.col("min_id").alias("pid")).alias("grp"),
+            F.struct(F.col("parcel_date").alias("pd"), F.col("first.pid").alias("pid"),
+                     F.col("first.oid").alias("oid")).alias("grp"),
         )
         .unionByName(
             keyed_probes.where(F.col("invoice_date").isNotNull()).select(
                 "tracking_key", F.col("invoice_date").alias("d"), F.lit(1).alias("kind"),
-                F.lit(None).cast("struct<pd:date,pid:bigint>").alias("grp"),
+                F.lit(None).cast("struct<pd:date,pid:bigint,oid:bigint>").alias("grp"),
             )
         )
     )
@@ -83,14 +87,15 @@ def resolve_probes(
             F.least(
                 F.when(F.col("b").isNotNull(), F.struct(
                     F.datediff(F.col("d"), F.col("b.pd")).alias("delta"),
-                    F.col("b.pid").alias("pid"))),
+                    F.col("b.pid").alias("pid"), F.col("b.oid").alias("oid"))),
                 F.when(F.col("a").isNotNull(), F.struct(
                     F.datediff(F.col("a.pd"), F.col("d")).alias("delta"),
-                    F.col("a.pid").alias("pid"))),
+                    F.col("a.pid").alias("pid"), F.col("a.oid").alias("oid"))),
             ).alias("near"),
         )
     )
-    fallback = F.struct(F.lit(NO_DATE_GAP).alias("delta"), F.col("min_any").alias("pid"))
+    fallback = F.struct(F.lit(NO_DATE_GAP).alias("delta"), F.col("min_any.pid").alias("pid"),
+                        F.col("min_any.oid").alias("oid"))
     resolved = keyed_probes.join(
         nearest,
         (F.col("tracking_key") == F.col("_key"))
@@ -101,14 +106,11 @@ def resolve_probes(
         F.coalesce(F.col("near"), fallback).alias("best"),
     )
     accepted = (F.col("candidates") == 1) | (F.col("best.delta") <= tolerance_days)
-    decided = resolved.select(
+    return resolved.select(
         "tracking_key", "invoice_date", "candidates",
         F.col("best.delta").alias("best_delta"),
         F.when(accepted, F.col("best.pid")).alias("parcel_id"),
-    )
-    owners = parcels_dated.select("parcel_id", "order_id")
-    return decided.join(owners, "parcel_id", "left").select(
-        "tracking_key", "invoice_date", "candidates", "best_delta", "parcel_id", "order_id"
+        F.when(accepted, F.col("best.oid")).alias("order_id"),
     )
 
 

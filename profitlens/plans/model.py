@@ -23,6 +23,7 @@ from profitlens.sources.invoices import ingest_invoices
 from profitlens.sources.items import enrich_items
 from profitlens.sources.orders import conform_orders
 from profitlens.sources.parcels import conform_parcels
+from profitlens.session import cut_lineage
 from profitlens.sources.tables import RawTables
 
 ORDER_COST_COLUMNS = (
@@ -104,3 +105,13 @@ class ProfitModel:
         """Per-order P&L with channel and peer."""
         return with_channel(order_pnl(self.orders, self.raw.order_items, self.retained,
                                       extra=("yyyymm", "sales", "gross_profit_eur")))
+
+    @cached_property
+    def pnl_checkpointed(self) -> DataFrame:
+        """The per-order P&L written once to the shared checkpoint folder.
+
+        For jobs that read the P&L several times (peer medians, then the losing
+        orders compared with them): each pass reads the checkpoint instead of
+        re-running the invoice matching and the joins behind it.
+        """
+        return cut_lineage(self.pnl)

@@ -25,7 +25,7 @@ MONEY_FIELDS = ("loss", "gross_profit_total")
 
 def loss_replay(model: ProfitModel) -> DataFrame:
     """One row per tipping-cost cause plus 'all': losing orders, loss and share."""
-    pnl = model.pnl
+    pnl = model.pnl_checkpointed
     tip = tipping_cost(pnl, peer_cost_medians(pnl))
     by_cause = tip.groupBy("cause").agg(F.count(F.lit(1)).alias("orders"),
                                         F.sum("gross_profit").cast(MONEY).alias("loss"))

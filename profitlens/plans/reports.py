@@ -178,7 +178,7 @@ def transport_page(model: ProfitModel, as_of: str | dt.date = AS_OF) -> dict[str
 def loss_page(model: ProfitModel, as_of: str | dt.date = AS_OF) -> dict[str, DataFrame]:
     """Losses by tipping cost and channel over the trailing year (medians from all
     orders), the period's loss totals and margin by basket band."""
-    pnl = model.pnl
+    pnl = model.pnl_checkpointed
     tip = tipping_cost(pnl, peer_cost_medians(pnl))
     period = trailing_period(tip.where(F.col("order_date").isNotNull()), as_of)
     g = period.groupBy("cause", "channel").agg(
