@@ -646,3 +646,151 @@ def cancellation_audit(items: DataFrame, orders_full: DataFrame) -> DataFrame:
     return mixed.withColumn("_one", F.lit(1)).join(n.withColumn("_one", F.lit(1)), "_one").select(
         F.col("mixed_parcels").cast("bigint"), F.col("cancelled_charged").cast("bigint"),
         F.lit(med_value).cast(DoubleType()).alias("median_ratio"))
+
+
+def _reference_sql():
+    from profitlens.functions.sqltext import channel_sql, ratio, tracking_key_sql, trimmed
+    from profitlens.operators.facts import pnl_sql
+    from profitlens.sources.invoices import INVOICE_LINES_SQL
+    from profitlens.sources.tables import SCHEMAS
+    q = {}
+    cost_sql = ("TRY_CAST(replace(replace(replace(replace(cost, ' ', ''), chr(160), ''), chr(8239), ''),"
+                " ',', '.') AS DECIMAL(18,4))")
+    q["integrity_report"] = pnl_sql(f"""
+, t AS (
+  SELECT 'parcel_no_order_id' AS "check", (SELECT count(*) FROM parcels_c WHERE order_id IS NULL) AS n
+  UNION ALL SELECT 'parcel_no_tracking', (SELECT count(*) FROM parcels_c WHERE tracking_key = '')
+  UNION ALL SELECT 'parcel_orphan', (SELECT count(*) FROM parcels_c p WHERE p.order_id IS NOT NULL
+                                     AND NOT EXISTS (SELECT 1 FROM orders_c o WHERE o.order_id = p.order_id))
+  UNION ALL SELECT 'live_order_no_parcel', (SELECT count(*) FROM orders_c o WHERE NOT o.cancelled
+                  AND NOT EXISTS (SELECT 1 FROM parcels_c p WHERE p.order_id = o.order_id))
+  UNION ALL SELECT 'order_unknown_country', (SELECT count(*) FROM orders_c WHERE country = '??')
+  UNION ALL SELECT 'parcel_cost_null_or_zero',
+                   (SELECT count(*) FROM parcels_c WHERE coalesce(shipping_cost_eur, 0) = 0)
+  UNION ALL SELECT 'invoice_cost_null_or_zero',
+                   (SELECT count(*) FROM carrier_invoices WHERE coalesce({cost_sql}, 0) = 0))
+SELECT "check", CAST(n AS BIGINT) AS count FROM t""")
+    inv_no = trimmed("invoice_no")
+    q["key_profile"] = pnl_sql(f"""
+, subj AS (
+  SELECT 'orders.id' AS subject, CAST(id AS VARCHAR) AS key FROM customer_orders
+  UNION ALL SELECT 'groups.id', CAST(id AS VARCHAR) FROM order_item_groups
+  UNION ALL SELECT 'items.id', CAST(id AS VARCHAR) FROM order_items
+  UNION ALL SELECT 'parcels.id', CAST(parcel_id AS VARCHAR) FROM parcels_c
+  UNION ALL SELECT 'parcels.tracking', tracking_key FROM parcels_c WHERE tracking_key <> ''
+  UNION ALL SELECT 'invoices.tracking', tracking_key FROM lines_c WHERE tracking_key <> ''
+  UNION ALL SELECT 'invoices.invoice_no', {inv_no} FROM lines_c WHERE coalesce({inv_no}, '') <> ''
+  UNION ALL SELECT 'invoices.invoice_tracking',
+                   coalesce(invoice_no, '') || '|' || coalesce(tracking_key, '') FROM lines_c),
+  counts AS (SELECT subject, key, count(*) AS n FROM subj GROUP BY subject, key),
+  worst AS (SELECT subject, list(key ORDER BY n DESC, key) FILTER (WHERE rn <= 5) AS w
+            FROM (SELECT *, row_number() OVER (PARTITION BY subject ORDER BY n DESC, key) AS rn
+                  FROM counts WHERE n > 1) GROUP BY subject)
+SELECT c.subject, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_keys,
+       count(*) FILTER (WHERE n > 1) AS repeated_keys, CAST(sum(n - 1) AS BIGINT) AS surplus_rows,
+       coalesce(any_value(w.w), CAST([] AS VARCHAR[])) AS worst
+FROM counts c LEFT JOIN worst w ON w.subject = c.subject GROUP BY c.subject""")
+    cols = DUPLICATE_COLUMNS
+    q["duplicate_conflicts"] = pnl_sql(f"""
+, pk AS (SELECT tracking_key, count(*) AS n,
+                {', '.join(f'count(DISTINCT {{"v": {c}}}) > 1 AS d_{c}' for c in cols)}
+         FROM lines_c WHERE tracking_key <> '' GROUP BY tracking_key HAVING count(*) > 1)
+{' UNION ALL '.join(f"SELECT '{c}' AS " + '"column"' + f", count(*) AS repeated_keys, count(*) FILTER (WHERE d_{c}) AS divergent_keys, CAST(NULL AS BIGINT) AS identical_keys, CAST(NULL AS BIGINT) AS max_group FROM pk" for c in cols)}
+UNION ALL
+SELECT '*', count(*), count(*) FILTER (WHERE {' OR '.join(f'd_{c}' for c in cols)}),
+       count(*) FILTER (WHERE NOT ({' OR '.join(f'd_{c}' for c in cols)})), CAST(max(n) AS BIGINT)
+FROM pk""")
+    content = [f.name for f in SCHEMAS["carrier_invoices"].fields if f.name != "feed"]
+    q["duplicate_invoice_feeds"] = f"""
+WITH fc AS (
+  SELECT feed, list(struct_pack({', '.join(f'{c} := {c}' for c in content)})
+                    ORDER BY {', '.join(f'{c} NULLS FIRST' for c in content)}) AS content,
+         count(*) AS lines,
+         count(*) FILTER (WHERE {cost_sql} IS NOT NULL
+                          AND {tracking_key_sql('tracking')} <> '') AS valid_lines
+  FROM carrier_invoices GROUP BY feed),
+  g AS (SELECT *, min(feed) OVER (PARTITION BY content) AS group_first,
+               count(*) OVER (PARTITION BY content) AS group_size FROM fc)
+SELECT feed, group_first, lines, valid_lines,
+       CAST(CASE WHEN feed <> group_first THEN valid_lines ELSE 0 END AS BIGINT) AS double_counted
+FROM g WHERE group_size > 1"""
+    q["feed_key_overlap"] = pnl_sql(f"""
+, kf AS (SELECT DISTINCT feed, tracking_key FROM lines_c WHERE tracking_key <> ''),
+  feeds AS (SELECT DISTINCT feed FROM carrier_invoices),
+  kpf AS (SELECT feed, count(*) AS k FROM kf GROUP BY feed),
+  common AS (SELECT a.feed AS feed_a, b.feed AS feed_b, count(*) AS c FROM kf a
+             JOIN kf b ON a.tracking_key = b.tracking_key AND a.feed < b.feed GROUP BY 1, 2)
+SELECT fa.feed AS feed_a, fb.feed AS feed_b, coalesce(ka.k, 0) AS keys_a, coalesce(kb.k, 0) AS keys_b,
+       coalesce(c.c, 0) AS common, {ratio('coalesce(c.c, 0)', 'ka.k')} AS share_a,
+       {ratio('coalesce(c.c, 0)', 'kb.k')} AS share_b
+FROM feeds fa JOIN feeds fb ON fa.feed < fb.feed
+LEFT JOIN kpf ka ON ka.feed = fa.feed LEFT JOIN kpf kb ON kb.feed = fb.feed
+LEFT JOIN common c ON c.feed_a = fa.feed AND c.feed_b = fb.feed""")
+    q["invoice_join_coverage"] = pnl_sql(f"""
+, l AS (SELECT tracking_key FROM lines_c WHERE tracking_key <> ''),
+  pk AS (SELECT DISTINCT tracking_key FROM parcels_c WHERE tracking_key <> ''),
+  lk AS (SELECT l.tracking_key, pk.tracking_key IS NOT NULL AS hit FROM l
+         LEFT JOIN pk ON pk.tracking_key = l.tracking_key),
+  s AS (SELECT count(*) AS lines, count(*) FILTER (WHERE hit) AS matched_lines,
+               count(DISTINCT tracking_key) AS keys,
+               count(DISTINCT tracking_key) FILTER (WHERE hit) AS matched_keys FROM lk),
+  u AS (SELECT coalesce(list(tracking_key ORDER BY tracking_key), CAST([] AS VARCHAR[])) AS sample
+        FROM (SELECT DISTINCT tracking_key FROM lk WHERE NOT hit ORDER BY tracking_key LIMIT 5))
+SELECT lines, matched_lines, {ratio('matched_lines', 'lines')} AS line_rate, keys, matched_keys,
+       {ratio('matched_keys', 'keys')} AS key_rate, u.sample AS unmatched_sample FROM s, u""")
+    q["grain_check"] = pnl_sql("""
+, t AS (
+  SELECT 'group_id_repeats' AS "check",
+         (SELECT count(*) FROM (SELECT id FROM order_item_groups GROUP BY id HAVING count(*) > 1))
+           AS v
+  UNION ALL SELECT 'items_orphan_group', (SELECT count(*) FROM order_items i WHERE NOT EXISTS
+                   (SELECT 1 FROM order_item_groups g WHERE g.id = i.item_group_id))
+  UNION ALL SELECT 'items_orphan_order', (SELECT count(*) FROM order_items i WHERE NOT EXISTS
+                   (SELECT 1 FROM orders_c o WHERE o.order_id = i.order_id))
+  UNION ALL SELECT 'rows_preserved', CASE WHEN (SELECT count(*) FROM order_items)
+                                          = (SELECT count(*) FROM items_e) THEN 1 ELSE 0 END
+  UNION ALL SELECT 'units', (SELECT count(*) FROM order_items)
+  UNION ALL SELECT 'naive_units', (SELECT coalesce(sum(coalesce(quantity, 0)), 0) FROM items_e)
+  UNION ALL SELECT 'control_units', (SELECT coalesce(sum(g.quantity), 0) FROM order_item_groups g
+                   WHERE EXISTS (SELECT 1 FROM order_items i WHERE i.item_group_id = g.id))
+  UNION ALL SELECT 'item_sales', (SELECT coalesce(sum(customer_price_per_item_eur), 0)
+                                  FROM items_e WHERE status = 'live')
+  UNION ALL SELECT 'order_sales', (SELECT coalesce(sum(sales), 0) FROM orders_c WHERE NOT cancelled))
+SELECT "check", CAST(v AS DOUBLE) AS value FROM t""")
+    num = [f.name for f in SCHEMAS["customer_orders"].fields
+           if f.dataType.typeName() in ("decimal", "double") and f.name != "id"]
+    per_col = " UNION ALL ".join(
+        f"SELECT channel, '{c}' AS \"column\", count(*) AS rows, "
+        f"count(*) FILTER (WHERE {c} IS NULL) / count(*) AS null_share, "
+        f"count(*) FILTER (WHERE {c} = 0) / count(*) AS zero_share, "
+        f"count(*) FILTER (WHERE {c} < 0) / count(*) AS negative_share, "
+        f"count(*) FILTER (WHERE {c} > 0) / count(*) AS positive_share, "
+        f"coalesce(sum(CAST({c} AS DOUBLE)), 0.0) AS total FROM co GROUP BY channel" for c in num)
+    q["fill_profile"] = pnl_sql(f"""
+, co AS (SELECT c.*, {channel_sql('o.source')} AS channel FROM customer_orders c
+         JOIN orders_c o ON o.order_id = c.id)
+{per_col}""")
+    shape = ("regexp_replace(regexp_replace(origin_order_id, '[0-9]', '9', 'g'), "
+             "'[A-Za-z]', 'A', 'g')")
+    q["zero_sales_missingness"] = pnl_sql(f"""
+, d AS (
+  SELECT order_amount_eur IS NULL OR order_amount_eur = 0 AS z,
+         coalesce(state, '(null)') AS state_v, coalesce(source, '(null)') AS source_v,
+         coalesce(currency, '(null)') AS currency_v,
+         coalesce(CAST(year(CAST(try_strptime(substr(origin_created, 1, 10), '%Y-%m-%d') AS DATE))
+                       AS VARCHAR), '(null)') AS year_v,
+         coalesce({shape}, '(null)') AS id_shape_v
+  FROM customer_orders),
+  long AS (
+  {' UNION ALL '.join(f"SELECT '{k}' AS dimension, {k}_v AS value, z FROM d"
+                      for k in ('state', 'source', 'currency', 'year', 'id_shape'))}),
+  g AS (SELECT dimension, value, count(*) AS orders, count(*) FILTER (WHERE z) AS zero_orders
+        FROM long GROUP BY dimension, value),
+  r AS (SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY orders DESC, value) AS rn
+        FROM g)
+SELECT dimension, value, orders, zero_orders, CAST(zero_orders AS DOUBLE) / orders AS zero_rate
+FROM r WHERE rn <= 25""")
+    return q
+
+
+REFERENCE_SQL = _reference_sql()

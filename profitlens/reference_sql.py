@@ -8,7 +8,7 @@ from __future__ import annotations
 
 
 def all_queries() -> dict[str, str]:
-    from profitlens.operators import facts, losses, matching, metrics, periods, ranking
+    from profitlens.operators import facts, losses, matching, metrics, periods, quality, ranking
     from profitlens.sources import invoices, items, orders, parcels
     queries = {
         "load_order_exports": orders.LOAD_ORDER_EXPORTS_SQL,
@@ -21,6 +21,6 @@ def all_queries() -> dict[str, str]:
         "order_pnl": facts.ORDER_PNL_SQL,
         "enrich_order_items": facts.pnl_sql(items.ENRICH_ORDER_ITEMS_SQL),
     }
-    for module in (metrics, periods, ranking, losses):
+    for module in (metrics, periods, ranking, losses, quality):
         queries.update(module.REFERENCE_SQL)
     return queries
