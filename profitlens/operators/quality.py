@@ -790,6 +790,84 @@ SELECT "check", CAST(v AS DOUBLE) AS value FROM t""")
         FROM g)
 SELECT dimension, value, orders, zero_orders, CAST(zero_orders AS DOUBLE) / orders AS zero_rate
 FROM r WHERE rn <= 25""")
+    q["country_recovery"] = pnl_sql(f"""
+, o AS (SELECT source, cancelled,
+               coalesce(regexp_matches(origin_order_id, '-[A-Z]{{2}}-'), false) AS id_hint,
+               coalesce(upper({trimmed('currency')}) IN ('GBP', 'CHF', 'CAD', 'JPY', 'AUD', 'USD'),
+                        false) AS currency_hint,
+               regexp_matches(source, '_[A-Z]{{2}}$') AS source_hint
+        FROM orders_c WHERE country = '??')
+SELECT source, count(*) AS orders, count(*) FILTER (WHERE cancelled) AS cancelled,
+       count(*) FILTER (WHERE id_hint) AS id_hint, count(*) FILTER (WHERE currency_hint) AS currency_hint,
+       count(*) FILTER (WHERE source_hint) AS source_hint,
+       count(*) FILTER (WHERE id_hint OR currency_hint OR source_hint) AS any_hint
+FROM o GROUP BY ROLLUP (source)""")
+    pairs = " UNION ALL ".join(
+        f"SELECT '{name}' AS pair, CAST(o.{a} AS DOUBLE) AS a, CAST(c.s AS DOUBLE) AS b "
+        f"FROM customer_orders o JOIN (SELECT order_id, sum({b}) AS s FROM "
+        f"{'parcels' if table == 'parcels' else 'order_items'} WHERE {b} IS NOT NULL "
+        f"GROUP BY order_id) c ON c.order_id = o.id WHERE o.{a} IS NOT NULL"
+        for name, a, table, b in RECONCILE_PAIRS)
+    q["reconcile_order_costs"] = f"""
+WITH l AS ({pairs}), g AS (SELECT *, a - b AS gap, abs(a - b) AS abs_gap FROM l)
+SELECT pair, count(*) AS n, sum(a) AS sum_a, sum(b) AS sum_b, avg(gap) AS mean_gap,
+       median(gap) AS median_gap, avg(abs_gap) AS mean_abs, median(abs_gap) AS median_abs,
+       max(abs_gap) AS max_abs, avg(CASE WHEN abs_gap < 0.01 THEN 1.0 ELSE 0.0 END) AS under_cent,
+       avg(CASE WHEN abs_gap < 1 THEN 1.0 ELSE 0.0 END) AS under_one,
+       avg(CASE WHEN abs_gap > 1 THEN 1.0 ELSE 0.0 END) AS over_one,
+       avg(CASE WHEN abs_gap > 0.01 * abs(a) THEN 1.0 ELSE 0.0 END) AS over_1pct,
+       avg(CASE WHEN abs_gap > 0.05 * abs(b) THEN 1.0 ELSE 0.0 END) AS over_5pct,
+       CASE WHEN isnan(covar_samp(a, b) / (stddev_samp(a) * stddev_samp(b))) THEN NULL
+            ELSE covar_samp(a, b) / (stddev_samp(a) * stddev_samp(b)) END AS corr
+FROM g GROUP BY pair"""
+    q["implied_sales"] = """
+WITH per AS (SELECT order_id, sum(customer_price_per_item_eur * quantity) AS price_qty,
+                    sum(list_price_eur * quantity) AS list_qty
+             FROM order_item_groups WHERE order_id IS NOT NULL GROUP BY order_id),
+  o AS (SELECT CAST(c.order_amount_eur AS DOUBLE) AS amt, CAST(p.price_qty AS DOUBLE) AS price_qty,
+               CAST(p.list_qty AS DOUBLE) AS list_qty,
+               CASE WHEN c.gross_margin <> 0 THEN CAST(c.gross_profit_eur AS DOUBLE) / c.gross_margin
+               END AS profit_margin,
+               CAST(c.gross_profit_eur + c.product_cost_eur AS DOUBLE) AS profit_goods
+        FROM customer_orders c LEFT JOIN per p ON p.order_id = c.id),
+  long AS (SELECT 'price_qty' AS estimator, amt, price_qty AS e FROM o
+           UNION ALL SELECT 'list_qty', amt, list_qty FROM o
+           UNION ALL SELECT 'profit_margin', amt, profit_margin FROM o
+           UNION ALL SELECT 'profit_goods', amt, profit_goods FROM o)
+SELECT estimator, count(e) AS with_estimate,
+       count(*) FILTER (WHERE e IS NOT NULL AND amt <> 0 AND abs(e - amt) <= 0.01) AS agree,
+       coalesce(sum(e), 0.0) AS total,
+       count(*) FILTER (WHERE (amt IS NULL OR amt = 0) AND e > 0) AS zero_sales_orders,
+       coalesce(sum(e) FILTER (WHERE (amt IS NULL OR amt = 0) AND e > 0), 0.0) AS recovered
+FROM long GROUP BY estimator"""
+    q["cancellation_transport_impact"] = pnl_sql(f"""
+, j AS (SELECT r.*, o.cancelled FROM retained r JOIN orders_c o ON o.order_id = r.order_id)
+SELECT count(*) FILTER (WHERE cancelled) AS parcels_cancelled,
+       CAST(coalesce(sum(retained_cost) FILTER (WHERE cancelled), 0) AS DECIMAL(18,4))
+         AS retained_cancelled,
+       count(*) FILTER (WHERE cancelled AND provenance = 'invoiced') AS invoiced_cancelled,
+       {ratio("count(*) FILTER (WHERE provenance = 'invoiced')", 'count(*)')} AS match_rate_all,
+       {ratio("count(*) FILTER (WHERE NOT cancelled AND provenance = 'invoiced')",
+              'count(*) FILTER (WHERE NOT cancelled)')} AS match_rate_live
+FROM j""")
+    q["cost_basis_impact"] = pnl_sql("""
+, l AS (SELECT 'retained' AS basis, outbound, gross_profit FROM pnl
+        UNION ALL
+        SELECT 'estimate', shipping_estimate, gross_profit + outbound - shipping_estimate FROM pnl)
+SELECT basis, CAST(coalesce(sum(outbound), 0) AS DECIMAL(18,4)) AS outbound,
+       CAST(coalesce(sum(gross_profit), 0) AS DECIMAL(18,4)) AS gross_profit,
+       count(*) FILTER (WHERE gross_profit < 0) AS losing_orders,
+       CAST(coalesce(sum(gross_profit) FILTER (WHERE gross_profit < 0), 0) AS DECIMAL(18,4)) AS losses
+FROM l GROUP BY basis""")
+    q["cancellation_audit"] = pnl_sql("""
+, mixed AS (SELECT count(*) AS n FROM (
+              SELECT package_id FROM items_e WHERE package_id IS NOT NULL GROUP BY package_id
+              HAVING bool_or(status <> 'live') AND bool_or(status = 'live'))),
+  charged AS (SELECT CAST(returns_and_refunds_eur AS DOUBLE) / CAST(product_cost_eur AS DOUBLE) AS r
+              FROM orders_c WHERE cancelled AND product_cost_eur > 0 AND returns_and_refunds_eur > 0)
+SELECT CAST((SELECT n FROM mixed) AS BIGINT) AS mixed_parcels,
+       CAST((SELECT count(*) FROM charged) AS BIGINT) AS cancelled_charged,
+       (SELECT median(r) FROM charged) AS median_ratio""")
     return q
 
 
