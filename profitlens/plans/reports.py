@@ -190,3 +190,102 @@ def loss_page(model: ProfitModel, as_of: str | dt.date = AS_OF) -> dict[str, Dat
                      ratio_or_null("loss", F.sum("loss").over(all_)).alias("share_loss"))
     current = trailing_period(_dated(pnl), as_of)
     return {"causes": table, "totals": loss_summary(current), "bands": margin_by_band(current)}
+
+
+def _reference_sql():
+    from profitlens.functions.sqltext import msum, ratio, ratio0
+    from profitlens.operators.facts import pnl_sql
+    from profitlens.operators.losses import REFERENCE_SQL as LOSS_SQL
+    from profitlens.operators.periods import period_bounds
+    start, end = period_bounds(AS_OF)
+    period = (f"CASE WHEN {{d}} BETWEEN DATE '{start}' AND DATE '{end}' THEN 'current' "
+              f"WHEN CAST({{d}} + INTERVAL 12 MONTH AS DATE) BETWEEN DATE '{start}' "
+              f"AND DATE '{end}' THEN 'prior' END")
+
+    def cur(x):
+        return f"coalesce(sum({x}) FILTER (WHERE period = 'current'), 0)"
+
+    def pri(x):
+        return f"coalesce(sum({x}) FILTER (WHERE period = 'prior'), 0)"
+
+    tagged = f"""
+, tp AS (SELECT * FROM (SELECT *, {period.format(d='order_date')} AS period FROM pnl
+                        WHERE order_date IS NOT NULL) WHERE period IS NOT NULL)"""
+    q = {}
+    q["channel_overview_report"] = pnl_sql(tagged + f"""
+, u AS (SELECT order_id, count(*) AS n, count(*) FILTER (WHERE status <> 'live') AS c FROM items_e
+        WHERE order_id IS NOT NULL GROUP BY order_id),
+  g AS (SELECT channel, count(*) FILTER (WHERE period = 'current') AS orders,
+               count(*) FILTER (WHERE period = 'prior') AS orders_prior,
+               CAST({cur('tp.units')} AS BIGINT) AS units, CAST({pri('tp.units')} AS BIGINT) AS units_prior,
+               CAST({cur('revenue')} AS DECIMAL(18,4)) AS revenue,
+               CAST({pri('revenue')} AS DECIMAL(18,4)) AS revenue_prior,
+               CAST({cur('gross_profit')} AS DECIMAL(18,4)) AS gross_profit,
+               CAST({pri('gross_profit')} AS DECIMAL(18,4)) AS gross_profit_prior,
+               {ratio("sum(u.c) FILTER (WHERE period = 'current')",
+                      "sum(u.n) FILTER (WHERE period = 'current')")} AS cancellation_rate
+        FROM tp LEFT JOIN u ON u.order_id = tp.order_id GROUP BY ROLLUP (channel))
+SELECT channel, orders, orders_prior, units, units_prior, revenue, revenue_prior,
+       {ratio('revenue - revenue_prior', 'revenue_prior')} AS revenue_pct,
+       gross_profit, gross_profit_prior,
+       {ratio('gross_profit - gross_profit_prior', 'gross_profit_prior')} AS gross_profit_pct,
+       {ratio0('gross_profit', 'revenue')} AS margin_rate,
+       ({ratio0('gross_profit', 'revenue')} - {ratio0('gross_profit_prior', 'revenue_prior')})
+         * 10000 AS margin_bps,
+       cancellation_rate
+FROM g""")
+
+    def segment(channel: str, dim: str) -> str:
+        lines = ", ".join(f"CAST({cur(c)} AS DECIMAL(18,4)) AS {a}" for c, a in (
+            ("net_sales", "sales"), ("goods", "goods"), ("revenue - goods", "product_profit"),
+            ("returns", "returns"), ("inbound", "inbound"), ("outbound", "shipping"),
+            ("duties", "duties"), ("supplies", "supplies"), ("generic", "generic"),
+            ("gross_profit", "gross_profit")))
+        return pnl_sql(tagged + f"""
+, g AS (SELECT {dim}, {lines},
+               {cur('revenue')} AS r, {pri('revenue')} AS rp,
+               {cur('gross_profit')} AS gp, {pri('gross_profit')} AS gpp
+        FROM tp WHERE channel = '{channel}' GROUP BY ROLLUP ({dim}))
+SELECT {dim}, sales, goods, product_profit, returns, inbound, shipping, duties, supplies, generic,
+       gross_profit, {ratio('r - rp', 'rp')} AS revenue_pct, {ratio('gp - gpp', 'gpp')} AS gross_profit_pct,
+       ({ratio0('gp', 'r')} - {ratio0('gpp', 'rp')}) * 10000 AS margin_bps
+FROM g""")
+
+    q["segment_pnl_report"] = segment("Marketplaces", "source")
+    q["b2b_country_pnl"] = segment("B2B", "country")
+    q["transport_report"] = pnl_sql(f"""
+, pp AS (SELECT * FROM (SELECT r.*, {period.format(d='o.order_date')} AS period FROM retained r
+                        JOIN orders_c o ON o.order_id = r.order_id WHERE o.order_date IS NOT NULL)
+         WHERE period IS NOT NULL),
+  rev AS (SELECT coalesce(sum(revenue), 0) AS r FROM pnl
+          WHERE order_date BETWEEN DATE '{start}' AND DATE '{end}'),
+  g AS (SELECT carrier, grouping(carrier) AS gid,
+               count(*) FILTER (WHERE period = 'current') AS parcels,
+               count(*) FILTER (WHERE period = 'prior') AS parcels_prior,
+               CAST({cur('retained_cost')} AS DECIMAL(18,4)) AS outbound,
+               CAST({pri('retained_cost')} AS DECIMAL(18,4)) AS outbound_prior,
+               CAST({cur('duties_taxes_eur')} AS DECIMAL(18,4)) AS duties,
+               CAST({pri('duties_taxes_eur')} AS DECIMAL(18,4)) AS duties_prior,
+               CAST({cur('shipping_supply_cost_eur')} AS DECIMAL(18,4)) AS supplies,
+               CAST({pri('shipping_supply_cost_eur')} AS DECIMAL(18,4)) AS supplies_prior
+        FROM pp GROUP BY ROLLUP (carrier))
+SELECT carrier, parcels, parcels_prior, outbound, outbound_prior, duties, duties_prior, supplies,
+       supplies_prior,
+       CASE WHEN gid = 1 THEN {ratio('outbound', '(SELECT r FROM rev)')} END AS outbound_rate,
+       CASE WHEN gid = 1 THEN {ratio('duties', '(SELECT r FROM rev)')} END AS duties_rate,
+       CASE WHEN gid = 1 THEN {ratio('supplies', '(SELECT r FROM rev)')} END AS supplies_rate
+FROM g""")
+    tipping = LOSS_SQL["tipping_cost"]
+    body = tipping[:tipping.rindex("SELECT order_id, peer, gross_profit, cause, gain FROM tipping")]
+    q["loss_report"] = body + f"""
+, t AS (SELECT t.* FROM tipping t JOIN pnl p ON p.order_id = t.order_id
+        WHERE p.order_date BETWEEN DATE '{start}' AND DATE '{end}'),
+  g AS (SELECT cause, channel, count(*) AS orders, CAST(sum(gross_profit) AS DECIMAL(18,4)) AS loss
+        FROM t GROUP BY cause, channel)
+SELECT cause, channel, orders, loss, CAST(orders AS DOUBLE) / sum(orders) OVER () AS share_orders,
+       {ratio('loss', 'sum(loss) OVER ()')} AS share_loss
+FROM g"""
+    return q
+
+
+REFERENCE_SQL = _reference_sql()

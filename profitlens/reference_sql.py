@@ -21,6 +21,7 @@ def all_queries() -> dict[str, str]:
         "order_pnl": facts.ORDER_PNL_SQL,
         "enrich_order_items": facts.pnl_sql(items.ENRICH_ORDER_ITEMS_SQL),
     }
-    for module in (metrics, periods, ranking, losses, quality):
+    from profitlens.plans import reports
+    for module in (metrics, periods, ranking, losses, quality, reports):
         queries.update(module.REFERENCE_SQL)
     return queries
