@@ -252,3 +252,9 @@ MATCH_INVOICE_LINES_SQL = _sql(
 RETAINED_PARCEL_COST_SQL = _sql(
     "SELECT parcel_id, order_id, invoice_lines, invoiced_cost, estimated_cost, retained_cost, "
     "provenance FROM retained")
+
+# Reference query of the streamed parcel cost table: once every line has arrived it
+# equals the retained cost of the batch rule.
+INVOICE_COST_STREAM_SQL = _sql(
+    "SELECT parcel_id, invoice_lines, invoiced_cost, estimated_cost, retained_cost, provenance "
+    "FROM retained")

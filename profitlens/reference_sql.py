@@ -17,6 +17,7 @@ def all_queries() -> dict[str, str]:
         "profile_invoice_feeds": invoices.PROFILE_INVOICE_FEEDS_SQL,
         "match_invoice_lines": matching.MATCH_INVOICE_LINES_SQL,
         "retained_parcel_cost": matching.RETAINED_PARCEL_COST_SQL,
+        "invoice_cost_stream": matching.INVOICE_COST_STREAM_SQL,
         "order_cost_rollup": facts.ORDER_COST_ROLLUP_SQL,
         "order_pnl": facts.ORDER_PNL_SQL,
         "enrich_order_items": facts.pnl_sql(items.ENRICH_ORDER_ITEMS_SQL),

@@ -9,7 +9,7 @@ every committed line and a late invoice replaces the estimate.
 
 Matching a line needs only its tracking key and date, so the stream joins a
 static per-key summary of the candidates (count, smallest id, and one entry per
-distinct order date holding the smallest parcel id) and picks the nearest date
+distinct order date holding the smallest parcel id and its order) and picks the nearest date
 with array functions: a stateless stream-static join, no per-line state.  The
 summary has one row per key and at most one array entry per distinct date, so
 a tracking number shared by many parcels stays a bounded row.
@@ -27,43 +27,47 @@ from profitlens.operators.matching import (
     TOLERANCE_DAYS,
     retained_parcel_cost,
 )
+from profitlens.session import cut_lineage
 from profitlens.sources.invoices import ingest_invoices
 from profitlens.sources.tables import SCHEMAS
 
 
 def candidate_summary(parcels_dated: DataFrame) -> DataFrame:
-    """Per non-empty tracking key: candidate count, smallest id and dated groups."""
-    cands = parcels_dated.where(F.col("tracking_key") != "")
-    per_key = cands.groupBy("tracking_key").agg(
-        F.count(F.lit(1)).alias("candidates"), F.min("parcel_id").alias("min_any"))
-    groups = (cands.where(F.col("parcel_date").isNotNull())
-              .groupBy("tracking_key", "parcel_date").agg(F.min("parcel_id").alias("pid"))
-              .groupBy("tracking_key").agg(F.collect_list(
-                  F.struct(F.col("parcel_date").alias("pd"), "pid")).alias("groups")))
-    owners = parcels_dated.select(F.col("parcel_id").alias("_pid"),
-                                  F.col("order_id").alias("_owner"))
-    return per_key.join(groups, "tracking_key", "left"), owners
-
-
-def match_stream(lines: DataFrame, summary: DataFrame, owners: DataFrame,
+    """Per non-empty tracking key: candidate count, the smallest parcel with its order,
+    and one entry per distinct order date holding that date's smallest parcel."""
+    first_parcel = F.min(F.struct(F.col("parcel_id").alias("pid"), F.col("order_id").alias("oid")))
+    by_date = (parcels_dated.where(F.col("tracking_key") != "")
+               .groupBy("tracking_key", "parcel_date")
+               .agg(F.count(F.lit(1)).alias("n"), first_parcel.alias("first")))
+    return by_date.groupBy("tracking_key").agg(
+        F.sum("n").alias("candidates"),
+        F.min("first").alias("min_any"),
+        F.collect_list(F.when(F.col("parcel_date").isNotNull(), F.struct(
+            F.col("parcel_date").alias("pd"), F.col("first.pid").alias("pid"),
+            F.col("first.oid").alias("oid")))).alias("groups"),
+    )
+
+
+def match_stream(lines: DataFrame, summary: DataFrame,
                  tolerance_days: int = TOLERANCE_DAYS) -> DataFrame:
     """Match typed invoice lines (batch or streaming) against a candidate summary."""
     live = lines.where(F.col("tracking_key") != "")
     j = live.join(summary, "tracking_key", "left")
     near = F.array_min(F.transform(
-        F.coalesce(F.col("groups"), F.array().cast("array<struct<pd:date,pid:bigint>>")),
+        F.coalesce(F.col("groups"), F.array().cast("array<struct<pd:date,pid:bigint,oid:bigint>>")),
         lambda g: F.struct(F.abs(F.datediff(F.col("invoice_date"), g["pd"])).alias("delta"),
-                           g["pid"].alias("pid"))))
-    fallback = F.struct(F.lit(NO_DATE_GAP).alias("delta"), F.col("min_any").alias("pid"))
+                           g["pid"].alias("pid"), g["oid"].alias("oid"))))
+    fallback = F.struct(F.lit(NO_DATE_GAP).alias("delta"), F.col("min_any.pid").alias("pid"),
+                        F.col("min_any.oid").alias("oid"))
     best = F.when(F.col("invoice_date").isNotNull() & near.isNotNull(), near).otherwise(fallback)
-    accepted = (F.col("candidates") == 1) | (best["delta"] <= tolerance_days)
-    decided = j.select(
+    accepted = F.col("candidates").isNotNull() & (
+        (F.col("candidates") == 1) | (best["delta"] <= tolerance_days))
+    return j.select(
         "feed", "invoice_no", "invoice_date", "tracking_key", "carrier", "cost",
         F.coalesce(F.col("candidates"), F.lit(0)).alias("candidates"),
-        F.when(F.col("candidates").isNotNull() & accepted, best["pid"]).alias("parcel_id"),
+        F.when(accepted, best["pid"]).alias("parcel_id"),
+        F.when(accepted, best["oid"]).alias("order_id"),
     )
-    return decided.join(owners, decided.parcel_id == owners._pid, "left").select(
-        *MATCHED_COLUMNS[:-1], F.col("_owner").alias("order_id"))
 
 
 def start_invoice_cost_stream(
@@ -74,9 +78,13 @@ def start_invoice_cost_stream(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start matching a stream of raw invoice lines into an exactly-once line log."""
-    summary, owners = candidate_summary(parcels_dated)
-    matched = match_stream(ingest_invoices(raw_lines), summary, owners)
+    """Start matching a stream of raw invoice lines into an exactly-once line log.
+
+    The candidate summary is checkpointed once, so micro-batches join a
+    materialised table instead of re-aggregating every parcel each time.
+    """
+    summary = cut_lineage(candidate_summary(parcels_dated))
+    matched = match_stream(ingest_invoices(raw_lines), summary)
     w = (matched.writeStream.format("parquet").option("path", log_path)
          .option("checkpointLocation", checkpoint_path).outputMode("append"))
     if processing_time:

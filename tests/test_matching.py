@@ -60,8 +60,8 @@ def test_batch_matching(model):
 
 
 def test_stream_matcher_agrees(model):
-    summary, owners = candidate_summary(model.dated_parcels)
-    _check(match_stream(model.invoices, summary, owners).collect())
+    summary = candidate_summary(model.dated_parcels)
+    _check(match_stream(model.invoices, summary).collect())
 
 
 def test_retained_cost(model):
