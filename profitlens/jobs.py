@@ -472,9 +472,18 @@ def invoice_cost_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def loss_analysis_replay(spark: SparkSession, root: str) -> DataFrame:
-    """End-to-end loss replay summarised by tipping cost."""
-    from profitlens.plans.replay import loss_replay
-    return loss_replay(_model(spark, root))
+    """End-to-end loss replay summarised by tipping cost.
+
+    The result is written as JSON under the job's folder in the shared checkpoint
+    folder and compared with the first saved result of the same input; the
+    comparison is written beside it (see :func:`profitlens.plans.replay.run_and_compare`).
+    """
+    from profitlens.plans.refresh import new_run_id
+    from profitlens.plans.replay import loss_replay, run_and_compare
+    from profitlens.session import cut_lineage
+    result = cut_lineage(loss_replay(_model(spark, root)))
+    run_and_compare(result, _work_root(spark, "loss_replay", root), new_run_id())
+    return result
 
 
 def warehouse_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -2,15 +2,15 @@
 
 The replay runs the whole chain over all orders (matching, retained cost,
 order margins, peer medians, tipping cost) and summarises the losses by cause.
-:func:`compare_with_saved` checks a result against a saved one, counts exactly
-and money within one cent, writes both as JSON and reports pass or fail.
+:func:`run_and_compare` writes a run's result as JSON next to its comparison
+with a saved earlier result (counts exact, money within one cent) and reports
+pass or fail; everything goes through Spark's writers, so ``work`` may be any
+shared file system.
 """
 
 from __future__ import annotations
 
-import json
-import math
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,55 +44,52 @@ def loss_replay(model: ProfitModel) -> DataFrame:
                        "gross_profit_total")
 
 
-def _as_records(df: DataFrame) -> dict[str, dict]:
-    out = {}
-    for r in df.collect():
-        d = r.asDict()
-        out[d["cause"]] = {k: (float(v) if v is not None and k != "cause" else v)
-                           for k, v in d.items()}
-    return out
+RESULT_SCHEMA = ("cause string, orders bigint, loss decimal(18,4), share double, "
+                 "gross_profit_total decimal(18,4)")
+
 
+def compare_with_saved(result: DataFrame, saved: DataFrame) -> DataFrame:
+    """One check per (cause, field): counts must be equal, money within one cent.
 
-def compare_records(actual: dict[str, dict], expected: dict[str, dict]) -> list[dict]:
-    """One check per (cause, field): counts must be equal, money within one cent."""
+    Both sides hold one row per cause, so the full outer join is tiny; a cause
+    present on one side only fails its checks.
+    """
+    fields = [(f, True) for f in COUNT_FIELDS] + [(f, False) for f in MONEY_FIELDS]
+    a = result.select("cause", *[F.col(f).cast("double").alias(f"a_{f}") for f, _ in fields])
+    e = saved.select("cause", *[F.col(f).cast("double").alias(f"e_{f}") for f, _ in fields])
+    j = a.join(e, "cause", "full_outer")
     checks = []
-    for cause in sorted(set(actual) | set(expected)):
-        a, e = actual.get(cause, {}), expected.get(cause, {})
-        for field in (*COUNT_FIELDS, *MONEY_FIELDS):
-            av, ev = a.get(field), e.get(field)
-            if av is None and ev is None:
-                continue
-            if av is None or ev is None:
-                ok = False
-            elif field in COUNT_FIELDS:
-                ok = av == ev
-            else:
-                ok = math.isclose(av, ev, abs_tol=MONEY_TOLERANCE + 1e-9)
-            checks.append({"cause": cause, "field": field, "actual": av, "expected": ev,
-                           "ok": bool(ok)})
-    return checks
-
-
-def compare_with_saved(result: DataFrame, saved_path: str, out_path: str) -> bool:
-    """Compare a replay result with a saved JSON one; write results and checks as JSON.
-
-    Returns True when every check passes.  ``saved_path`` and ``out_path`` are
-    local files holding a handful of summary rows.
+    for f, exact in fields:
+        act, exp = F.col(f"a_{f}"), F.col(f"e_{f}")
+        ok = (act == exp) if exact else (F.abs(act - exp) <= MONEY_TOLERANCE + 1e-9)
+        checks.append(F.struct(
+            F.lit(f).alias("field"), act.alias("actual"), exp.alias("expected"),
+            F.coalesce(ok, F.lit(False)).alias("ok"),
+            (act.isNull() & exp.isNull()).alias("_skip")))
+    return (j.select("cause", F.explode(F.array(*checks)).alias("c"))
+            .where(~F.col("c._skip"))
+            .select("cause", "c.field", "c.actual", "c.expected", "c.ok"))
+
+
+def run_and_compare(result: DataFrame, work: str, run_id: str) -> bool:
+    """Write this run's result and, when an earlier result was saved under ``work``,
+    the comparison with it, both as JSON under ``work/runs/<run_id>``.
+
+    The first run saves its result as the one later runs compare with.  Returns
+    True when every check passes (or when there was nothing to compare with).
     """
-    actual = _as_records(result)
-    with open(saved_path, encoding="utf-8") as f:
-        expected = json.load(f)["results"]
-    checks = compare_records(actual, expected)
-    ok = all(c["ok"] for c in checks)
-    with open(out_path, "w", encoding="utf-8") as f:
-        json.dump({"results": actual, "checks": checks, "ok": ok}, f, indent=2, sort_keys=True)
-    return ok
-
-
-def save_result(result: DataFrame, path: str) -> None:
-    """Save a replay result as the JSON a later run compares with."""
-    with open(path, "w", encoding="utf-8") as f:
-        json.dump({"results": _as_records(result)}, f, indent=2, sort_keys=True)
+    spark = result.sparkSession
+    run = f"{work}/runs/{run_id}"
+    result.coalesce(1).write.mode("errorifexists").json(f"{run}/result")
+    try:
+        saved = spark.read.schema(RESULT_SCHEMA).json(f"{work}/saved")
+        saved.limit(1).count()
+    except AnalysisException:
+        result.coalesce(1).write.mode("errorifexists").json(f"{work}/saved")
+        return True
+    checks = compare_with_saved(result, saved)
+    checks.coalesce(1).write.mode("errorifexists").json(f"{run}/checks")
+    return checks.where(~F.col("ok")).limit(1).count() == 0
 
 
 def exit_status(ok: bool) -> int:
