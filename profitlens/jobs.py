@@ -172,10 +172,21 @@ def margin_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fx_impact_by_channel(spark: SparkSession, root: str) -> DataFrame:
-    """Per channel native against currency-reconstructed sales and profit."""
+    """Per channel native against currency-reconstructed sales and profit.
+
+    The per-channel table is also written as CSV and as JSON under the job's
+    folder in the shared checkpoint folder, one new run folder per call.
+    """
+    from profitlens.plans.refresh import new_run_id
+    from profitlens.session import cut_lineage
+    from profitlens.sources.files import export
     o = _model(spark, root).orders_full
     r = fx.reconstruct_sales(o, fx.monthly_fx_rates(o), fallback=True)
-    return fx.fx_impact(r.withColumn("channel", channel_of("source")))
+    result = cut_lineage(fx.fx_impact(r.withColumn("channel", channel_of("source"))))
+    run = f"{_work_root(spark, 'fx_impact', root)}/{new_run_id()}"
+    export(result, f"{run}/csv", "csv", single_file=True)
+    export(result, f"{run}/json", "json", single_file=True)
+    return result
 
 
 def carrier_filtered_profit(spark: SparkSession, root: str) -> DataFrame:

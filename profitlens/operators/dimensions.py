@@ -74,3 +74,27 @@ def build_calendar(spark: SparkSession, start: str | dt.date, end: str | dt.date
 def with_channel(df: DataFrame, source_col: str = "source") -> DataFrame:
     """Add ``channel`` and ``peer`` computed from the source, without a join."""
     return df.withColumns({"channel": channel_of(source_col), "peer": peer_of(source_col)})
+
+
+def _reference_sql():
+    from profitlens.operators.facts import pnl_sql
+    q = {}
+    q["build_countries"] = pnl_sql("""
+, codes AS (SELECT DISTINCT country AS code FROM orders_c)
+SELECT c.code, coalesce(r.name, c.code) AS name, coalesce(r.zone, 'Other') AS zone,
+       coalesce(r.continent, 'Other') AS continent
+FROM codes c LEFT JOIN country_ref r ON r.code = c.code""")
+    q["build_calendar"] = """
+WITH d AS (SELECT CAST(unnest(generate_series(DATE '2023-01-01', DATE '2026-06-30',
+                                              INTERVAL 1 DAY)) AS DATE) AS date)
+SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER) AS quarter,
+       CAST(month(date) AS INTEGER) AS month, CAST(year(date) * 100 + month(date) AS INTEGER) AS yyyymm,
+       CAST(floor((dayofyear(date) - 1 + isodow(CAST(date_trunc('year', date) AS DATE)) - 1) / 7) + 1
+            AS INTEGER) AS week,
+       CAST(isodow(date) AS INTEGER) AS weekday, strftime(date, '%B') AS month_name,
+       strftime(date, '%A') AS day_name
+FROM d"""
+    return q
+
+
+REFERENCE_SQL = _reference_sql()

@@ -85,3 +85,45 @@ def fx_impact(reconstructed: DataFrame, by: str = "channel") -> DataFrame:
         ratio_or_null("profit_reconstructed", "sales_reconstructed").alias("rate_reconstructed"),
         "missing_orders", "missing_local",
     )
+
+
+def _reference_sql():
+    from profitlens.functions.sqltext import channel_sql, ratio
+    from profitlens.operators.facts import pnl_sql
+    q = {}
+    rates = """
+, rates AS (SELECT currency, yyyymm, avg(currency_rate) AS rate, count(*) AS orders FROM orders_c
+            WHERE currency IS NOT NULL AND currency_rate IS NOT NULL AND order_date IS NOT NULL
+            GROUP BY currency, yyyymm),
+  recon AS (
+  SELECT o.*, o.sales AS sales_native,
+         CASE WHEN o.sales IS NOT NULL THEN CAST(o.sales AS DOUBLE)
+              WHEN o.order_amount_local <> 0 AND r.rate <> 0
+                THEN CAST(o.order_amount_local AS DOUBLE) / r.rate END AS sales_reconstructed
+  FROM orders_c o LEFT JOIN rates r ON r.currency = o.currency AND r.yyyymm = o.yyyymm)"""
+    q["monthly_fx_rates"] = pnl_sql(rates + "\nSELECT currency, CAST(yyyymm AS INTEGER) AS yyyymm, "
+                                    "rate, orders FROM rates")
+    q["reconstruct_order_sales"] = pnl_sql(rates + """
+SELECT order_id, CAST(sales_native AS DECIMAL(18,4)) AS sales_native, sales_reconstructed,
+       CASE WHEN sales_native IS NOT NULL THEN 'native'
+            WHEN sales_reconstructed IS NOT NULL THEN 'converted' ELSE 'missing' END AS basis
+FROM recon""")
+    costs = " + ".join(f"coalesce({c}, 0)" for c in ORDER_LEVEL_COSTS)
+    q["fx_impact_by_channel"] = pnl_sql(rates + f"""
+, x AS (SELECT {channel_sql('source')} AS channel, sales_native, order_amount_local,
+               coalesce(CAST(sales_native AS DOUBLE), 0.0) AS sn,
+               coalesce(sales_reconstructed, 0.0) AS sr,
+               CAST(coalesce(shipping_fee_eur, 0) AS DOUBLE) AS ship,
+               CAST({costs} AS DOUBLE) AS costs FROM recon)
+SELECT channel, sum(sn) AS sales_native, sum(sr) AS sales_reconstructed,
+       sum(sn + ship - costs) AS profit_native, sum(sr + ship - costs) AS profit_reconstructed,
+       {ratio('sum(sn + ship - costs)', 'sum(sn)')} AS rate_native,
+       {ratio('sum(sr + ship - costs)', 'sum(sr)')} AS rate_reconstructed,
+       count(*) FILTER (WHERE sales_native IS NULL) AS missing_orders,
+       CAST(coalesce(sum(order_amount_local) FILTER (WHERE sales_native IS NULL), 0)
+            AS DECIMAL(18,4)) AS missing_local
+FROM x GROUP BY ROLLUP (channel)""")
+    return q
+
+
+REFERENCE_SQL = _reference_sql()
