@@ -197,15 +197,16 @@ def match_coverage(retained: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def isbn_item_pnl(items: DataFrame) -> DataFrame:
-    """Per ISBN key: units, live units, item revenue, goods, margin and control units.
+def isbn_item_pnl(items: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per ISBN key (and ``by`` groups): units, live units, item revenue, goods, margin
+    and control units.
 
     Two-level aggregation: first per item group (one quantity each), then per
     ISBN, so a best-selling title's units are combined map-side.
     """
     from profitlens.functions.rules import isbn_key
     live = F.col("status") == LIVE
-    per_group = items.groupBy("item_group_id").agg(
+    per_group = items.groupBy(*by, "item_group_id").agg(
         F.first(isbn_key("isbn")).alias("isbn"),
         F.first("quantity").alias("quantity"),
         F.count(F.lit(1)).alias("units"),
@@ -213,14 +214,14 @@ def isbn_item_pnl(items: DataFrame) -> DataFrame:
         F.sum(F.when(live, F.col("customer_price_per_item_eur"))).alias("item_revenue"),
         F.sum("product_cost_eur").alias("goods"),
     )
-    g = per_group.groupBy("isbn").agg(
+    g = per_group.groupBy(*by, "isbn").agg(
         F.sum("units").cast("bigint").alias("units"),
         F.sum("live_units").cast("bigint").alias("live_units"),
         money_sum("item_revenue").alias("item_revenue"),
         money_sum("goods").alias("goods"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("control_units"),
     )
-    return g.select("isbn", "units", "live_units", "item_revenue", "goods",
+    return g.select(*by, "isbn", "units", "live_units", "item_revenue", "goods",
                     (F.col("item_revenue") - F.col("goods")).cast(MONEY).alias("item_margin"),
                     "control_units")
 

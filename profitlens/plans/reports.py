@@ -30,7 +30,7 @@ from profitlens.operators.periods import (
     trailing_period,
 )
 from profitlens.operators.ranking import (
-    top_isbns_by_revenue,
+    top_isbns_per_group,
     top_losing_orders,
     top_orders_by_revenue,
     top_with_rest,
@@ -115,11 +115,9 @@ def leaderboards(model: ProfitModel, as_of: str | dt.date = AS_OF,
     losing = top_losing_orders(pnl, n)
     cur_orders = pnl.select("order_id", "channel")
     items = model.items.drop("source").join(cur_orders, "order_id", "inner")
-    isbn = None
-    for ch in channels:
-        t = top_isbns_by_revenue(isbn_item_pnl(items.where(F.col("channel") == ch)), n) \
-            .withColumn("channel", F.lit(ch))
-        isbn = t if isbn is None else isbn.unionByName(t)
+    # One pass over the units for all channels: ISBN totals per (channel, ISBN), then a
+    # per-channel top-n.
+    isbn = top_isbns_per_group(isbn_item_pnl(items, by=("channel",)), "channel", n)
     board = (
         orders.select(F.lit("top_orders").alias("board"), "channel", "rank",
                       F.col("order_id").cast("string").alias("key"), "units",
