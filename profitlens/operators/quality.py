@@ -198,22 +198,22 @@ def duplicate_invoice_feeds(raw_invoices: DataFrame) -> DataFrame:
 def feed_key_overlap(invoices: DataFrame) -> DataFrame:
     """For every unordered pair of feeds: distinct keys on each side and in common.
 
-    Pairs sharing keys come from a self-join of distinct (key, feed) rows on the
-    key, which emits one row per feed pair of each key (bounded by the number of
-    feeds holding it).  Pairs with nothing in common come from the list of feeds
-    itself, whose size is the number of files, not of lines.
+    Keys are first grouped by the set of feeds that hold them, so the common
+    counts come from one row per distinct feed set weighted by its key count;
+    pairs are emitted per feed set, never per key, and a set holds at most the
+    number of files.  Pairs with nothing in common come from the sorted list of
+    feed names, whose size is the number of files, not of lines.
     """
     kf = invoices.where(F.col("tracking_key") != "").select("feed", "tracking_key").distinct()
     keys_per_feed = kf.groupBy("feed").agg(F.count(F.lit(1)).alias("keys"))
-    a = kf.select(F.col("feed").alias("feed_a"), F.col("tracking_key").alias("k"))
-    b = kf.select(F.col("feed").alias("feed_b"), F.col("tracking_key").alias("k2"))
-    common = (a.join(b, (F.col("k") == F.col("k2")) & (F.col("feed_a") < F.col("feed_b")))
-              .groupBy("feed_a", "feed_b").agg(F.count(F.lit(1)).alias("common")))
+    feed_sets = (kf.groupBy("tracking_key").agg(F.sort_array(F.collect_list("feed")).alias("fs"))
+                 .where(F.size("fs") > 1)
+                 .groupBy("fs").agg(F.count(F.lit(1)).alias("nkeys")))
+    common = (feed_sets.select("nkeys", F.explode(_ordered_pairs("fs")).alias("p"))
+              .groupBy(F.col("p.feed_a").alias("feed_a"), F.col("p.feed_b").alias("feed_b"))
+              .agg(F.sum("nkeys").alias("common")))
     feeds = invoices.select("feed").distinct().agg(F.sort_array(F.collect_list("feed")).alias("f"))
-    pairs = feeds.select(F.explode(F.flatten(F.transform(
-        "f", lambda x, i: F.transform(F.slice("f", i + 2, F.size("f")),
-                                      lambda y: F.struct(x.alias("feed_a"), y.alias("feed_b")))
-    ))).alias("p")).select("p.feed_a", "p.feed_b")
+    pairs = feeds.select(F.explode(_ordered_pairs("f")).alias("p")).select("p.feed_a", "p.feed_b")
     ka = keys_per_feed.select(F.col("feed").alias("feed_a"), F.col("keys").alias("keys_a"))
     kb = keys_per_feed.select(F.col("feed").alias("feed_b"), F.col("keys").alias("keys_b"))
     out = pairs.join(ka, "feed_a", "left").join(kb, "feed_b", "left").join(
@@ -228,6 +228,14 @@ def feed_key_overlap(invoices: DataFrame) -> DataFrame:
     )
 
 
+def _ordered_pairs(sorted_names: str):
+    """(feed_a, feed_b) structs with feed_a < feed_b from a sorted array of distinct names."""
+    return F.flatten(F.transform(
+        sorted_names, lambda x, i: F.transform(
+            F.slice(sorted_names, i + 2, F.size(sorted_names)),
+            lambda y: F.struct(x.alias("feed_a"), y.alias("feed_b")))))
+
+
 def invoice_join_coverage(invoices: DataFrame, parcels: DataFrame, sample: int = 5) -> DataFrame:
     """Share of invoice lines and distinct keys finding a parcel key, with unmatched samples."""
     lines = invoices.where(F.col("tracking_key") != "").select("tracking_key")
