@@ -876,6 +876,30 @@ FROM l GROUP BY basis""")
 SELECT CAST((SELECT n FROM mixed) AS BIGINT) AS mixed_parcels,
        CAST((SELECT count(*) FROM charged) AS BIGINT) AS cancelled_charged,
        (SELECT median(r) FROM charged) AS median_ratio""")
+    q["match_ambiguity"] = pnl_sql("""
+, reused AS (SELECT tracking_key, count(*) AS parcels FROM dated GROUP BY tracking_key
+             HAVING count(*) > 1),
+  rp AS (SELECT d.* FROM dated d JOIN reused r ON r.tracking_key = d.tracking_key),
+  probe AS (
+  SELECT p.parcel_id AS probe_id, c.parcel_id AS cand_id,
+         CASE WHEN p.parcel_date IS NULL OR c.parcel_date IS NULL THEN 1000000000
+              ELSE abs(date_diff('day', c.parcel_date, p.parcel_date)) END AS delta,
+         p.tracking_key
+  FROM rp p JOIN dated c ON c.tracking_key = p.tracking_key),
+  best AS (SELECT *, row_number() OVER (PARTITION BY probe_id ORDER BY delta, cand_id) AS rn
+           FROM probe),
+  selfm AS (SELECT tracking_key, count(*) AS n FROM best
+            WHERE rn = 1 AND delta <= 7 AND cand_id = probe_id GROUP BY tracking_key),
+  same AS (SELECT tracking_key, sum(k) AS n FROM (
+             SELECT tracking_key, parcel_date, count(*) AS k FROM rp
+             WHERE parcel_date IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1) GROUP BY 1),
+  lines AS (SELECT tracking_key, count(*) AS n FROM lines_c WHERE tracking_key <> ''
+            GROUP BY tracking_key)
+SELECT r.tracking_key, r.parcels, coalesce(l.n, 0) AS invoice_lines,
+       CAST(coalesce(s.n, 0) AS BIGINT) AS same_date, coalesce(m.n, 0) AS self_matches
+FROM reused r LEFT JOIN lines l ON l.tracking_key = r.tracking_key
+LEFT JOIN same s ON s.tracking_key = r.tracking_key
+LEFT JOIN selfm m ON m.tracking_key = r.tracking_key""")
     return q
 
 
