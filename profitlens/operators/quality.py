@@ -22,6 +22,7 @@ from profitlens.functions.columns import (
     tracking_key,
     zero_if_null,
 )
+from profitlens.functions.frames import side_by_side
 from profitlens.functions.rules import SINGLE_COUNTRY_CURRENCIES
 from profitlens.operators.facts import COST_TERMS
 from profitlens.operators.matching import resolve_probes
@@ -249,12 +250,11 @@ def invoice_join_coverage(invoices: DataFrame, parcels: DataFrame, sample: int =
         .alias("matched_lines"),
         F.count(F.lit(1)).alias("keys"),
         F.count_if(F.col("_hit").isNotNull()).alias("matched_keys"),
-    ).withColumn("_one", F.lit(1))
+    )
     smallest = (per_key.where(F.col("_hit").isNull()).select("tracking_key")
                 .orderBy("tracking_key").limit(sample)
-                .agg(F.sort_array(F.collect_list("tracking_key")).alias("unmatched_sample"))
-                .withColumn("_one", F.lit(1)))
-    return stats.join(smallest, "_one", "left").select(
+                .agg(F.sort_array(F.collect_list("tracking_key")).alias("unmatched_sample")))
+    return side_by_side(stats, smallest).select(
         "lines", "matched_lines", ratio_or_null("matched_lines", "lines").alias("line_rate"),
         "keys", "matched_keys", ratio_or_null("matched_keys", "keys").alias("key_rate"),
         F.coalesce("unmatched_sample", F.array().cast("array<string>")).alias("unmatched_sample"))
@@ -305,8 +305,7 @@ def grain_check(raw_items: DataFrame, raw_groups: DataFrame, orders: DataFrame,
         F.count(F.lit(1)).cast("double"))
     n_units = raw_items.agg(F.count(F.lit(1)).alias("u"))
     n_enriched = enriched.agg(F.count(F.lit(1)).alias("e"))
-    preserved = n_units.withColumn("_one", F.lit(1)).join(
-        n_enriched.withColumn("_one", F.lit(1)), "_one").select(
+    preserved = side_by_side(n_units, n_enriched).select(
         F.when(F.col("u") == F.col("e"), 1.0).otherwise(0.0))
     naive = enriched.agg(F.coalesce(F.sum(zero_if_null("quantity")), F.lit(0)).cast("double"))
     per_group = raw_items.groupBy("item_group_id").agg(F.count(F.lit(1)).alias("n"))
@@ -619,11 +618,12 @@ def loss_tie_out(pnl: DataFrame, tipping: DataFrame, summary: DataFrame) -> Data
                 F.sum(lines).cast(DoubleType()).alias("expected")).withColumn(
         "check", F.lit("profit_vs_lines")).withColumn("money", F.lit(True))
     t = tipping.agg(F.coalesce(F.sum("gross_profit"), F.lit(0)).cast(DoubleType()).alias("l"),
-                    F.count(F.lit(1)).cast(DoubleType()).alias("c")).withColumn("_one", F.lit(1))
+                    F.count(F.lit(1)).cast(DoubleType()).alias("c"))
     s = summary.where(F.col("channel").isNull()).select(
         F.col("total_loss").cast(DoubleType()).alias("tl"),
-        F.col("losing_orders").cast(DoubleType()).alias("lo")).withColumn("_one", F.lit(1))
-    ts = t.join(s, "_one", "left")
+        F.col("losing_orders").cast(DoubleType()).alias("lo"))
+    # The summary has exactly one all-channel row; fold it to a one-row aggregate.
+    ts = side_by_side(t, s.agg(F.first("tl").alias("tl"), F.first("lo").alias("lo")))
     b = ts.select(F.col("l").alias("actual"), F.col("tl").alias("expected"),
                   F.lit("losses_by_cause").alias("check"), F.lit(True).alias("money"))
     c = ts.select(F.col("c").alias("actual"), F.col("lo").alias("expected"),
@@ -651,7 +651,7 @@ def cancellation_audit(items: DataFrame, orders_full: DataFrame) -> DataFrame:
         F.col("value").alias("median_ratio"))
     med_rows = med.collect()
     med_value = med_rows[0]["median_ratio"] if med_rows else None
-    return mixed.withColumn("_one", F.lit(1)).join(n.withColumn("_one", F.lit(1)), "_one").select(
+    return side_by_side(mixed, n).select(
         F.col("mixed_parcels").cast("bigint"), F.col("cancelled_charged").cast("bigint"),
         F.lit(med_value).cast(DoubleType()).alias("median_ratio"))
 

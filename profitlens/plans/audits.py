@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from profitlens.functions.frames import side_by_side
 from profitlens.operators import quality
 from profitlens.operators.matching import match_invoice_lines, retained_parcel_cost
 from profitlens.plans.model import ProfitModel
@@ -61,7 +62,7 @@ def pre_dashboard_checks(model: ProfitModel) -> DataFrame:
     wide = g.groupBy().pivot("check").agg(F.first("value"))
     fill = raw.customer_orders.agg(
         F.avg(F.col("gross_profit_eur").isNull().cast(DoubleType())).alias("gp_null"))
-    j = wide.withColumn("_one", F.lit(1)).join(fill.withColumn("_one", F.lit(1)), "_one")
+    j = side_by_side(wide, fill)
     rows = F.array(
         F.struct(F.lit("rows_preserved").alias("check"), F.col("rows_preserved").alias("value"),
                  F.lit(1.0).alias("bound"), (F.col("rows_preserved") == 1).alias("ok")),

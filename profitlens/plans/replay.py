@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitlens.functions.columns import MONEY
+from profitlens.functions.frames import side_by_side
 from profitlens.operators.losses import peer_cost_medians, tipping_cost
 from profitlens.plans.model import ProfitModel
 
@@ -32,8 +33,7 @@ def loss_replay(model: ProfitModel) -> DataFrame:
     total_gp = pnl.agg(F.coalesce(F.sum("gross_profit"), F.lit(0)).cast(MONEY).alias("gp"))
     everything = by_cause.agg(F.sum("orders").alias("orders"),
                               F.coalesce(F.sum("loss"), F.lit(0)).cast(MONEY).alias("loss"))
-    all_row = everything.withColumn("_one", F.lit(1)).join(
-        total_gp.withColumn("_one", F.lit(1)), "_one").select(
+    all_row = side_by_side(everything, total_gp).select(
         F.lit("all").alias("cause"), F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
         "loss", F.col("gp").alias("gross_profit_total"))
     rows = by_cause.select("cause", F.col("orders").cast("bigint"), "loss",

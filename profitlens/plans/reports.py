@@ -159,9 +159,10 @@ def transport_page(model: ProfitModel, as_of: str | dt.date = AS_OF) -> dict[str
         .withColumnRenamed("shipping_supply_cost_eur", "supplies")
     c = compare_periods(tagged, ["carrier"], sums=("outbound", "duties", "supplies"),
                         with_total=True)
+    # One number: the period's revenue that the total row's cost rates divide by.
     revenue = trailing_period(_dated(model.pnl), as_of).agg(
-        F.coalesce(F.sum("revenue"), F.lit(0)).alias("_rev")).withColumn("_one", F.lit(1))
-    j = c.withColumn("_one", F.lit(1)).join(revenue, "_one", "left")
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("_rev")).first()["_rev"]
+    j = c.withColumn("_rev", F.lit(revenue).cast(MONEY))
     total = F.col("_gid") == 1
     table = j.select(
         "carrier", F.col("orders").alias("parcels"), F.col("orders_prior").alias("parcels_prior"),
