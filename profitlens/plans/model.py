@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from profitlens.operators.dimensions import with_channel
 from profitlens.operators.facts import order_pnl
@@ -115,3 +116,52 @@ class ProfitModel:
         re-running the invoice matching and the joins behind it.
         """
         return cut_lineage(self.pnl)
+
+
+def slice_facts(
+    model: ProfitModel,
+    date_from: str | None = None,
+    date_to: str | None = None,
+    channels: tuple[str, ...] | None = None,
+    countries: tuple[str, ...] | None = None,
+    carriers: tuple[str, ...] | None = None,
+    languages: tuple[str, ...] | None = None,
+) -> dict[str, DataFrame]:
+    """The four facts as a report filter leaves them, each filter reaching only the
+    facts on the many side of its relationship.
+
+    * Date range (by order date, inclusive), channel and country select orders;
+      units, parcels and invoice lines follow their order, so unmatched invoice
+      lines and parcels without an order drop out once any of these is set.
+    * A carrier selects parcels and, through their parcel, invoice lines; orders
+      and units are unchanged, so sales never move with a carrier filter.
+    * A book language selects units only; orders, their sales and profit are
+      unchanged (sales by language need an allocation).
+
+    Child facts are narrowed with ``left_semi`` joins on the parent key, which
+    never add rows and ship only the key column of the parent side.
+    """
+    conditions = []
+    if date_from is not None:
+        conditions.append(F.col("order_date") >= F.to_date(F.lit(date_from)))
+    if date_to is not None:
+        conditions.append(F.col("order_date") <= F.to_date(F.lit(date_to)))
+    if channels is not None:
+        conditions.append(F.col("channel").isin(*channels))
+    if countries is not None:
+        conditions.append(F.col("country").isin(*countries))
+    orders = model.pnl
+    for c in conditions:
+        orders = orders.where(c)
+    items, parcels, lines = model.items, model.retained, model.matched
+    if conditions:
+        keys = orders.select("order_id")
+        items = items.join(keys, "order_id", "left_semi")
+        parcels = parcels.join(keys, "order_id", "left_semi")
+        lines = lines.join(keys, "order_id", "left_semi")
+    if carriers is not None:
+        parcels = parcels.where(F.col("carrier").isin(*carriers))
+        lines = lines.join(parcels.select("parcel_id"), "parcel_id", "left_semi")
+    if languages is not None:
+        items = items.where(F.col("language").isin(*languages))
+    return {"orders": orders, "items": items, "parcels": parcels, "invoice_lines": lines}
