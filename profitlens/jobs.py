@@ -144,6 +144,12 @@ def invoiced_cost_by_invoice_month(spark: SparkSession, root: str) -> DataFrame:
     return metrics.invoiced_cost_by_invoice_month(_model(spark, root).matched)
 
 
+def invoiced_cost_by_order_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Matched invoice lines and their cost per channel of the matched parcel's order."""
+    m = _model(spark, root)
+    return metrics.invoiced_cost_by_order(m.matched, m.pnl)
+
+
 def carrier_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per carrier parcels, weight, backend and retained cost and their variance."""
     return metrics.carrier_summary(_model(spark, root).retained)
@@ -213,6 +219,12 @@ def monthly_trend_with_prior_year(spark: SparkSession, root: str) -> DataFrame:
     return periods.monthly_trend(_model(spark, root).pnl, "month")
 
 
+def weekly_trend_with_prior_year(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and profit per Monday-based week (year × 100 + week) and channel, with the
+    same week number a year earlier."""
+    return periods.monthly_trend(_model(spark, root).pnl, "week")
+
+
 def margin_year_to_date(spark: SparkSession, root: str) -> DataFrame:
     """Running gross profit within each year per channel, day by day."""
     return periods.year_to_date(_model(spark, root).pnl)

@@ -396,6 +396,9 @@ SELECT p.channel, count(*) AS orders, {msum('p.revenue')} AS revenue,
          AS gross_profit,
        CAST(coalesce(sum(f.n), 0) AS BIGINT) AS parcels
 FROM pnl p LEFT JOIN f ON f.order_id = p.order_id GROUP BY p.channel""")
+    q["invoiced_cost_by_order_channel"] = pnl_sql(f"""
+SELECT p.channel, CAST(count(*) AS BIGINT) AS lines, {msum('m.cost')} AS cost
+FROM matched m JOIN pnl p ON p.order_id = m.order_id GROUP BY p.channel""")
     return q
 
 

@@ -313,6 +313,20 @@ SELECT step, line, CAST(value AS DECIMAL(18,4)) AS value FROM (
   {' '.join(f"UNION ALL SELECT {i}, '{c}', -({c} - {c}_p) FROM s"
             for i, c in enumerate(COST_TERMS_SQL, start=3))}
   UNION ALL SELECT 11, 'gross_profit', gross_profit FROM s)""")
+    week = ("CAST(year(order_date) * 100 + floor((dayofyear(order_date) - 1 "
+            "+ isodow(CAST(date_trunc('year', order_date) AS DATE)) - 1) / 7) + 1 AS INTEGER)")
+    q["weekly_trend_with_prior_year"] = pnl_sql(f"""
+, both_ AS (
+  SELECT {week} AS yyyyww, channel, revenue AS r, gross_profit AS g, 0 AS prior FROM pnl
+  WHERE order_date IS NOT NULL
+  UNION ALL
+  SELECT {week} + 100, channel, revenue, gross_profit, 1 FROM pnl WHERE order_date IS NOT NULL)
+SELECT yyyyww, channel,
+       CAST(coalesce(sum(r) FILTER (WHERE prior = 0), 0) AS DECIMAL(18,4)) AS revenue,
+       CAST(coalesce(sum(g) FILTER (WHERE prior = 0), 0) AS DECIMAL(18,4)) AS gross_profit,
+       CAST(coalesce(sum(r) FILTER (WHERE prior = 1), 0) AS DECIMAL(18,4)) AS revenue_prior,
+       CAST(coalesce(sum(g) FILTER (WHERE prior = 1), 0) AS DECIMAL(18,4)) AS gross_profit_prior
+FROM both_ GROUP BY yyyyww, channel""")
     return q
 
 
