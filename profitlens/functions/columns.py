@@ -12,8 +12,13 @@ from pyspark.sql.types import DecimalType, DoubleType
 
 MONEY = DecimalType(18, 4)
 
-# Surrounding white space as exported: space, tab, line breaks and no-break spaces.
-_EDGE_WS = r"^[\s\u00A0\u202F]+|[\s\u00A0\u202F]+$"
+# Surrounding white space as exported: space, tab, line breaks, vertical tab, form feed
+# and the two no-break spaces.  Trimming is a character-set trim, not a regex.
+EDGE_WS_CHARS = " \t\n\x0b\x0c\r\u00a0\u202f"
+# The same set as a Spark SQL literal, written with escapes.
+_EDGE_WS_SQL = "' \\t\\n\\u000B\\u000C\\r\\u00A0\\u202F'"
+# Thousands separators removed from numbers: space and the two no-break spaces.
+_NUMBER_SPACES_SQL = "' \\u00A0\\u202F'"
 
 
 def col_of(c: str | Column) -> Column:
@@ -34,7 +39,7 @@ def sql_ident(name: str) -> str:
 
 
 def strip_ws_sql(x: str) -> str:
-    return f"regexp_replace({x}, {sql_literal(_EDGE_WS)}, '')"
+    return f"trim(BOTH {_EDGE_WS_SQL} FROM {x})"
 
 
 def blank_to_sql(x: str, default: str) -> str:
@@ -42,12 +47,12 @@ def blank_to_sql(x: str, default: str) -> str:
 
 
 def tracking_key_sql(x: str) -> str:
-    spaced = f"replace(coalesce({x}, ''), {sql_literal(chr(0xA0))}, ' ')"
-    return f"upper(regexp_replace({spaced}, {sql_literal(r'^[ \t]+|[ \t]+$')}, ''))"
+    spaced = f"replace(coalesce({x}, ''), '\\u00A0', ' ')"
+    return f"upper(trim(BOTH ' \\t' FROM {spaced}))"
 
 
 def decimal_comma_sql(x: str, sqltype: str = "decimal(18,4)") -> str:
-    cleaned = f"regexp_replace({x}, {sql_literal(r'[ \u00A0\u202F]')}, '')"
+    cleaned = f"translate({x}, {_NUMBER_SPACES_SQL}, '')"
     return f"try_cast(replace({cleaned}, ',', '.') AS {sqltype})"
 
 
@@ -59,7 +64,7 @@ def strip_ws(c: str | Column) -> Column:
     """Remove surrounding spaces, tabs and no-break spaces (``trim`` keeps the last two)."""
     if isinstance(c, str):
         return F.expr(strip_ws_sql(sql_ident(c)))
-    return F.regexp_replace(c, _EDGE_WS, "")
+    return F.trim(c, F.lit(EDGE_WS_CHARS))
 
 
 def blank_to(c: str | Column, default: str) -> Column:
@@ -79,8 +84,8 @@ def tracking_key(c: str | Column) -> Column:
     """
     if isinstance(c, str):
         return F.expr(tracking_key_sql(sql_ident(c)))
-    s = F.regexp_replace(F.coalesce(c, F.lit("")), "\u00A0", " ")
-    return F.upper(F.regexp_replace(s, r"^[ \t]+|[ \t]+$", ""))
+    s = F.replace(F.coalesce(c, F.lit("")), F.lit("\u00a0"), F.lit(" "))
+    return F.upper(F.trim(s, F.lit(" \t")))
 
 
 def parse_decimal_comma(c: str | Column, dtype=MONEY) -> Column:
@@ -88,8 +93,8 @@ def parse_decimal_comma(c: str | Column, dtype=MONEY) -> Column:
     if isinstance(c, str):
         t = dtype if isinstance(dtype, str) else dtype.simpleString()
         return F.expr(decimal_comma_sql(sql_ident(c), t))
-    s = F.regexp_replace(c, r"[ \u00A0\u202F]", "")
-    return F.regexp_replace(s, ",", ".").try_cast(dtype)
+    s = F.translate(c, " \u00a0\u202f", "")
+    return F.replace(s, F.lit(","), F.lit(".")).try_cast(dtype)
 
 
 def parse_day_first(c: str | Column) -> Column:

@@ -87,10 +87,10 @@ def carrier_from_tracking_sql(k: str) -> str:
         (f"{n} = 13 AND startswith({k}, '6A')", "'La Poste'"),
         (f"startswith({k}, 'Q013')", "'Postes Canada'"),
         (f"{n} = 13 AND substr({k}, 1, 2) IN ('XW', 'XA', 'XS', 'XR')", "'Chronopost'"),
-        (f"{k} RLIKE '^[0-9]{{18}}$'", "'FedEx'"),
-        (f"{k} RLIKE '^[0-9]{{12}}$'", "'DHL'"),
+        (f"{n} = 18 AND {k} RLIKE '^[0-9]+$'", "'FedEx'"),
+        (f"{n} = 12 AND {k} RLIKE '^[0-9]+$'", "'DHL'"),
         (f"startswith({k}, 'Z8') OR startswith({k}, '1C')", sql_literal("Colis Privé")),
-        (f"{k} RLIKE '^[0-9]{{8,9}}$'", sql_literal("Colis Privé")),
+        (f"{n} IN (8, 9) AND {k} RLIKE '^[0-9]+$'", sql_literal("Colis Privé")),
     ], sql_literal(UNKNOWN_CARRIER))
 
 
