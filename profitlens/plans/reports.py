@@ -134,12 +134,16 @@ def leaderboards(model: ProfitModel, as_of: str | dt.date = AS_OF,
 
 
 def bridge_pages(model: ProfitModel, as_of: str | dt.date = AS_OF) -> dict[str, DataFrame]:
-    """B2C country bridges of revenue and gross profit, the P&L bridge and unit economics."""
-    b2c = _dated(model.pnl).where(F.col("channel") == "B2C")
+    """B2C country bridges of revenue and gross profit, the P&L bridge and unit economics.
+
+    The page stacks five aggregates with different groupings over the P&L, so
+    the P&L is read from its checkpoint rather than recomputed per branch.
+    """
+    b2c = _dated(model.pnl_checkpointed).where(F.col("channel") == "B2C")
     revenue = dimension_bridge(b2c, as_of, "revenue")
     profit = dimension_bridge(b2c, as_of, "gross_profit")
-    pnl = pnl_bridge(model.pnl, as_of)
-    units = unit_economics(trailing_period(_dated(model.pnl), as_of))
+    pnl = pnl_bridge(model.pnl_checkpointed, as_of)
+    units = unit_economics(trailing_period(_dated(model.pnl_checkpointed), as_of))
     stacked = (revenue.select(F.lit("b2c_revenue").alias("bridge"), "step", "label", "value")
                .unionByName(profit.select(F.lit("b2c_gross_profit").alias("bridge"), "step",
                                           "label", "value"))
