@@ -33,10 +33,12 @@ def enrich_items(
     groups: DataFrame,
     orders: DataFrame,
     keep: tuple[str, ...] = (),
+    order_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add group fields, order source, status and language to every unit.
 
-    ``orders`` is the conformed order table (``order_id``, ``source``).  Both joins
+    ``orders`` is the conformed order table (``order_id``, ``source`` and any
+    ``order_columns`` to carry onto the units, null without an order).  Both joins
     are many-to-one on unique keys, so the unit count never changes.  A title
     popularity or one bulk order owning many units only skews the unit side of
     the join, which adaptive execution splits.
@@ -45,7 +47,7 @@ def enrich_items(
         F.col("id").alias("item_group_id"),
         "isbn", "quantity", "list_price_eur", "customer_price_per_item_eur", "group_type",
     )
-    o = orders.select("order_id", "source")
+    o = orders.select("order_id", "source", *order_columns)
     u = items.select(
         F.col("id").alias("item_id"), "order_id", "item_group_id", "package_id",
         "internal_state", *[c for c in keep if c not in ("internal_state",)],
@@ -56,6 +58,7 @@ def enrich_items(
         unit_status(F.col("internal_state"), F.col("package_id")).alias("status"),
         language_of_isbn("isbn").alias("language"),
         *[c for c in keep if c not in ("internal_state",)],
+        *order_columns,
     )
 
 
