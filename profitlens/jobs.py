@@ -195,6 +195,13 @@ def fx_impact_by_channel(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
+def fx_impact_live_orders(spark: SparkSession, root: str) -> DataFrame:
+    """FX impact per channel over orders that are not cancelled."""
+    o = _model(spark, root).orders_full
+    r = fx.reconstruct_sales(o, fx.monthly_fx_rates(o), fallback=True)
+    return fx.fx_impact(r.where(~F.col("cancelled")).withColumn("channel", channel_of("source")))
+
+
 def carrier_filtered_profit(spark: SparkSession, root: str) -> DataFrame:
     """Per channel profit with only one carrier's parcel costs deducted."""
     m = _model(spark, root)
@@ -396,6 +403,11 @@ def implied_sales(spark: SparkSession, root: str) -> DataFrame:
     return quality.implied_sales(raw.customer_orders, raw.order_item_groups)
 
 
+def implied_sales_by_group_type(spark: SparkSession, root: str) -> DataFrame:
+    """Price × quantity and list price × quantity totalled per item group type."""
+    return quality.implied_sales_by_group_type(_model(spark, root).raw.order_item_groups)
+
+
 def cancellation_transport_impact(spark: SparkSession, root: str) -> DataFrame:
     """Parcels and cost of cancelled orders and match rates with and without them."""
     m = _model(spark, root)

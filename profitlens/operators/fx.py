@@ -109,12 +109,12 @@ SELECT order_id, CAST(sales_native AS DECIMAL(18,4)) AS sales_native, sales_reco
             WHEN sales_reconstructed IS NOT NULL THEN 'converted' ELSE 'missing' END AS basis
 FROM recon""")
     costs = " + ".join(f"coalesce({c}, 0)" for c in ORDER_LEVEL_COSTS)
-    q["fx_impact_by_channel"] = pnl_sql(rates + f"""
+    impact = f"""
 , x AS (SELECT {channel_sql('source')} AS channel, sales_native, order_amount_local,
                coalesce(CAST(sales_native AS DOUBLE), 0.0) AS sn,
                coalesce(sales_reconstructed, 0.0) AS sr,
                CAST(coalesce(shipping_fee_eur, 0) AS DOUBLE) AS ship,
-               CAST({costs} AS DOUBLE) AS costs FROM recon)
+               CAST({costs} AS DOUBLE) AS costs FROM recon {{where}})
 SELECT channel, sum(sn) AS sales_native, sum(sr) AS sales_reconstructed,
        sum(sn + ship - costs) AS profit_native, sum(sr + ship - costs) AS profit_reconstructed,
        {ratio('sum(sn + ship - costs)', 'sum(sn)')} AS rate_native,
@@ -122,7 +122,9 @@ SELECT channel, sum(sn) AS sales_native, sum(sr) AS sales_reconstructed,
        count(*) FILTER (WHERE sales_native IS NULL) AS missing_orders,
        CAST(coalesce(sum(order_amount_local) FILTER (WHERE sales_native IS NULL), 0)
             AS DECIMAL(18,4)) AS missing_local
-FROM x GROUP BY ROLLUP (channel)""")
+FROM x GROUP BY ROLLUP (channel)"""
+    q["fx_impact_by_channel"] = pnl_sql(rates + impact.format(where=""))
+    q["fx_impact_live_orders"] = pnl_sql(rates + impact.format(where="WHERE NOT cancelled"))
     return q
 
 

@@ -570,6 +570,19 @@ def implied_sales(raw_orders: DataFrame, raw_groups: DataFrame) -> DataFrame:
     )
 
 
+def implied_sales_by_group_type(raw_groups: DataFrame) -> DataFrame:
+    """Per item group type: groups, orders, and the totals of unit price × quantity and
+    list price × quantity (null products skipped), the group-level sales estimates."""
+    return raw_groups.groupBy("group_type").agg(
+        F.count(F.lit(1)).alias("groups"),
+        F.count_distinct("order_id").alias("orders"),
+        F.coalesce(F.sum(F.col("customer_price_per_item_eur") * F.col("quantity")), F.lit(0))
+        .cast(DoubleType()).alias("price_qty"),
+        F.coalesce(F.sum(F.col("list_price_eur") * F.col("quantity")), F.lit(0))
+        .cast(DoubleType()).alias("list_qty"),
+    )
+
+
 def cancellation_transport_impact(retained: DataFrame, orders: DataFrame) -> DataFrame:
     """Parcels and retained cost on cancelled orders, and match rates with and without them."""
     j = retained.join(orders.select("order_id", "cancelled"), "order_id", "inner")
@@ -900,6 +913,11 @@ SELECT r.tracking_key, r.parcels, coalesce(l.n, 0) AS invoice_lines,
 FROM reused r LEFT JOIN lines l ON l.tracking_key = r.tracking_key
 LEFT JOIN same s ON s.tracking_key = r.tracking_key
 LEFT JOIN selfm m ON m.tracking_key = r.tracking_key""")
+    q["implied_sales_by_group_type"] = """
+SELECT group_type, count(*) AS groups, count(DISTINCT order_id) AS orders,
+       CAST(coalesce(sum(customer_price_per_item_eur * quantity), 0) AS DOUBLE) AS price_qty,
+       CAST(coalesce(sum(list_price_eur * quantity), 0) AS DOUBLE) AS list_qty
+FROM order_item_groups GROUP BY group_type"""
     return q
 
 
