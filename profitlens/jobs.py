@@ -522,9 +522,15 @@ def loss_analysis_replay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_audit(spark: SparkSession, root: str) -> DataFrame:
-    """One audit record over all raw inputs."""
+    """One audit record over all raw inputs, also written as JSON under the job's folder
+    in the shared checkpoint folder (one new run folder per call)."""
     from profitlens.plans.audits import warehouse_audit as audit
-    return audit(_model(spark, root))
+    from profitlens.plans.audits import write_audit
+    from profitlens.plans.refresh import new_run_id
+    from profitlens.session import cut_lineage
+    record = cut_lineage(audit(_model(spark, root)))
+    write_audit(record, f"{_work_root(spark, 'warehouse_audit', root)}/{new_run_id()}")
+    return record
 
 
 def transport_source_audit(spark: SparkSession, root: str) -> DataFrame:
