@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution with skew splitting
@@ -46,13 +48,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep state write there, never to a machine-local
-    folder.  Raises when the session names none.
+    folder.  Raises when a cluster session names none; a local-mode session
+    without the setting gets a folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
+        # A single-machine session without a setting: every task runs on this machine,
+        # so a folder of its own is shared by all of them.
+        root = tempfile.mkdtemp(prefix="profitlens-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
