@@ -98,7 +98,7 @@ def order_pnl(
     revenue = net sales + net shipping (0 when cancelled); gross profit =
     revenue − goods − inbound − outbound − duties − commissions − supplies −
     returns − generic.  Null terms and missing children count 0; cancelled
-    orders keep all their costs.  Besides the contract columns the result keeps
+    orders keep all their costs.  Besides the P&L columns the result keeps
     ``extra`` order columns plus ``parcels`` and ``shipping_estimate`` (the
     backend's own parcel estimate) for cost-basis comparisons.
     """

@@ -56,7 +56,7 @@ def write_audit(record: DataFrame, path: str) -> None:
 
 def pre_dashboard_checks(model: ProfitModel) -> DataFrame:
     """Checklist before publishing: grain, fill of the backend profit and item against
-    order sales, each with the value, the bound it is held to and the verdict."""
+    order sales, each with the value, the bound it is held to and whether it holds."""
     raw = model.raw
     g = quality.grain_check(raw.order_items, raw.order_item_groups, model.orders, model.items)
     wide = g.groupBy().pivot("check").agg(F.first("value"))
