@@ -5,7 +5,7 @@ Every file here is written by the test with made-up invoice lines.
 
 import os
 
-from profitlens.sources.files import read_export
+from profitlens.sources.files import duplicate_files, profile_files, read_export
 from profitlens.sources.invoices import ingest_invoices, read_invoice_files
 
 
@@ -53,3 +53,26 @@ def test_backend_export_binds_columns_by_name(spark, workdir):
     assert float(rows[7]["shipping_cost_eur"]) == 3.5 and rows[7]["duties_taxes_eur"] is None
     assert rows[8]["weight"] is None and rows[8]["shipping_cost_eur"] is None
     assert rows[8]["order_id"] is None
+
+
+def test_profile_files(spark, workdir):
+    _write(workdir, "a.csv", "Date;N° de colis;TOTAL HT\n01/01/2025;X1;1,0\n02/01/2025;X2;2,0\n",
+           bom=True)
+    _write(workdir, "b.csv", "id,order_id\n1,2\n")
+    rows = {os.path.basename(r["file"]): r for r in
+            profile_files(spark, [os.path.join(workdir, "a.csv"),
+                                  os.path.join(workdir, "b.csv")]).collect()}
+    assert rows["a.csv"]["delimiter"] == ";" and rows["a.csv"]["rows"] == 2
+    assert rows["a.csv"]["columns"] == ["Date", "N° de colis", "TOTAL HT"]
+    assert rows["b.csv"]["delimiter"] == "," and rows["b.csv"]["rows"] == 1
+    assert rows["b.csv"]["size"] == len("id,order_id\n1,2\n")
+
+
+def test_duplicate_files(spark, workdir):
+    same = "Date;TOTAL HT\n01/01/2025;1,0\n"
+    _write(workdir, "x.csv", same)
+    _write(workdir, "x (copie).csv", same)
+    _write(workdir, "y.csv", same + "02/01/2025;2,0\n")
+    groups = duplicate_files(spark, workdir).collect()
+    assert len(groups) == 1
+    assert [os.path.basename(p) for p in groups[0]["paths"]] == ["x (copie).csv", "x.csv"]
