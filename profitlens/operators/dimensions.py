@@ -78,7 +78,17 @@ def with_channel(df: DataFrame, source_col: str = "source") -> DataFrame:
 
 def _reference_sql():
     from profitlens.operators.facts import pnl_sql
+    from profitlens.functions.sqltext import channel_sql, peer_sql
     q = {}
+    label = ("array_to_string(list_transform(string_split(lower(replace(source, '_', ' ')), ' '), "
+             "lambda w: upper(w[1]) || w[2:]), ' ')")
+    q["build_channels"] = pnl_sql(f"""
+, s AS (SELECT DISTINCT source FROM orders_c)
+SELECT source, {channel_sql('source')} AS channel,
+       CAST(CASE {channel_sql('source')} WHEN 'B2C' THEN 1 WHEN 'B2B' THEN 2
+            WHEN 'Marketplaces' THEN 3 WHEN 'Shop' THEN 4 ELSE 99 END AS INTEGER) AS sort,
+       {peer_sql('source')} AS peer, {label} AS label
+FROM s""")
     q["build_countries"] = pnl_sql("""
 , codes AS (SELECT DISTINCT country AS code FROM orders_c)
 SELECT c.code, coalesce(r.name, c.code) AS name, coalesce(r.zone, 'Other') AS zone,

@@ -21,6 +21,10 @@ def all_queries() -> dict[str, str]:
         "invoice_cost_stream": matching.INVOICE_COST_STREAM_SQL,
         "order_cost_rollup": facts.ORDER_COST_ROLLUP_SQL,
         "order_pnl": facts.ORDER_PNL_SQL,
+        "refresh_profit_model": facts.pnl_sql(
+            "SELECT order_id, order_date, country, source, cancelled, "
+            "CAST(revenue AS DECIMAL(18,4)) AS revenue, "
+            "CAST(gross_profit AS DECIMAL(18,4)) AS gross_profit FROM pnl"),
         "enrich_order_items": facts.pnl_sql(items.ENRICH_ORDER_ITEMS_SQL),
     }
     from profitlens.plans import reports
