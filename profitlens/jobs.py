@@ -513,12 +513,17 @@ def loss_analysis_replay(spark: SparkSession, root: str) -> DataFrame:
     folder and compared with the first saved result of the same input; the
     comparison is written beside it (see :func:`profitlens.plans.replay.run_and_compare`).
     """
+    return run_loss_replay(spark, root)[0]
+
+
+def run_loss_replay(spark: SparkSession, root: str) -> tuple[DataFrame, bool]:
+    """The loss replay's result and whether every check against the saved result passed."""
     from profitlens.plans.refresh import new_run_id
     from profitlens.plans.replay import loss_replay, run_and_compare
     from profitlens.session import cut_lineage
     result = cut_lineage(loss_replay(_model(spark, root)))
-    run_and_compare(result, _work_root(spark, "loss_replay", root), new_run_id())
-    return result
+    ok = run_and_compare(result, _work_root(spark, "loss_replay", root), new_run_id())
+    return result, ok
 
 
 def warehouse_audit(spark: SparkSession, root: str) -> DataFrame:
