@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitlens.functions.columns import MONEY, growth, ratio_or_null
+from profitlens.functions.rules import channel_sort
 from profitlens.operators.bridges import dimension_bridge, pnl_bridge
 from profitlens.operators.losses import (
     loss_summary,
@@ -148,11 +149,27 @@ def bridge_pages(model: ProfitModel, as_of: str | dt.date = AS_OF) -> dict[str,
                .unionByName(profit.select(F.lit("b2c_gross_profit").alias("bridge"), "step",
                                           "label", "value"))
                .unionByName(pnl.select(F.lit("pnl").alias("bridge"), "step",
-                                       F.col("line").alias("label"), "value")))
+                                       F.col("line").alias("label"), "value"))
+               .unionByName(_unit_panel(units)))
     return {"bridges": stacked, "b2c_revenue": revenue, "b2c_gross_profit": profit,
             "pnl": pnl, "unit_economics": units}
 
 
+UNIT_PANEL_METRICS = ("avg_basket", "product_margin_rate", "outbound_per_unit", "outbound_rate",
+                      "duties_per_unit", "duties_rate", "profit_per_unit")
+
+
+def _unit_panel(units: DataFrame) -> DataFrame:
+    """Unit-economics panel as bridge rows: step = channel sort order, label =
+    'channel metric', value rounded to four decimals (rates to a basis point)."""
+    rows = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("v"))
+                     for m in UNIT_PANEL_METRICS])
+    return units.select("channel", F.explode(rows).alias("r")).select(
+        F.lit("unit_economics").alias("bridge"), channel_sort("channel").alias("step"),
+        F.concat_ws(" ", "channel", "r.metric").alias("label"),
+        F.round("r.v", 4).cast(MONEY).alias("value"))
+
+
 def transport_page(model: ProfitModel, as_of: str | dt.date = AS_OF) -> dict[str, DataFrame]:
     """Parcels, outbound, duties and supplies per carrier and in total, with prior year
     and, on the total row, cost rates over the period's revenue."""
