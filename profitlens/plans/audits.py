@@ -69,11 +69,11 @@ def pre_dashboard_checks(model: ProfitModel) -> DataFrame:
         F.struct(F.lit("group_id_repeats").alias("check"), F.col("group_id_repeats").alias("value"),
                  F.lit(0.0).alias("bound"), (F.col("group_id_repeats") == 0).alias("ok")),
         F.struct(F.lit("items_orphan_order_share").alias("check"),
-                 (F.col("items_orphan_order") / F.col("units")).alias("value"),
+                 F.try_divide(F.col("items_orphan_order"), F.col("units")).alias("value"),
                  F.lit(0.01).alias("bound"),
-                 ((F.col("items_orphan_order") / F.col("units")) <= 0.01).alias("ok")),
+                 (F.try_divide(F.col("items_orphan_order"), F.col("units")) <= 0.01).alias("ok")),
         F.struct(F.lit("naive_over_control_units").alias("check"),
-                 (F.col("naive_units") / F.col("control_units")).alias("value"),
+                 F.try_divide(F.col("naive_units"), F.col("control_units")).alias("value"),
                  F.lit(1.0).alias("bound"),
                  (F.col("naive_units") == F.col("control_units")).alias("ok")),
         F.struct(F.lit("item_over_order_sales").alias("check"),

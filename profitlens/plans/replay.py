@@ -40,7 +40,7 @@ def loss_replay(model: ProfitModel) -> DataFrame:
                            F.lit(None).cast(MONEY).alias("gross_profit_total")).unionByName(all_row)
     # At most ten rows: nine causes and 'all'.
     losing = F.max(F.when(F.col("cause") == "all", F.col("orders"))).over(Window.partitionBy())
-    return rows.select("cause", "orders", "loss", (F.col("orders") / losing).alias("share"),
+    return rows.select("cause", "orders", "loss", F.try_divide(F.col("orders").cast("double"), losing).alias("share"),
                        "gross_profit_total")
 
 

@@ -20,6 +20,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from profitlens.operators.matching import (
     MATCHED_COLUMNS,
@@ -32,6 +40,16 @@ from profitlens.sources.invoices import ingest_invoices
 from profitlens.sources.tables import SCHEMAS
 
 
+# Columns of the matched-line log the stream writes (read with it, so an empty log reads).
+LINE_LOG_SCHEMA = StructType([
+    StructField("feed", StringType()), StructField("invoice_no", StringType()),
+    StructField("invoice_date", DateType()), StructField("tracking_key", StringType()),
+    StructField("carrier", StringType()), StructField("cost", DecimalType(18, 4)),
+    StructField("candidates", LongType()), StructField("parcel_id", LongType()),
+    StructField("order_id", LongType()),
+])
+
+
 def candidate_summary(parcels_dated: DataFrame) -> DataFrame:
     """Per non-empty tracking key: candidate count, the smallest parcel with its order,
     and one entry per distinct order date holding that date's smallest parcel."""
@@ -108,5 +126,5 @@ def read_invoice_lines_stream(spark: SparkSession, path: str,
 
 def current_parcel_costs(spark: SparkSession, log_path: str, parcels: DataFrame) -> DataFrame:
     """Retained cost per parcel from every committed line of the log."""
-    log = spark.read.parquet(log_path)
+    log = spark.read.schema(LINE_LOG_SCHEMA).parquet(log_path)
     return retained_parcel_cost(parcels, log)
