@@ -31,7 +31,7 @@ from profitlens.sources.items import LIVE
 from profitlens.sources.orders import UNKNOWN_COUNTRY
 
 
-def _checks(spark, pairs: Sequence[tuple[str, DataFrame]], value: str = "count") -> DataFrame:
+def _check_table(spark, pairs: Sequence[tuple[str, DataFrame]], value: str = "count") -> DataFrame:
     """Union one-row, one-column aggregates into a (check, value) table."""
     out = None
     for name, df in pairs:
@@ -64,7 +64,7 @@ def integrity_report(orders: DataFrame, parcels: DataFrame, raw_invoices: DataFr
                            .alias("invoice_cost_null_or_zero"))
     o = orders.agg(F.count_if(F.col("country") == UNKNOWN_COUNTRY).alias("order_unknown_country"))
     spark = orders.sparkSession
-    return _checks(spark, [
+    return _check_table(spark, [
         ("parcel_no_order_id", p.select("parcel_no_order_id")),
         ("parcel_no_tracking", p.select("parcel_no_tracking")),
         ("parcel_orphan", p.select("parcel_orphan")),
@@ -315,7 +315,7 @@ def grain_check(raw_items: DataFrame, raw_groups: DataFrame, orders: DataFrame,
         F.coalesce(F.sum("customer_price_per_item_eur"), F.lit(0)).cast("double"))
     order_sales = orders.where(~F.col("cancelled")).agg(
         F.coalesce(F.sum("sales"), F.lit(0)).cast("double"))
-    return _checks(spark, [
+    return _check_table(spark, [
         ("group_id_repeats", group_rep),
         ("items_orphan_group", orphan_group),
         ("items_orphan_order", orphan_order),
