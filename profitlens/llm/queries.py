@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitlens.llm import exact_dedup, near_duplicates, secret_scan, sharding
+from profitlens.llm import (exact_dedup, fingerprints, language_id, near_duplicates, packing,
+                            piece_encoding, repeated_spans, secret_scan, sharding, url_filter)
+from profitlens.llm.storage import saved
 
 SHARDS = 8
+ALLOWED_URLS = ["org/", "com/fr/"]
+BLOCKED_URLS = ["example.org/es/", "example.org/en/1", "com/de/"]
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -48,3 +52,45 @@ def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot",
         sharding.shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens."""
+    pieces = packing.piece_crc32(packing.cut_into_pieces(documents(spark, root)))
+    return packing.pack(saved(pieces, "pieces")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = documents(spark, root).withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    model = language_id.fit(docs.where("not held_out"))
+    return model.predict(docs.select("doc_id", "held_out", "text")).drop("text")
+
+
+def piece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's subword ids and of the text that they decode to."""
+    encoded = piece_encoding.encode_documents(documents(spark, root))
+    return encoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of all documents, and how like they are to an edit and to the next document."""
+    return fingerprints.fingerprint_documents(documents(spark, root))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages' URLs are allowed."""
+    pages = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url")
+    return url_filter.judge_urls(pages, ALLOWED_URLS, BLOCKED_URLS).drop("url")
+
+
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur more than once."""
+    cut = repeated_spans.remove_repeated_spans(documents(spark, root))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
