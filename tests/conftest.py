@@ -20,7 +20,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = _build_session(master="local[2]", app_name="profitlens-tests", shuffle_partitions=8)
+    s = _build_session(master="local[4]", app_name="profitlens-tests", shuffle_partitions=4, conf={
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="profitlens-warehouse-", dir="/tmp")})
     s.sparkContext.setLogLevel("ERROR")
     s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="profitlens-tests-", dir="/tmp"))
     yield s
