@@ -122,8 +122,9 @@ def _candidates(docs: DataFrame, named: DataFrame, words: int, percent: int) ->
     """Families of sets that may link: ``leader`` and ``set_id``, the leader itself included.
 
     Two sets that overlap enough share one of their rarest n-grams: of each, those that are left
-    when the least possible overlap is taken away, and one more.  All sets that hold such an n-gram
-    join the family of the one among them whose n-grams are the most frequent.
+    when the least possible overlap is taken away, and one more.  The sets that hold such an n-gram
+    are put in order of size and parted where the next one is too small to link with any before it.
+    Each part joins the family of its largest set.
     """
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(named))
 
@@ -132,45 +133,43 @@ def _candidates(docs: DataFrame, named: DataFrame, words: int, percent: int) ->
         seen = set()
         for batch in batches:
             for sets in _sets(batch, words):
-                grams, names, sizes, weights = [], [], [], []
+                grams, names, kept, sizes = [], [], [], []
                 for s in sets:
                     if not len(s) or (name := set_id(s)) in seen:
                         continue
                     seen.add(name)
                     keep = len(s) - -(-percent * len(s) // 100) + 1
-                    weight = 0
+                    names.append(name)
+                    kept.append(keep)
+                    sizes.append(len(s))
                     if len(known):
                         at = np.minimum(np.searchsorted(known, s), len(known) - 1)
                         count = np.where(known[at] == s, times[at], 0)
-                        weight = int(count.mean())
-                        if weight or count.any():
+                        if count.any():
                             s = s[np.argsort(count, kind="stable")]
                     grams.append(s[:keep])
-                    names.append(name)
-                    sizes.append(keep)
-                    weights.append(weight)
                 if grams:
                     yield pa.RecordBatch.from_arrays([
-                        _signed(np.concatenate(grams)), pa.array(np.repeat(names, sizes)),
-                        pa.array(np.repeat(weights, sizes))], ["gram", "set_id", "weight"])
+                        _signed(np.concatenate(grams)), pa.array(np.repeat(names, kept)),
+                        pa.array(np.repeat(sizes, kept))], ["gram", "set_id", "size"])
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = leader = None
+        gram = leader = size = None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            grams, names = (batch.column(c).to_numpy() for c in ("gram", "set_id"))
+            grams, names, sizes = (batch.column(c).to_numpy() for c in ("gram", "set_id", "size"))
             new = np.empty(len(grams), bool)
-            new[0] = grams[0] != gram
-            new[1:] = grams[1:] != grams[:-1]
+            new[0] = grams[0] != gram or 100 * sizes[0] < percent * size
+            new[1:] = (grams[1:] != grams[:-1]) | (100 * sizes[1:] < percent * sizes[:-1])
             at = np.maximum.accumulate(np.where(new, np.arange(len(grams)), -1))
             leaders = np.where(at < 0, leader or 0, names[at])
-            gram, leader = grams[-1], leaders[-1]
+            gram, leader, size = grams[-1], leaders[-1], sizes[-1]
             pairs = np.unique(np.stack([leaders, names])[:, leaders != names], axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], ["leader", "set_id"])
 
-    lists = docs.select("text").mapInArrow(rarest, "gram long, set_id long, weight long")
-    lists = lists.repartition("gram").sortWithinPartitions("gram", F.desc("weight"), "set_id")
+    lists = docs.select("text").mapInArrow(rarest, "gram long, set_id long, size long")
+    lists = lists.repartition("gram").sortWithinPartitions("gram", F.desc("size"), "set_id")
     pairs = saved(lists.mapInArrow(lead, "leader long, set_id long").distinct(), "families")
     return pairs.unionByName(pairs.select("leader", F.col("leader").alias("set_id")).distinct())
 

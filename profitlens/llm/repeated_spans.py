@@ -56,6 +56,15 @@ def find_tiles(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.nd
     return row[new], first - starts[row[new]], count, spans[anchor[new]], whole
 
 
+def _spread_copies(key: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which all but the first of equal values are replaced by keys of their own, and which
+    values occur more than once.  What repeats within a block of texts is thus known before anything
+    is shuffled, and sends one row to where its key is looked for elsewhere."""
+    _, first, group, count = np.unique(value, return_index=True, return_inverse=True, return_counts=True)
+    at = np.arange(len(key), dtype=np.uint64)
+    return np.where(first[group] == at, key, mix(key + mix(at + np.uint64(1)))), count[group] > 1
+
+
 def _runs(starts: np.ndarray, counts: np.ndarray, length: int) -> list[tuple[int, int]]:
     """The stretches that strings cover which start in the given runs; overlapping ones are joined."""
     out: list[tuple[int, int]] = []
@@ -87,11 +96,13 @@ def _repeated(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             data, starts = utf8(batch.column("text"))
             for lo, hi in blocks(starts):
-                row, *found = find_tiles(data[starts[lo]:starts[hi]], starts[lo:hi + 1] - starts[lo], length)
-                found = [x.view(np.int64) for x in found]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(row + lo)), *map(pa.array, found)],
-                    ["doc_id", "start", "count", "anchor", "tile"])
+                row, start, count, anchor, tile = find_tiles(
+                    data[starts[lo]:starts[hi]], starts[lo:hi + 1] - starts[lo], length)
+                anchor, known = _spread_copies(anchor, tile)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id").take(pa.array(row + lo)), pa.array(start), pa.array(count),
+                    pa.array(anchor.view(np.int64)), pa.array(tile.view(np.int64)), pa.array(known)],
+                    ["doc_id", "start", "count", "anchor", "tile", "known"])
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,28 +115,29 @@ def _repeated(docs: DataFrame, length: int) -> DataFrame:
                 at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
                 row = np.repeat(row, count)
                 place = at + starts[row] - starts[lo]
+                string = mix(span_hashes(prefix, place, place + length))
+                string, known = _spread_copies(string, string)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").take(pa.array(row)), pa.array(at),
-                    pa.array(mix(span_hashes(prefix, place, place + length)).view(np.int64)),
-                ], ["doc_id", "start", "string"])
+                    pa.array(string.view(np.int64)), pa.array(known)], ["doc_id", "start", "string", "known"])
 
     found = docs.select("doc_id", "text").mapInArrow(
-        tiles, f"doc_id {kind}, start long, count long, anchor long, tile long")
+        tiles, f"doc_id {kind}, start long, count long, anchor long, tile long, known boolean")
     same, in_order = Window.partitionBy("anchor"), Window.partitionBy("anchor").orderBy("tile")
     sorted_tiles = saved(found.withColumns({
         "before": F.lag("tile").over(in_order) == F.col("tile"),
         "after": F.lead("tile").over(in_order) == F.col("tile"),
         "mixed": F.min("tile").over(same) != F.max("tile").over(same),
-    }).where("mixed or before or after"), "tiles")
-    copies = sorted_tiles.where("before or after").select("doc_id", "start", "count")
+    }).where("mixed or before or after or known"), "tiles")
+    copies = sorted_tiles.where("before or after or known").select("doc_id", "start", "count")
 
     # Tiles that differ but share an anchor may share strings; of equal tiles one is enough.
     unsure = _by_document(sorted_tiles.where("mixed and not coalesce(before, false)"))
     hashed = docs.select("doc_id", "text").join(unsure, "doc_id").mapInArrow(
-        strings, f"doc_id {kind}, start long, string long")
+        strings, f"doc_id {kind}, start long, string long, known boolean")
     equal = Window.partitionBy("string").orderBy("string")
     single = hashed.withColumn("others", F.coalesce(F.lag("start").over(equal), F.lead("start").over(equal)))
-    return copies.unionByName(single.where("others is not null").select(
+    return copies.unionByName(single.where("known or others is not null").select(
         "doc_id", "start", F.lit(1).cast("long").alias("count")))
 
 
