@@ -174,19 +174,6 @@ def _candidates(docs: DataFrame, named: DataFrame, words: int, percent: int) ->
     return pairs.unionByName(pairs.select("leader", F.col("leader").alias("set_id")).distinct())
 
 
-def _shingles(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The n-grams of the sets in ``wanted``, each taken from the document it names."""
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [s.tobytes() for block in _sets(batch, words) for s in block]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("set_id"), pa.array(sets, pa.binary())], ["set_id", "shingles"])
-
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "text")
-    return saved(texts.mapInArrow(shingles, "set_id long, shingles binary")
-                 .dropDuplicates(["set_id"]), "shingles")
-
-
 def link_tile(names: list[int], labels: list[int], sets: list[np.ndarray],
               percent: int) -> list[tuple[int, int]]:
     """Links that join the sets of a tile into their components, at most one per set.
@@ -223,14 +210,27 @@ def link_tile(names: list[int], labels: list[int], sets: list[np.ndarray],
     return links
 
 
-def _link(tiles: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Links found in the tiles: rows of ``leader``, ``tile``, ``set_id`` and ``label``."""
+def _link(docs: DataFrame, tiles: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links found in the tiles: rows of ``leader``, ``tile``, ``set_id``, ``label`` and the id of a
+    document that has the set."""
+    columns = ["leader", "tile", "set_id", "label"]
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [s for block in _sets(batch, words) for s in block]
+            # Another text under the same id has another set.
+            own = [i for i, name in enumerate(batch.column("set_id").to_pylist())
+                   if len(sets[i]) and set_id(sets[i]) == name]
+            rows = batch.select(columns).take(pa.array(own, pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns, pa.array([sets[i].tobytes() for i in own], pa.binary())], [*columns, "shingles"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, names, labels, sets = None, [], [], []
         for batch in batches:
             links = []
-            columns = [batch.column(c).to_pylist() for c in ("leader", "tile", "set_id", "label")]
-            for leader, tile, name, label, grams in zip(*columns, batch.column("shingles")):
+            rows = zip(*(batch.column(c).to_pylist() for c in columns), batch.column("shingles"))
+            for leader, tile, name, label, grams in rows:
                 if (leader, tile) != key:
                     links += link_tile(names, labels, sets, percent)
                     key, names, labels, sets = (leader, tile), [], [], []
@@ -240,9 +240,9 @@ def _link(tiles: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
             yield _edges(links)
         yield _edges(link_tile(names, labels, sets, percent))
 
-    rows = tiles.join(shingles, "set_id").repartition("leader", "tile")
-    return saved(rows.sortWithinPartitions("leader", "tile", "set_id")
-                 .select("leader", "tile", "set_id", "label", "shingles")
+    rows = docs.select("doc_id", "text").join(tiles, "doc_id").select(*columns, "text").mapInArrow(
+        shingles, "leader long, tile long, set_id long, label long, shingles binary")
+    return saved(rows.repartition("leader", "tile").sortWithinPartitions("leader", "tile")
                  .mapInArrow(compare, "a long, b long"), "links")
 
 
@@ -267,10 +267,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
     named = _name_sets(docs, words)
     sets = saved(named.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "distinct-sets")
-    families = _candidates(docs, named, words, percent)
-    wanted = families.select("set_id").distinct().join(sets, "set_id").select(
-        "set_id", F.col("first_id").alias("doc_id"))
-    shingles = _shingles(docs, wanted, words)
+    families = _candidates(docs, named, words, percent).join(
+        sets.select("set_id", F.col("first_id").alias("doc_id")), "set_id")
 
     tiles = F.ceil(F.col("members") / TILE)
     sizes = families.groupBy("leader").agg(F.count("*").alias("members"))
@@ -278,13 +276,13 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
         F.col("leader") == F.col("set_id"), F.sequence(F.lit(0).cast("long"), tiles - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("set_id"), tiles))))
     placed = placed.withColumn("tile", F.explode("tile")).withColumn("label", F.col("set_id"))
-    links = _link(placed, shingles, percent)
+    links = _link(docs, placed, words, percent)
     labels = saved(connected_components(links), "components")
 
     large = sizes.where(F.col("members") > TILE)
     if not large.isEmpty():
         again = _second_round(families.join(large, "leader"), labels)
-        links = links.unionByName(_link(again, shingles, percent))
+        links = links.unionByName(_link(docs, again, words, percent))
         labels = saved(connected_components(links), "components")
 
     joined = sets.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
@@ -301,7 +299,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
 def _second_round(families: DataFrame, labels: DataFrame) -> DataFrame:
     """Tiles in which the sets outside a large family's main component meet all its sets."""
     labelled = saved(families.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "leader", "set_id", F.coalesce("component", "set_id").alias("label")), "labelled")
+        "leader", "set_id", "doc_id", F.coalesce("component", "set_id").alias("label")), "labelled")
     parts = labelled.groupBy("leader", "label").agg(F.count("*").alias("n"))
     main = parts.groupBy("leader").agg(
         F.max(F.struct("n", "label"))["label"].alias("main"), F.sum("n").alias("members"),
@@ -316,4 +314,4 @@ def _second_round(families: DataFrame, labels: DataFrame) -> DataFrame:
     all_columns = F.transform(F.sequence(one, F.col("across")), lambda x: line * F.col("across") + x - 1)
     where = F.when(F.col("label") == F.col("main"), all_lines).otherwise(
         F.array_distinct(F.concat(all_lines, all_columns)))
-    return rows.select("leader", "set_id", "label", F.explode(where).alias("tile"))
+    return rows.select("leader", "set_id", "doc_id", "label", F.explode(where).alias("tile"))
