@@ -16,8 +16,7 @@ from profitlens.llm.text import BYTE_VALUES, blocks, mix, prefix_hashes, span_ha
 #: Sets that one task compares with each other at a time.
 TILE = 512
 #: Most n-grams whose frequency orders the search; all others count as rare.
-FREQUENT = 200_000
-SIGNATURE_BITS = 4096
+FREQUENT = 500_000
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -63,6 +62,38 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles + np.uint64(len(shingles))).sum(keepdims=True)).view(np.int64)[0])
 
 
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap with a hashed bit for each n-gram, at least twice as long as the set is large.
+
+    Lengths are powers of two, so a bitmap of twice the length can be folded to match.
+    """
+    bits = np.zeros(max(64, 1 << (2 * len(shingles) - 1).bit_length()), bool)
+    bits[shingles & np.uint64(len(bits) - 1)] = True
+    return np.packbits(bits)
+
+
+def passing(sizes: np.ndarray, signatures: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each set, in order of size, the later ones that it may link with.
+
+    Bits that one signature has and the other lacks stand for n-grams that are not shared, which
+    bounds the overlap from above.
+    """
+    width = np.array([len(s) for s in signatures])
+    for w in np.unique(width):
+        first, last, end = (int(x) for x in (
+            np.searchsorted(width, w), np.searchsorted(width, w, "right"), np.searchsorted(width, 2 * w, "right")))
+        bits = np.stack([s if len(s) == w else s[:w] | s[w:] for s in signatures[first:end]]).view(np.uint64)
+        for i in range(first, last):
+            stop = min(end, int(np.searchsorted(sizes, sizes[i] * 100 // percent, "right")))
+            if stop <= i + 1:
+                continue
+            own, others, size = bits[i - first], bits[i + 1 - first:stop - first], sizes[i + 1:stop]
+            missing = np.bitwise_count(own & ~others).sum(axis=1, dtype=np.int64)
+            extra = np.bitwise_count(others & ~own).sum(axis=1, dtype=np.int64)
+            most = np.minimum(sizes[i] - missing, size - extra)
+            yield i, np.flatnonzero(100 * most >= percent * (sizes[i] + size - most)) + i + 1
+
+
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[list[np.ndarray]]:
     data, starts = utf8(batch.column("text"))
     for lo, hi in blocks(starts):
@@ -74,19 +105,22 @@ def _signed(x: np.ndarray) -> pa.Array:
 
 
 def _name_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Per document its set and that set's size; beside the first of each block its repeated n-grams."""
+    """Per document its set, that set's size and, once in a task, its signature; beside the first
+    document of each block the block's repeated n-grams."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            names, sizes, repeated = [], [], []
+            names, sizes, bits, repeated = [], [], [], []
             for sets in _sets(batch, words):
                 fresh = [np.zeros(0, np.uint64)]
                 for s in sets:
                     names.append(set_id(s) if len(s) else None)
                     sizes.append(len(s))
-                    if names[-1] not in seen:
+                    bits.append(None)
+                    if len(s) and names[-1] not in seen:
                         seen.add(names[-1])
                         fresh.append(s)
+                        bits[-1] = signature(s).tobytes()
                 grams, counts = np.unique(np.concatenate(fresh), return_counts=True)
                 often = counts > 1
                 repeated.append([{"gram": int(g), "n": int(n)} for g, n in zip(
@@ -94,13 +128,13 @@ def _name_sets(docs: DataFrame, words: int) -> DataFrame:
                 repeated.extend([None] * (len(sets) - 1))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(names, pa.int64()), pa.array(sizes, pa.int64()),
-                pa.array(repeated, pa.list_(pa.struct([("gram", pa.int64()), ("n", pa.int64())]))),
-            ], ["doc_id", "set_id", "n_shingles", "repeated"])
+                pa.array(bits, pa.binary()), pa.array(repeated, pa.list_(pa.struct([("gram", pa.int64()), ("n", pa.int64())]))),
+            ], ["doc_id", "set_id", "n_shingles", "signature", "repeated"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return saved(docs.select("doc_id", "text").mapInArrow(
-        name, f"doc_id {kind}, set_id long, n_shingles long, repeated array<struct<gram:long,n:long>>"),
-        "sets")
+        name, f"doc_id {kind}, set_id long, n_shingles long, signature binary, "
+              "repeated array<struct<gram:long,n:long>>"), "sets")
 
 
 def _frequent(named: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -178,29 +212,15 @@ def link_tile(names: list[int], labels: list[int], sets: list[np.ndarray],
               percent: int) -> list[tuple[int, int]]:
     """Links that join the sets of a tile into their components, at most one per set.
 
-    Sets are compared in order of size, and only with those that are not too large to link.  Bits
-    that one signature has and the other lacks stand for n-grams that are not shared, which bounds
-    the overlap from above; what passes is intersected exactly.  Sets that are known to be in one
-    component, from ``labels`` or from earlier links, are not compared again.
+    Sets are compared in order of size, those whose signatures allow a link exactly.  Sets that are
+    known to be in one component, from ``labels`` or from earlier links, are not compared again.
     """
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     size = np.array([len(sets[i]) for i in order])
     group = np.array([labels[i] for i in order])
-    bits = np.zeros((len(order), SIGNATURE_BITS), bool)
-    if len(order) > 8:
-        for row, i in enumerate(order):
-            bits[row, sets[i] % np.uint64(SIGNATURE_BITS)] = True
-    bits = np.packbits(bits, axis=1).view(np.uint64)
     links = []
-    for i in range(len(order) - 1):
-        end = np.searchsorted(size, size[i] * 100 // percent, "right")
-        rest = np.flatnonzero(group[i + 1:end] != group[i]) + i + 1
-        if len(order) > 8 and len(rest):
-            missing = np.bitwise_count(bits[i] & ~bits[rest]).sum(axis=1, dtype=np.int64)
-            extra = np.bitwise_count(~bits[i] & bits[rest]).sum(axis=1, dtype=np.int64)
-            most = np.minimum(size[i] - missing, size[rest] - extra)
-            rest = rest[100 * most >= percent * (size[i] + size[rest] - most)]
-        for j in rest.tolist():
+    for i, others in passing(size, [signature(sets[i]) for i in order], percent):
+        for j in others.tolist():
             if group[j] == group[i]:
                 continue
             shared = len(np.intersect1d(sets[order[i]], sets[order[j]], assume_unique=True))
@@ -210,9 +230,48 @@ def link_tile(names: list[int], labels: list[int], sets: list[np.ndarray],
     return links
 
 
+def _tile_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one tile after the other, from batches sorted by ``leader`` and ``tile``."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([rest, table]) if rest is not None else table
+        if not len(table):
+            continue
+        leader, tile = (table.column(c).to_numpy() for c in ("leader", "tile"))
+        cuts = np.flatnonzero((leader[1:] != leader[:-1]) | (tile[1:] != tile[:-1])) + 1
+        edges = [0, *cuts.tolist()]
+        for start, end in zip(edges, edges[1:]):
+            yield table.slice(start, end - start)
+        rest = table.slice(edges[-1])
+    if rest is not None and len(rest):
+        yield rest
+
+
+def _alive(tiles: DataFrame, percent: int) -> DataFrame:
+    """The rows of tiles whose signatures allow a link with another component's set in their tile."""
+    columns = ["leader", "tile", "set_id", "label", "doc_id"]
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _tile_rows(batches):
+            size, group = (rows.column(c).to_numpy() for c in ("size", "label"))
+            bits = [np.frombuffer(b.as_buffer(), np.uint8) for b in rows.column("signature")]
+            alive = np.zeros(len(size), bool)
+            for i, others in passing(size, bits, percent):
+                others = others[group[others] != group[i]]
+                alive[others] = True
+                alive[i] |= len(others) > 0
+            if alive.any():
+                yield from rows.select(columns).filter(pa.array(alive)).to_batches()
+
+    kept = tiles.select(*columns)
+    return saved(tiles.select(*columns, "size", "signature").repartition("leader", "tile")
+                 .sortWithinPartitions("leader", "tile", "size").mapInArrow(keep, kept.schema), "alive")
+
+
 def _link(docs: DataFrame, tiles: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links found in the tiles: rows of ``leader``, ``tile``, ``set_id``, ``label`` and the id of a
-    document that has the set."""
+    """Links found in the tiles: rows of ``leader``, ``tile``, ``set_id``, ``label``, ``size``,
+    ``signature`` and ``doc_id``, a document that has the set."""
     columns = ["leader", "tile", "set_id", "label"]
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,49 +285,37 @@ def _link(docs: DataFrame, tiles: DataFrame, words: int, percent: int) -> DataFr
                 [*rows.columns, pa.array([sets[i].tobytes() for i in own], pa.binary())], [*columns, "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, names, labels, sets = None, [], [], []
-        for batch in batches:
-            links = []
-            rows = zip(*(batch.column(c).to_pylist() for c in columns), batch.column("shingles"))
-            for leader, tile, name, label, grams in rows:
-                if (leader, tile) != key:
-                    links += link_tile(names, labels, sets, percent)
-                    key, names, labels, sets = (leader, tile), [], [], []
-                names.append(name)
-                labels.append(label)
-                sets.append(np.frombuffer(grams.as_buffer(), np.uint64))
-            yield _edges(links)
-        yield _edges(link_tile(names, labels, sets, percent))
-
-    rows = docs.select("doc_id", "text").join(tiles, "doc_id").select(*columns, "text").mapInArrow(
+        for rows in _tile_rows(batches):
+            sets = [np.frombuffer(b.as_buffer(), np.uint64) for b in rows.column("shingles")]
+            links = link_tile(rows.column("set_id").to_pylist(), rows.column("label").to_pylist(), sets, percent)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    rows = docs.select("doc_id", "text").join(_alive(tiles, percent), "doc_id").select(*columns, "text").mapInArrow(
         shingles, "leader long, tile long, set_id long, label long, shingles binary")
     return saved(rows.repartition("leader", "tile").sortWithinPartitions("leader", "tile")
                  .mapInArrow(compare, "a long, b long"), "links")
 
 
-def _edges(links: list[tuple[int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
-
-
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """Group documents whose word n-gram sets have a Jaccard similarity of ``percent`` or more.
 
     Returns per document ``doc_id``, ``n_shingles`` (size of its set) and ``component_id``, the
     smallest ``doc_id`` that links reach.  No link between different sets is lost: copies share one
     set, which is searched for once; candidates come from an exact bound; and every family of
-    candidates is compared in tiles of ``TILE`` sets.  In a larger family each tile holds the leader,
-    so most of it is joined in the first round, and only sets outside the family's main component
-    meet all others in the second.
+    candidates is compared in tiles of ``TILE`` sets, by their signatures first.  In a larger family
+    each tile holds the leader, so most of it is joined in the first round, and only sets outside
+    the family's main component meet all others in the second.
 
     Null, empty and blank texts have no n-grams and are linked with nothing.  Rows that repeat a
     ``doc_id`` are kept.  Other columns are ignored.
     """
     named = _name_sets(docs, words)
     sets = saved(named.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "distinct-sets")
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
+        F.first("n_shingles").alias("size"), F.max("signature").alias("signature")), "distinct-sets")
     families = _candidates(docs, named, words, percent).join(
-        sets.select("set_id", F.col("first_id").alias("doc_id")), "set_id")
+        sets.select("set_id", F.col("first_id").alias("doc_id"), "size", "signature"), "set_id")
 
     tiles = F.ceil(F.col("members") / TILE)
     sizes = families.groupBy("leader").agg(F.count("*").alias("members"))
@@ -299,7 +346,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
 def _second_round(families: DataFrame, labels: DataFrame) -> DataFrame:
     """Tiles in which the sets outside a large family's main component meet all its sets."""
     labelled = saved(families.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "leader", "set_id", "doc_id", F.coalesce("component", "set_id").alias("label")), "labelled")
+        "leader", "set_id", "doc_id", "size", "signature", F.coalesce("component", "set_id").alias("label")), "labelled")
     parts = labelled.groupBy("leader", "label").agg(F.count("*").alias("n"))
     main = parts.groupBy("leader").agg(
         F.max(F.struct("n", "label"))["label"].alias("main"), F.sum("n").alias("members"),
@@ -314,4 +361,4 @@ def _second_round(families: DataFrame, labels: DataFrame) -> DataFrame:
     all_columns = F.transform(F.sequence(one, F.col("across")), lambda x: line * F.col("across") + x - 1)
     where = F.when(F.col("label") == F.col("main"), all_lines).otherwise(
         F.array_distinct(F.concat(all_lines, all_columns)))
-    return rows.select("leader", "set_id", "doc_id", "label", F.explode(where).alias("tile"))
+    return rows.select("leader", "set_id", "doc_id", "size", "signature", "label", F.explode(where).alias("tile"))
