@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -303,9 +304,10 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
     Returns per document ``doc_id``, ``n_shingles`` (size of its set) and ``component_id``, the
     smallest ``doc_id`` that links reach.  No link between different sets is lost: copies share one
     set, which is searched for once; candidates come from an exact bound; and every family of
-    candidates is compared in tiles of ``TILE`` sets, by their signatures first.  In a larger family
-    each tile holds the leader, so most of it is joined in the first round, and only sets outside
-    the family's main component meet all others in the second.
+    candidates is parted into bands of similar size and compared in tiles of ``TILE`` sets, by their
+    signatures first.  Where a band needs more tiles, one set is in all of them, so most of the band
+    is joined in the first round, and only sets outside its main component meet all others in the
+    second.
 
     Null, empty and blank texts have no n-grams and are linked with nothing.  Rows that repeat a
     ``doc_id`` are kept.  Other columns are ignored.
@@ -316,11 +318,16 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
         F.first("n_shingles").alias("size"), F.max("signature").alias("signature")), "distinct-sets")
     families = _candidates(docs, named, words, percent).join(
         sets.select("set_id", F.col("first_id").alias("doc_id"), "size", "signature"), "set_id")
+    # Sets that link are in the same band of sizes or in neighbouring ones.
+    band = F.floor(F.log("size") / math.log(100 / percent))
+    families = families.withColumn("band", F.explode(F.array(band, band + 1))).withColumn(
+        "leader", F.xxhash64("leader", "band")).drop("band")
 
     tiles = F.ceil(F.col("members") / TILE)
-    sizes = families.groupBy("leader").agg(F.count("*").alias("members"))
+    sizes = families.groupBy("leader").agg(
+        F.count("*").alias("members"), F.min("set_id").alias("head")).where("members > 1")
     placed = families.join(sizes, "leader").withColumn("tile", F.when(
-        F.col("leader") == F.col("set_id"), F.sequence(F.lit(0).cast("long"), tiles - 1)).otherwise(
+        F.col("head") == F.col("set_id"), F.sequence(F.lit(0).cast("long"), tiles - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("set_id"), tiles))))
     placed = placed.withColumn("tile", F.explode("tile")).withColumn("label", F.col("set_id"))
     links = _link(docs, placed, words, percent)
