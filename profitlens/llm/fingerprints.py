@@ -85,7 +85,7 @@ def with_next(docs: DataFrame) -> DataFrame:
 
     rows = docs.select("doc_id", "text", F.posexplode(places("doc_id")).alias("follows", "range"))
     rows = rows.withColumn("own", F.col("follows") == 0).drop("follows")
-    return rows.repartition(parts, "range").sortWithinPartitions("range", F.desc("own"), "doc_id", "text")
+    return rows.repartitionByRange(parts, "range").sortWithinPartitions("range", F.desc("own"), "doc_id", "text")
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
