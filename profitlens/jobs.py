@@ -496,8 +496,7 @@ def invoice_cost_stream(spark: SparkSession, root: str) -> DataFrame:
     from profitlens.streaming import invoice_stream as st
     m = _model(spark, root)
     work = _work_root(spark, "invoice_cost_stream", root)
-    source = st.read_invoice_lines_stream(spark, root.rstrip("/"), max_files_per_trigger=1,
-                                          glob="carrier_invoices*.parquet")
+    source = st.read_invoice_lines_stream(spark, f"{root.rstrip('/')}/carrier_invoices*.parquet")
     q = st.start_invoice_cost_stream(source, m.dated_parcels, f"{work}/lines",
                                      f"{work}/checkpoint")
     q.awaitTermination()

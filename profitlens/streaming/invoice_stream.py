@@ -113,14 +113,15 @@ def start_invoice_cost_stream(
 
 
 def read_invoice_lines_stream(spark: SparkSession, path: str,
-                              max_files_per_trigger: int | None = None,
-                              glob: str | None = None) -> DataFrame:
-    """Raw invoice lines as a stream of Parquet files arriving under ``path``."""
-    r = spark.readStream.schema(SCHEMAS["carrier_invoices"])
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw invoice lines as a stream of Parquet files that arrive at ``path``.
+
+    ``path`` names files, folders of part files, or a pattern for either.  A file counts
+    however old its date is.
+    """
+    r = spark.readStream.schema(SCHEMAS["carrier_invoices"]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    if glob:
-        r = r.option("pathGlobFilter", glob)
     return r.parquet(path)
 
 

@@ -13,11 +13,6 @@ def _build_session(**kw):
     return build_session(**kw)
 
 
-def data_root() -> str:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 samples (and the odd copy)."""
-    return os.environ["TEST_DATA_DIR"].rstrip("/")
-
-
 @pytest.fixture(scope="session")
 def spark():
     s = _build_session(master="local[4]", app_name="profitlens-tests", shuffle_partitions=4, conf={
@@ -30,12 +25,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf001() -> str:
-    return f"{data_root()}/sf0.01"
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return f"{data_root()}/odd"
+    return f"{os.environ['TEST_DATA_DIR']}/odd"
 
 
 @pytest.fixture()

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from frames import data_root
 from profitlens import jobs
 from profitlens.operators.facts import COST_TERMS
 
@@ -67,3 +67,23 @@ def test_stream_restart_counts_each_line_once(spark, sample):
     first = sorted(tuple(r) for r in jobs.invoice_cost_stream(spark, sample).collect())
     again = sorted(tuple(r) for r in jobs.invoice_cost_stream(spark, sample).collect())
     assert first == want and again == want
+
+
+def test_stream_reads_folders_and_old_files(spark, workdir):
+    """A table of part files counts in full, and so does a file dated long before the others."""
+    import os
+    import time
+
+    from profitlens import jobs
+
+    raw = f"{data_root()}/sf0.001"
+    for table in ("customer_orders", "parcels", "order_items", "order_item_groups", "country_ref"):
+        os.symlink(f"{raw}/{table}.parquet", f"{workdir}/{table}.parquet")
+    lines = f"{workdir}/carrier_invoices.parquet"
+    spark.read.parquet(f"{raw}/carrier_invoices.parquet").repartition(2).write.parquet(lines)
+    part = next(f for f in sorted(os.listdir(lines)) if f.startswith("part-"))
+    os.utime(f"{lines}/{part}", (time.time() - 30 * 86400,) * 2)
+    streamed = {tuple(r) for r in jobs.invoice_cost_stream(spark, workdir).collect()}
+    batch = jobs.retained_parcel_cost(spark, workdir).select(
+        "parcel_id", "invoice_lines", "invoiced_cost", "estimated_cost", "retained_cost", "provenance")
+    assert streamed == {tuple(r) for r in batch.collect()}

@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import data_root
+from frames import data_root
 from profitlens.__main__ import job_names, main
 
 

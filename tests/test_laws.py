@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from frames import data_root
 from profitlens import jobs
 
 CENT = Decimal("0.01")

@@ -10,7 +10,7 @@ import math
 import duckdb
 import pytest
 
-from conftest import data_root
+from frames import data_root
 from profitlens import jobs
 from profitlens.reference_sql import all_queries
 from profitlens.sources.tables import RAW_TABLES

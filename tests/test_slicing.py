@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_root
+from frames import data_root
 from profitlens.plans.model import ProfitModel, slice_facts
 
 
