@@ -451,8 +451,8 @@ def reconcile_pairs(raw_orders: DataFrame, raw_items: DataFrame, raw_parcels: Da
 
 
 def reconcile(long: DataFrame, by: str = "pair") -> DataFrame:
-    """Gap statistics of a long (group, a, b) table; medians are exact."""
-    gap = F.col("a") - F.col("b")
+    """Gap statistics of a long (group, a, b) table of amounts with four decimals; medians are exact."""
+    gap = F.round(F.col("a") - F.col("b"), 4)  # without the error of the subtraction
     g = long.withColumn("gap", gap).withColumn("abs_gap", F.abs(gap))
     stats = g.groupBy(by).agg(
         F.count(F.lit(1)).alias("n"),
@@ -830,7 +830,7 @@ FROM o GROUP BY ROLLUP (source)""")
         f"GROUP BY order_id) c ON c.order_id = o.id WHERE o.{a} IS NOT NULL"
         for name, a, table, b in RECONCILE_PAIRS)
     q["reconcile_order_costs"] = f"""
-WITH l AS ({pairs}), g AS (SELECT *, a - b AS gap, abs(a - b) AS abs_gap FROM l)
+WITH l AS ({pairs}), g AS (SELECT *, round(a - b, 4) AS gap, abs(round(a - b, 4)) AS abs_gap FROM l)
 SELECT pair, count(*) AS n, sum(a) AS sum_a, sum(b) AS sum_b, avg(gap) AS mean_gap,
        median(gap) AS median_gap, avg(abs_gap) AS mean_abs, median(abs_gap) AS median_abs,
        max(abs_gap) AS max_abs, avg(CASE WHEN abs_gap < 0.01 THEN 1.0 ELSE 0.0 END) AS under_cent,

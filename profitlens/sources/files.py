@@ -8,6 +8,7 @@ parse loads as null and never fails the job.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,24 @@ from profitlens.sources.tables import SCHEMAS
 _BOM = "\ufeff"
 
 
+def read_csv_by_header(spark: SparkSession, paths: str | Iterable[str],
+                       options: dict[str, str]) -> list[DataFrame]:
+    """CSV files as one frame per distinct header.
+
+    Spark names the columns of all files after the first file's header, so only files
+    with the same header may share a read.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+
+    def read(files: list[str]) -> DataFrame:
+        return spark.read.options(header=True, inferSchema=False, **options).csv(files)
+
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for row in spark.read.format("binaryFile").load(paths).select("path").collect():
+        by_header.setdefault(tuple(read([row["path"]]).columns), []).append(row["path"])
+    return [read(files) for files in by_header.values()] or [read(paths)]
+
+
 def read_export(spark: SparkSession, paths: str | Iterable[str], schema: StructType | str) -> DataFrame:
     """Read a backend CSV export (comma, UTF-8, quoted, header row, decimal point).
 
@@ -25,9 +44,11 @@ def read_export(spark: SparkSession, paths: str | Iterable[str], schema: StructT
     header name; missing ones are null, extra ones ignored.
     """
     st = SCHEMAS[schema] if isinstance(schema, str) else schema
-    raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-           .option("encoding", "UTF-8").option("inferSchema", False)
-           .csv(paths if isinstance(paths, str) else list(paths)))
+    frames = read_csv_by_header(spark, paths, {"quote": '"', "escape": '"', "encoding": "UTF-8"})
+    return reduce(DataFrame.unionByName, [_conform_export(raw, st) for raw in frames])
+
+
+def _conform_export(raw: DataFrame, st: StructType) -> DataFrame:
     by_header = {c.lstrip(_BOM).strip(): c for c in raw.columns}
     cols = []
     for f in st.fields:

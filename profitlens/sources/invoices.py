@@ -20,6 +20,7 @@ from profitlens.functions.columns import (
 )
 from profitlens.functions.rules import carrier_from_service
 from profitlens.functions.sqltext import french_number_sql, tracking_key_sql, trimmed
+from profitlens.sources.files import read_csv_by_header
 
 RAW_INVOICE_COLUMNS = (
     "feed", "layout", "invoice_no", "invoice_date", "tracking", "destination", "service",
@@ -65,6 +66,26 @@ DEFAULT_SERVICE = {"colissimo": "Colissimo", "chronopost_2025": "Chronopost",
 _BOM = "\ufeff"
 
 
+def _conform_layout(raw: DataFrame, layout: str) -> DataFrame:
+    """Files of one header as raw invoice lines."""
+    mapping = INVOICE_LAYOUTS[layout]
+    by_header = {c.lstrip(_BOM).strip(): c for c in raw.columns}
+    cols = []
+    for target in RAW_INVOICE_COLUMNS:
+        header = next((h for h, t in mapping.items() if t == target and h in by_header), None)
+        if target == "feed":
+            name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
+            cols.append(F.url_decode(name).alias("feed"))
+        elif target == "layout":
+            cols.append(F.lit(layout).alias("layout"))
+        elif header is None:
+            default = DEFAULT_SERVICE[layout] if target == "service" else None
+            cols.append(F.lit(default).cast("string").alias(target))
+        else:
+            cols.append(F.col(f"`{by_header[header]}`").cast("string").alias(target))
+    return raw.select(*cols)
+
+
 def read_invoice_files(
     spark: SparkSession, paths_by_layout: Mapping[str, Iterable[str]]
 ) -> DataFrame:
@@ -80,29 +101,9 @@ def read_invoice_files(
         paths = list(paths)
         if not paths:
             continue
-        mapping = INVOICE_LAYOUTS[layout]
-        raw = (
-            spark.read.option("header", True).option("sep", ";").option("quote", '"')
-            .option("escape", '"').option("encoding", "UTF-8").option("inferSchema", False)
-            .csv(paths)
-        )
-        by_header = {c.lstrip(_BOM).strip(): c for c in raw.columns}
-        cols = []
-        for target in RAW_INVOICE_COLUMNS:
-            if target == "feed":
-                name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
-                cols.append(F.url_decode(name).alias("feed"))
-                continue
-            if target == "layout":
-                cols.append(F.lit(layout).alias("layout"))
-                continue
-            header = next((h for h, t in mapping.items() if t == target and h in by_header), None)
-            if header is None:
-                default = DEFAULT_SERVICE[layout] if target == "service" else None
-                cols.append(F.lit(default).cast("string").alias(target))
-            else:
-                cols.append(F.col(f"`{by_header[header]}`").cast("string").alias(target))
-        frames.append(raw.select(*cols))
+        for raw in read_csv_by_header(spark, paths, {
+                "sep": ";", "quote": '"', "escape": '"', "encoding": "UTF-8"}):
+            frames.append(_conform_layout(raw, layout))
     if not frames:
         raise ValueError("no invoice files given")
     out = frames[0]
@@ -120,7 +121,7 @@ def ingest_invoices(raw: DataFrame) -> DataFrame:
     from the first word of the destination.
     """
     first_word = F.when(F.col("layout") == "colissimo",
-                        strip_ws(F.split(F.col("destination"), " ").getItem(0)))
+                        F.split(strip_ws("destination"), " ").getItem(0))
     typed = raw.select(
         "feed",
         "layout",

@@ -76,3 +76,13 @@ def test_duplicate_files(spark, workdir):
     groups = duplicate_files(spark, workdir).collect()
     assert len(groups) == 1
     assert [os.path.basename(p) for p in groups[0]["paths"]] == ["x (copie).csv", "x.csv"]
+
+
+def test_files_of_one_kind_may_order_their_columns_differently(spark, workdir):
+    from profitlens.sources.files import read_export
+
+    for name, text in (("a", "id,order_id,weight\n1,10,500\n"), ("b", "weight,id,order_id\n700,2,20\n")):
+        with open(f"{workdir}/{name}.csv", "w") as f:
+            f.write(text)
+    rows = read_export(spark, [f"{workdir}/a.csv", f"{workdir}/b.csv"], "parcels").collect()
+    assert sorted((r["id"], r["order_id"], r["weight"]) for r in rows) == [(1, 10, 500), (2, 20, 700)]
