@@ -249,7 +249,7 @@ def _tile_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield rest
 
 
-def _alive(tiles: DataFrame, percent: int) -> DataFrame:
+def _alive(sets: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
     """The rows of tiles whose signatures allow a link with another component's set in their tile."""
     columns = ["leader", "tile", "set_id", "label", "doc_id"]
 
@@ -266,13 +266,14 @@ def _alive(tiles: DataFrame, percent: int) -> DataFrame:
                 yield from rows.select(columns).filter(pa.array(alive)).to_batches()
 
     kept = tiles.select(*columns)
-    return saved(tiles.select(*columns, "size", "signature").repartition("leader", "tile")
+    signed = tiles.select(*columns, "size").join(sets.select("set_id", "signature"), "set_id")
+    return saved(signed.repartition("leader", "tile")
                  .sortWithinPartitions("leader", "tile", "size").mapInArrow(keep, kept.schema), "alive")
 
 
-def _link(docs: DataFrame, tiles: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links found in the tiles: rows of ``leader``, ``tile``, ``set_id``, ``label``, ``size``,
-    ``signature`` and ``doc_id``, a document that has the set."""
+def _link(docs: DataFrame, sets: DataFrame, tiles: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links found in the tiles: rows of ``leader``, ``tile``, ``set_id``, ``label``, ``size``
+    and ``doc_id``, a document that has the set."""
     columns = ["leader", "tile", "set_id", "label"]
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -292,7 +293,7 @@ def _link(docs: DataFrame, tiles: DataFrame, words: int, percent: int) -> DataFr
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    rows = docs.select("doc_id", "text").join(_alive(tiles, percent), "doc_id").select(*columns, "text").mapInArrow(
+    rows = docs.select("doc_id", "text").join(_alive(sets, tiles, percent), "doc_id").select(*columns, "text").mapInArrow(
         shingles, "leader long, tile long, set_id long, label long, shingles binary")
     return saved(rows.repartition("leader", "tile").sortWithinPartitions("leader", "tile")
                  .mapInArrow(compare, "a long, b long"), "links")
@@ -317,7 +318,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
         F.first("n_shingles").alias("size"), F.max("signature").alias("signature")), "distinct-sets")
     families = _candidates(docs, named, words, percent).join(
-        sets.select("set_id", F.col("first_id").alias("doc_id"), "size", "signature"), "set_id")
+        sets.select("set_id", F.col("first_id").alias("doc_id"), "size"), "set_id")
     # Sets that link are in the same band of sizes or in neighbouring ones.
     band = F.floor(F.log("size") / math.log(100 / percent))
     families = families.withColumn("band", F.explode(F.array(band, band + 1))).withColumn(
@@ -330,13 +331,13 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
         F.col("head") == F.col("set_id"), F.sequence(F.lit(0).cast("long"), tiles - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("set_id"), tiles))))
     placed = placed.withColumn("tile", F.explode("tile")).withColumn("label", F.col("set_id"))
-    links = _link(docs, placed, words, percent)
+    links = _link(docs, sets, placed, words, percent)
     labels = saved(connected_components(links), "components")
 
     large = sizes.where(F.col("members") > TILE)
     if not large.isEmpty():
         again = _second_round(families.join(large, "leader"), labels)
-        links = links.unionByName(_link(docs, again, words, percent))
+        links = links.unionByName(_link(docs, sets, again, words, percent))
         labels = saved(connected_components(links), "components")
 
     joined = sets.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
@@ -353,7 +354,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
 def _second_round(families: DataFrame, labels: DataFrame) -> DataFrame:
     """Tiles in which the sets outside a large family's main component meet all its sets."""
     labelled = saved(families.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "leader", "set_id", "doc_id", "size", "signature", F.coalesce("component", "set_id").alias("label")), "labelled")
+        "leader", "set_id", "doc_id", "size", F.coalesce("component", "set_id").alias("label")), "labelled")
     parts = labelled.groupBy("leader", "label").agg(F.count("*").alias("n"))
     main = parts.groupBy("leader").agg(
         F.max(F.struct("n", "label"))["label"].alias("main"), F.sum("n").alias("members"),
@@ -368,4 +369,4 @@ def _second_round(families: DataFrame, labels: DataFrame) -> DataFrame:
     all_columns = F.transform(F.sequence(one, F.col("across")), lambda x: line * F.col("across") + x - 1)
     where = F.when(F.col("label") == F.col("main"), all_lines).otherwise(
         F.array_distinct(F.concat(all_lines, all_columns)))
-    return rows.select("leader", "set_id", "doc_id", "size", "signature", "label", F.explode(where).alias("tile"))
+    return rows.select("leader", "set_id", "doc_id", "size", "label", F.explode(where).alias("tile"))
