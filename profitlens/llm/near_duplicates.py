@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitlens.llm.components import connected_components
@@ -154,7 +154,8 @@ def _frequent(named: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _candidates(docs: DataFrame, named: DataFrame, words: int, percent: int) -> DataFrame:
-    """Families of sets that may link: ``leader`` and ``set_id``, the leader itself included.
+    """Families of sets that may link: ``leader``, ``set_id`` and ``n``, how many of a set's rarest
+    n-grams led it there.  The leader itself is included, with ``n`` 0.
 
     Two sets that overlap enough share one of their rarest n-grams: of each, those that are left
     when the least possible overlap is taken away, and one more.  The sets that hold such an n-gram
@@ -200,13 +201,33 @@ def _candidates(docs: DataFrame, named: DataFrame, words: int, percent: int) ->
             at = np.maximum.accumulate(np.where(new, np.arange(len(grams)), -1))
             leaders = np.where(at < 0, leader or 0, names[at])
             gram, leader, size = grams[-1], leaders[-1], sizes[-1]
-            pairs = np.unique(np.stack([leaders, names])[:, leaders != names], axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], ["leader", "set_id"])
+            pairs, counts = np.unique(np.stack([leaders, names])[:, leaders != names], axis=1, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*pairs, counts)], ["leader", "set_id", "n"])
 
     lists = docs.select("text").mapInArrow(rarest, "gram long, set_id long, size long")
     lists = lists.repartition("gram").sortWithinPartitions("gram", F.desc("size"), "set_id")
-    pairs = saved(lists.mapInArrow(lead, "leader long, set_id long").distinct(), "families")
-    return pairs.unionByName(pairs.select("leader", F.col("leader").alias("set_id")).distinct())
+    pairs = saved(lists.mapInArrow(lead, "leader long, set_id long, n long").groupBy("leader", "set_id").agg(
+        F.sum("n").alias("n")), "pairs")
+    return pairs.unionByName(pairs.select("leader").distinct().select(
+        "leader", F.col("leader").alias("set_id"), F.lit(0).cast("long").alias("n")))
+
+
+def _families(docs: DataFrame, named: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """The candidates with the ``size`` of their sets and a document that has each, ``doc_id``.
+
+    ``closest`` marks a leader and the sets that share more with it than with other leaders.  A
+    family that doesn't fit a tile is parted into bands: sets that link are in the same band of
+    sizes or in neighbouring ones.
+    """
+    known = sets.select("set_id", F.col("first_id").alias("doc_id"), "size")
+    order = Window.partitionBy("set_id").orderBy(F.desc("n"), "leader")
+    families = saved(_candidates(docs, named, words, percent).join(known, "set_id").withColumn(
+        "closest", (F.row_number().over(order) == 1) | (F.col("leader") == F.col("set_id"))).drop("n"), "candidates")
+    large = families.groupBy("leader").count().where(F.col("count") > TILE).select("leader")
+    band = F.floor(F.log("size") / math.log(100 / percent))
+    parted = families.join(large, "leader").withColumn("band", F.explode(F.array(band, band + 1)))
+    return families.join(large, "leader", "left_anti").unionByName(
+        parted.withColumn("leader", F.xxhash64("leader", "band")).drop("band"))
 
 
 def link_tile(names: list[int], labels: list[int], sets: list[np.ndarray],
@@ -304,11 +325,11 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
 
     Returns per document ``doc_id``, ``n_shingles`` (size of its set) and ``component_id``, the
     smallest ``doc_id`` that links reach.  No link between different sets is lost: copies share one
-    set, which is searched for once; candidates come from an exact bound; and every family of
-    candidates is parted into bands of similar size and compared in tiles of ``TILE`` sets, by their
-    signatures first.  Where a band needs more tiles, one set is in all of them, so most of the band
-    is joined in the first round, and only sets outside its main component meet all others in the
-    second.
+    set, which is searched for once; candidates come from an exact bound; and families of candidates
+    are compared in tiles of ``TILE`` sets, large ones in bands of similar size, by their signatures
+    first.  In the first round every set meets only the family that it shares most with, which joins
+    most of those that link.  In the second, sets meet all others of their families that are still
+    in another component.
 
     Null, empty and blank texts have no n-grams and are linked with nothing.  Rows that repeat a
     ``doc_id`` are kept.  Other columns are ignored.
@@ -317,28 +338,11 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
     sets = saved(named.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
         F.first("n_shingles").alias("size"), F.max("signature").alias("signature")), "distinct-sets")
-    families = _candidates(docs, named, words, percent).join(
-        sets.select("set_id", F.col("first_id").alias("doc_id"), "size"), "set_id")
-    # Sets that link are in the same band of sizes or in neighbouring ones.
-    band = F.floor(F.log("size") / math.log(100 / percent))
-    families = families.withColumn("band", F.explode(F.array(band, band + 1))).withColumn(
-        "leader", F.xxhash64("leader", "band")).drop("band")
-
-    tiles = F.ceil(F.col("members") / TILE)
-    sizes = families.groupBy("leader").agg(
-        F.count("*").alias("members"), F.min("set_id").alias("head")).where("members > 1")
-    placed = families.join(sizes, "leader").withColumn("tile", F.when(
-        F.col("head") == F.col("set_id"), F.sequence(F.lit(0).cast("long"), tiles - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("set_id"), tiles))))
-    placed = placed.withColumn("tile", F.explode("tile")).withColumn("label", F.col("set_id"))
-    links = _link(docs, sets, placed, words, percent)
+    families = saved(_families(docs, named, sets, words, percent), "families")
+    links = _link(docs, sets, _first_round(families.where("closest")), words, percent)
+    labels = saved(connected_components(links), "components")
+    links = links.unionByName(_link(docs, sets, _second_round(families, labels), words, percent))
     labels = saved(connected_components(links), "components")
-
-    large = sizes.where(F.col("members") > TILE)
-    if not large.isEmpty():
-        again = _second_round(families.join(large, "leader"), labels)
-        links = links.unionByName(_link(docs, sets, again, words, percent))
-        labels = saved(connected_components(links), "components")
 
     joined = sets.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
@@ -351,15 +355,26 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
         "doc_id", "n_shingles", "component_id").unionByName(alone)
 
 
+def _first_round(families: DataFrame) -> DataFrame:
+    """Tiles of all families.  Where a family needs more than one, one of its sets is in all of them."""
+    tiles = F.ceil(F.col("members") / TILE)
+    sizes = families.groupBy("leader").agg(
+        F.count("*").alias("members"), F.min("set_id").alias("head")).where("members > 1")
+    placed = families.join(sizes, "leader").withColumn("tile", F.when(
+        F.col("head") == F.col("set_id"), F.sequence(F.lit(0).cast("long"), tiles - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("set_id"), tiles))))
+    return placed.withColumn("tile", F.explode("tile")).withColumn("label", F.col("set_id"))
+
+
 def _second_round(families: DataFrame, labels: DataFrame) -> DataFrame:
-    """Tiles in which the sets outside a large family's main component meet all its sets."""
+    """Tiles in which the sets outside a family's main component meet all its sets."""
     labelled = saved(families.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "leader", "set_id", "doc_id", "size", F.coalesce("component", "set_id").alias("label")), "labelled")
     parts = labelled.groupBy("leader", "label").agg(F.count("*").alias("n"))
     main = parts.groupBy("leader").agg(
         F.max(F.struct("n", "label"))["label"].alias("main"), F.sum("n").alias("members"),
         (F.sum("n") - F.max("n")).alias("others")).where("others > 0")
-    half = TILE // 2
+    half = F.when(F.col("members") > TILE, TILE // 2).otherwise(TILE)
     rows = labelled.join(main, "leader").withColumns({
         "across": F.ceil(F.col("members") / half), "down": F.ceil(F.col("others") / half)})
     column = F.pmod(F.xxhash64("set_id"), F.col("across"))
