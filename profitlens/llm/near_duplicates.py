@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitlens.llm.components import connected_components
-from profitlens.llm.storage import join_groups, saved
+from profitlens.llm.storage import join_groups, likely_matches, saved
 from profitlens.llm.text import BYTE_VALUES, blocks, mix, prefix_hashes, span_hashes, utf8
 
 #: Sets that one task compares with each other at a time.
@@ -314,7 +314,9 @@ def _link(docs: DataFrame, sets: DataFrame, tiles: DataFrame, words: int, percen
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    rows = docs.select("doc_id", "text").join(_alive(sets, tiles, percent), "doc_id").select(*columns, "text").mapInArrow(
+    alive = _alive(sets, tiles, percent)
+    texts = likely_matches(docs.select("doc_id", "text"), alive, "doc_id")
+    rows = texts.join(alive, "doc_id").select(*columns, "text").mapInArrow(
         shingles, "leader long, tile long, set_id long, label long, shingles binary")
     return saved(rows.repartition("leader", "tile").sortWithinPartitions("leader", "tile")
                  .mapInArrow(compare, "a long, b long"), "links")

@@ -11,6 +11,8 @@ from profitlens.session import checkpoint_root
 
 #: A key that holds more than one row in this many is joined by broadcast.
 HOT_SHARE = 1000
+#: Words of 64 bits in the bitmap that leaves out rows before a join.
+BITMAP_WORDS = 1 << 18
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -34,3 +36,19 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total:
     cold = groups.where(F.col(size) * HOT_SHARE <= total)
     return rows.join(hot, key).unionByName(
         rows.join(hot.select(key), key, "left_anti").join(cold, key))
+
+
+def likely_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of ``rows`` whose ``key`` is in ``wanted``, and few others, without shuffling them.
+
+    A join that follows then moves little.  The keys of ``wanted`` are hashed into a bitmap of at most
+    ``BITMAP_WORDS`` rows, which is what is broadcast.  The more keys there are, the more other rows
+    pass; no match is ever lost.
+    """
+    def place(column: str):
+        return F.pmod(F.xxhash64(column), F.lit(64 * BITMAP_WORDS))
+
+    bit = F.expr(f"shiftleft(1L, cast(pmod(xxhash64({key}), 64) as int))")
+    bitmap = wanted.groupBy(F.floor(place(key) / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(bitmap), (F.floor(place(key) / 64) == F.col("word")) & (
+        F.col("bits").bitwiseAND(bit) != 0), "left_semi")
