@@ -132,12 +132,6 @@ def order_pnl(
     )
 
 
-def sum_terms(prefix_cols: dict[str, str] | None = None):
-    """Sums of revenue, every cost and gross profit, as aggregate expressions."""
-    names = ("net_sales", "net_shipping", "revenue", *COST_TERMS, "gross_profit")
-    return [money_sum(n).alias(n) for n in names]
-
-
 # Reference query of order_cost_rollup.
 ORDER_COST_ROLLUP_SQL = """
 SELECT o.id AS order_id,

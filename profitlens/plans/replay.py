@@ -90,8 +90,3 @@ def run_and_compare(result: DataFrame, work: str, run_id: str) -> bool:
     checks = compare_with_saved(result, saved)
     checks.coalesce(1).write.mode("errorifexists").json(f"{run}/checks")
     return checks.where(~F.col("ok")).limit(1).count() == 0
-
-
-def exit_status(ok: bool) -> int:
-    """Process exit code of a replay run: 0 when all checks pass, 1 otherwise."""
-    return 0 if ok else 1

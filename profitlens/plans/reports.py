@@ -95,16 +95,6 @@ def segment_pnl(model: ProfitModel, as_of: str | dt.date, channel: str, dim: str
     )
 
 
-def segment_pages(model: ProfitModel, as_of: str | dt.date = AS_OF) -> dict[str, DataFrame]:
-    """Channel pages: marketplaces by source, B2B by country, B2C by top countries."""
-    b2c = _dated(model.pnl).where(F.col("channel") == "B2C")
-    return {
-        "marketplaces": segment_pnl(model, as_of, "Marketplaces", "source"),
-        "b2b": segment_pnl(model, as_of, "B2B", "country"),
-        "b2c": top_with_rest(b2c, as_of),
-    }
-
-
 def leaderboards(model: ProfitModel, as_of: str | dt.date = AS_OF,
                  channels=LEADERBOARD_CHANNELS, n: int = 10) -> dict[str, DataFrame]:
     """Top orders, ISBNs and losing orders per channel over the trailing year.

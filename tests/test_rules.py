@@ -20,7 +20,7 @@ from profitlens.functions.rules import (
     peer_of,
 )
 from profitlens.operators.dimensions import build_calendar
-from profitlens.operators.losses import band_of, quantile_edges, round_edge
+from profitlens.operators.losses import band_edges, band_of, rounded_edge
 from profitlens.operators.stats import exact_percentiles
 
 
@@ -103,11 +103,15 @@ def test_fixed_bands(spark):
     assert got == [1, 1, 1, 2, 7, 8]
 
 
-def test_edge_rounding():
-    assert round_edge(12.5) == 12 and round_edge(13.5) == 14     # halves to even
-    assert round_edge(2.25) == 2.0 and round_edge(47.5) == 50
-    assert round_edge(612) == 600
-    assert quantile_edges([3.1, 3.2, 9.6, 9.4, 260]) == [0.0, 3.0, 10.0, 250.0]
+def test_edge_rounding(spark):
+    values = [12.5, 13.5, 2.25, 47.5, 612.0]     # halves to even
+    assert _one(spark, "value double", [(v,) for v in values], rounded_edge("value")) == [12, 14, 2, 50, 600]
+
+
+def test_band_edges_increase(spark):
+    percentiles = spark.createDataFrame([(v,) for v in [0.1, 3.1, 3.2, 9.6, 260.0]], "value double")
+    assert band_edges(percentiles) == [0.0, 3.0, 10.0, 250.0]
+    assert band_edges(percentiles.where("value < 0")) == [0.0]
 
 
 @pytest.mark.parametrize("values", [[5.0], [1.0, 2.0, 3.0, 4.0], [2.0] * 7 + [1.0, 9.0],
