@@ -136,7 +136,7 @@ def unit_economics(spark: SparkSession, root: str) -> DataFrame:
 def cancellation_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per channel cancelled units before and after shipping and partial cancellations."""
     m = _model(spark, root)
-    return metrics.cancellation_summary(m.items, m.orders)
+    return metrics.cancellation_summary(m.unit_statuses, m.orders)
 
 
 def invoiced_cost_by_invoice_month(spark: SparkSession, root: str) -> DataFrame:

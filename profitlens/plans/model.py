@@ -21,7 +21,7 @@ from profitlens.operators.matching import (
     retained_parcel_cost,
 )
 from profitlens.sources.invoices import ingest_invoices
-from profitlens.sources.items import enrich_items
+from profitlens.sources.items import enrich_items, unit_status
 from profitlens.sources.orders import conform_orders
 from profitlens.sources.parcels import conform_parcels
 from profitlens.session import cut_lineage
@@ -101,6 +101,13 @@ class ProfitModel:
         return enrich_items(self.raw.order_items, self.raw.order_item_groups, self.orders,
                             keep=ITEM_COST_COLUMNS)
 
+    @cached_property
+    def unit_statuses(self) -> DataFrame:
+        """Order and status of every unit, read without joins, so that counts per order combine
+        before any shuffle."""
+        return self.raw.order_items.select(
+            "order_id", unit_status(F.col("internal_state"), F.col("package_id")).alias("status"))
+
     @cached_property
     def pnl(self) -> DataFrame:
         """Per-order P&L with channel and peer."""

@@ -54,7 +54,7 @@ def channel_overview(model: ProfitModel, as_of: str | dt.date = AS_OF) -> dict[s
     pnl = _dated(model.pnl)
     tagged = tag_periods(pnl, as_of)
     c = compare_periods(tagged, ["channel"], with_total=True)
-    units = unit_flags_per_order(model.items).select("order_id", "units", "cancelled_units")
+    units = unit_flags_per_order(model.unit_statuses).select("order_id", "units", "cancelled_units")
     cur = tagged.where(F.col("period") == CURRENT).select("order_id", "channel").join(
         units, "order_id", "inner")
     canc = cur.rollup("channel").agg(
