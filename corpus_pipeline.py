@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitlens.llm import exact_dedup, language_id, near_duplicates, packing, secret_scan
-from profitlens.llm.storage import saved
+from profitlens.llm.storage import saved, with_row_key
 
 #: Documents whose likeliest language has a smaller probability are rejected.
 LEAST_LANGUAGE_SCORE = 0.5
@@ -24,17 +24,25 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     return labelled.where(F.col("score") >= LEAST_LANGUAGE_SCORE).select(docs.columns)
 
 
+def _choose(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``decide`` returns, told apart even where ``doc_id`` repeats or is null.
+
+    ``decide`` sees a ``doc_id`` that is unique and sorts like the real one.
+    """
+    rows = with_row_key(docs, "rows")
+    kept = decide(rows.withColumn("doc_id", F.struct("doc_id", "row_key"))).select("doc_id.row_key")
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
+
+
 def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one of the documents whose texts are equal but for white space."""
-    kept = exact_dedup.deduplicate(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return _choose(docs, lambda rows: exact_dedup.deduplicate(rows).where("kept"))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    groups = near_duplicates.group_near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return _choose(docs, lambda rows: near_duplicates.group_near_duplicates(rows).where(
+        "doc_id = component_id"))
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

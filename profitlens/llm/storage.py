@@ -25,6 +25,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame, name: str) -> DataFrame:
+    """Save ``df`` with ``row_key``, a number that no two rows share and every later pass sees alike."""
+    return saved(df.withColumn("row_key", F.monotonically_increasing_id()), name)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
     """Inner join of ``rows`` with ``groups``, which has one row per ``key``, however skewed the key.
 

@@ -24,3 +24,15 @@ def test_stages(spark):
     assert set(seen[3]) == set(seen[2]) and seen[3][105] == "the tion ould [secret] thing"
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert {r[0] for r in packed.select("doc_id").collect()} == set(seen[3])
+
+
+def test_repeated_and_null_ids(spark):
+    one, two, three, four = (t for _, _, t in texts(5, 4))
+    near = " ".join(f"ing{'ing' * (k % 5)} wh{k % 7 * 'ould'}" for k in range(60))
+    rows = [(1, one)] * 5 + [(2, two), (2, three), (3, three), (None, four), (None, four), (None, near),
+                             (4, near + " tion"), (4, two + " ")]
+    docs = frame(spark, rows)
+    exact = corpus_pipeline.distinct_texts(spark, docs, "")
+    assert sorted(r["text"].strip() for r in exact.collect()) == sorted([one, two, three, four, near, near + " tion"])
+    kept = corpus_pipeline.distinct_contents(spark, docs, "")
+    assert sorted(r["text"].strip() for r in kept.collect()) == sorted([one, two, three, four, near])
