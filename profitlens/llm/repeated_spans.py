@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from profitlens.llm.storage import saved
+from profitlens.llm.storage import saved, with_row_key
 from profitlens.llm.text import BYTE_VALUES, blocks, mix, prefix_hashes, span_hashes, utf8
 
 #: Bytes of a string whose repetition counts.
@@ -77,8 +77,8 @@ def _runs(starts: np.ndarray, counts: np.ndarray, length: int) -> list[tuple[int
     return out
 
 
-def _by_document(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+def _by_row(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("row_key").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
 
 
 def _run_arrays(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -89,9 +89,7 @@ def _run_arrays(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]
 
 
 def _repeated(docs: DataFrame, length: int) -> DataFrame:
-    """Runs of strings that also start elsewhere: ``doc_id``, ``start`` of the first, ``count``."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
-
+    """Runs of strings that also start elsewhere: ``row_key``, ``start`` of the first, ``count``."""
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, starts = utf8(batch.column("text"))
@@ -100,9 +98,9 @@ def _repeated(docs: DataFrame, length: int) -> DataFrame:
                     data[starts[lo]:starts[hi]], starts[lo:hi + 1] - starts[lo], length)
                 anchor, known = _spread_copies(anchor, tile)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").take(pa.array(row + lo)), pa.array(start), pa.array(count),
+                    batch.column("row_key").take(pa.array(row + lo)), pa.array(start), pa.array(count),
                     pa.array(anchor.view(np.int64)), pa.array(tile.view(np.int64)), pa.array(known)],
-                    ["doc_id", "start", "count", "anchor", "tile", "known"])
+                    ["row_key", "start", "count", "anchor", "tile", "known"])
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,27 +116,27 @@ def _repeated(docs: DataFrame, length: int) -> DataFrame:
                 string = mix(span_hashes(prefix, place, place + length))
                 string, known = _spread_copies(string, string)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").take(pa.array(row)), pa.array(at),
-                    pa.array(string.view(np.int64)), pa.array(known)], ["doc_id", "start", "string", "known"])
+                    batch.column("row_key").take(pa.array(row)), pa.array(at),
+                    pa.array(string.view(np.int64)), pa.array(known)], ["row_key", "start", "string", "known"])
 
-    found = docs.select("doc_id", "text").mapInArrow(
-        tiles, f"doc_id {kind}, start long, count long, anchor long, tile long, known boolean")
+    found = docs.select("row_key", "text").mapInArrow(
+        tiles, "row_key long, start long, count long, anchor long, tile long, known boolean")
     same, in_order = Window.partitionBy("anchor"), Window.partitionBy("anchor").orderBy("tile")
     sorted_tiles = saved(found.withColumns({
         "before": F.lag("tile").over(in_order) == F.col("tile"),
         "after": F.lead("tile").over(in_order) == F.col("tile"),
         "mixed": F.min("tile").over(same) != F.max("tile").over(same),
     }).where("mixed or before or after or known"), "tiles")
-    copies = sorted_tiles.where("before or after or known").select("doc_id", "start", "count")
+    copies = sorted_tiles.where("before or after or known").select("row_key", "start", "count")
 
     # Tiles that differ but share an anchor may share strings; of equal tiles one is enough.
-    unsure = _by_document(sorted_tiles.where("mixed and not coalesce(before, false)"))
-    hashed = docs.select("doc_id", "text").join(unsure, "doc_id").mapInArrow(
-        strings, f"doc_id {kind}, start long, string long, known boolean")
+    unsure = _by_row(sorted_tiles.where("mixed and not coalesce(before, false)"))
+    hashed = docs.select("row_key", "text").join(unsure, "row_key").mapInArrow(
+        strings, "row_key long, start long, string long, known boolean")
     equal = Window.partitionBy("string").orderBy("string")
     single = hashed.withColumn("others", F.coalesce(F.lag("start").over(equal), F.lead("start").over(equal)))
     return copies.unionByName(single.where("known or others is not null").select(
-        "doc_id", "start", F.lit(1).cast("long").alias("count")))
+        "row_key", "start", F.lit(1).cast("long").alias("count")))
 
 
 def remove_repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -147,13 +145,14 @@ def remove_repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Returns per document ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed stretches, start and
     end in bytes) and ``kept``, the remaining bytes joined.  All copies are removed, those within a
     document included, and overlapping ones count.  A null text is empty; shorter texts stay whole.
-    Ids must be unique.  Other columns are ignored.
+    Rows are told apart even where ``doc_id`` repeats or is null.  Other columns are ignored.
 
     Suffixes are compared by polynomial hashes of their first ``length`` bytes and brought together
     by Spark's external merge sort.  Most are never sorted: neighbouring ones are first compared as
     tiles around a common anchor, and only where tiles are alike in part, string by string.
     """
-    runs = _by_document(saved(_repeated(docs, length), "repeated"))
+    rows = with_row_key(docs.select("doc_id", "text"), "rows")
+    runs = _by_row(saved(_repeated(rows, length), "repeated"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -171,5 +170,5 @@ def remove_repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 batch.column("doc_id"), pa.array(np.diff(starts)), pa.array(spans, spans_type),
                 pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
 
-    return docs.select("doc_id", "text").join(runs, "doc_id", "left").mapInArrow(
+    return rows.join(runs, "row_key", "left").mapInArrow(
         cut, f"doc_id {kind}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")

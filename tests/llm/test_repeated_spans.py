@@ -38,5 +38,14 @@ def test_matches_brute_force(spark, rows, length):
     assert {r["doc_id"]: (bytes(r["kept"]), len(r["spans"])) for r in got} == brute_force(rows, length)
 
 
+def test_repeated_and_null_ids(spark):
+    texts = [t for _, t in shared_passages(3)]
+    want = brute_force(enumerate(texts), 40)
+    for ids in ([None] * len(texts), [k % 7 or None for k in range(len(texts))]):
+        got = remove_repeated_spans(frame(spark, list(zip(ids, texts))), 40).collect()
+        assert sorted((str(r["doc_id"]), bytes(r["kept"]), len(r["spans"])) for r in got) == sorted(
+            (str(i), *want[k]) for k, i in enumerate(ids))
+
+
 def test_empty_table(spark):
     assert remove_repeated_spans(frame(spark, [])).count() == 0
