@@ -68,22 +68,31 @@ def with_next(docs: DataFrame) -> DataFrame:
     """Documents in ranges of ``doc_id``, each range sorted and followed by the next one's first row.
 
     Adds ``range``, and ``own``, false for the row that only follows; after the last document the
-    first one follows.  Range limits are quantiles of the ids, and each partition is read in order.
+    first one follows.  Each range starts with an id that exists, the first at or above a quantile that
+    is only known approximately, and each partition is read in order.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ids = docs.select("doc_id")
-    limits = ids.approxQuantile("doc_id", [i / parts for i in range(parts)], 0.1 / parts)
-    limits = np.unique(np.array(limits[:1] and [ids.agg(F.min("doc_id")).first()[0], *limits[1:]], np.int64))
+    near = np.unique(ids.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts))
+
+    @F.pandas_udf("int")
+    def stretch(doc_id: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(near, doc_id.to_numpy(float), "right"))
+
+    firsts = ids.where("doc_id is not null").groupBy(stretch("doc_id")).agg(F.min("doc_id").alias("first"))
+    limits = np.array(sorted(r["first"] for r in firsts.collect()), np.int64)
 
     @F.pandas_udf("array<int>")
-    def places(doc_id: pd.Series) -> pd.Series:
-        known = doc_id.fillna(limits[0] if len(limits) else 0).astype("int64").to_numpy()
+    def places(known: pd.Series) -> pd.Series:
+        known = known.to_numpy(np.int64)
         own = np.maximum(np.searchsorted(limits, known, "right") - 1, 0)
         first = limits[own] == known if len(limits) else np.zeros(len(own), bool)
         before = np.where(own > 0, own - 1, len(limits) - 1)
         return pd.Series([[o, b] if f else [o] for o, b, f in zip(own, before, first)])
 
-    rows = docs.select("doc_id", "text", F.posexplode(places("doc_id")).alias("follows", "range"))
+    # Without nulls, which would turn the others into doubles.
+    known = F.coalesce("doc_id", F.lit(int(limits[0]) if len(limits) else 0))
+    rows = docs.select("doc_id", "text", F.posexplode(places(known)).alias("follows", "range"))
     rows = rows.withColumn("own", F.col("follows") == 0).drop("follows")
     return rows.repartitionByRange(parts, "range").sortWithinPartitions("range", F.desc("own"), "doc_id", "text")
 

@@ -28,6 +28,16 @@ def test_odd_tables(spark):
     assert fingerprint_documents(frame(spark, [(1, "a"), (1, "a"), (None, "b"), (2, None)])).count() == 4
 
 
+def test_large_ids(spark):
+    rows = [((1 << 62) + k * 1_000_003 + 1, f"text {k} " * 3) for k in range(200)]
+    for docs in (rows, [(None, "no id"), *rows]):
+        got = {r["doc_id"]: r["edited_sha256"] for r in fingerprint_documents(frame(spark, docs)).collect()}
+        assert set(got) == {i for i, _ in docs}
+        for (i, text), (_, after) in zip(docs, [*docs[1:], docs[0]]):
+            cut = len(text) // 4
+            assert got[i] == hashlib.sha256((text[:len(text) - cut] + after[:cut]).encode()).hexdigest()
+
+
 def test_common_extension():
     a, b = SpanTable(b"xxabcabcabd"), SpanTable(b"abcabcabcabc")
     assert a.common_extension(2, b, 0) == 8
