@@ -20,7 +20,7 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents in one of the languages that the labelled ones have."""
-    labelled = language_id.fit(docs).predict(docs)
+    labelled = language_id.fit(docs).predict(docs, reject_foreign=True)
     return labelled.where(F.col("score") >= LEAST_LANGUAGE_SCORE).select(docs.columns)
 
 

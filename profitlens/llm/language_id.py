@@ -24,6 +24,8 @@ FIT_ROUNDS = 3
 LONGEST = 40
 #: Words whose scores a Python worker keeps.
 CACHED_WORDS = 500_000
+#: How much likelier, as a logarithm, a text must be in no learned language to count as foreign.
+FOREIGN_EVIDENCE = 10.0
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -131,14 +133,22 @@ class LanguageModel:
     def __init__(self, languages: list[str], pieces: list[str], models: np.ndarray):
         self.languages, self.pieces, self.models = languages, pieces, models
 
-    def predict(self, docs: DataFrame) -> DataFrame:
+    def background(self) -> np.ndarray:
+        """Piece probabilities of text in no particular language: half those of all languages mixed,
+        half the same for every piece.  A text in one of the languages is likelier under its own."""
+        return (self.models.mean(axis=0) + 1 / self.models.shape[1]) / 2
+
+    def predict(self, docs: DataFrame, reject_foreign: bool = False) -> DataFrame:
         """Add ``lang_pred`` and ``score`` (its posterior probability) from the whole text alone.
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text when no
-        language was learned; ties go to the first language by name.  Rows and other columns stay;
-        columns named like the added ones are replaced.
+        language was learned; ties go to the first language by name.  With ``reject_foreign`` so is a
+        text that is clearly likelier under :meth:`background` than in one learned language or a mix
+        of them.  Rows and other columns stay; columns named like the added ones are replaced.
         """
-        shared = docs.sparkSession.sparkContext.broadcast((self.languages, self.pieces, self.models))
+        reject_foreign = reject_foreign and bool(self.languages)
+        models = np.vstack([self.models, self.background()]) if reject_foreign else self.models
+        shared = docs.sparkSession.sparkContext.broadcast((self.languages, self.pieces, models))
 
         def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             languages, pieces, models = shared.value
@@ -150,11 +160,18 @@ class LanguageModel:
                 for lo, hi in blocks(utf8(texts)[1], WORD_BLOCK_BYTES):
                     words, codes, starts = distinct_words(_one_line(texts[lo:hi]))
                     table = score(words)
+                    if reject_foreign:  # each word in any of the languages
+                        mixed = np.logaddexp.reduce(table[:, :-2], axis=1) - math.log(len(languages))
+                        table = np.insert(table, -1, mixed, axis=1)
                     sums = np.stack([np.concatenate([[0], np.cumsum(c[codes])])[starts] for c in table.T])
                     sums = np.diff(sums, axis=1).T
                     likely, runs = sums[:, :-1], np.rint(sums[:, -1])
                     if not languages:
                         likely, runs = np.zeros((hi - lo, 1)), np.zeros(hi - lo)
+                    if reject_foreign:
+                        likely, foreign, mixed = likely[:, :-2], likely[:, -2], likely[:, -1]
+                        known = np.maximum(likely.max(axis=1), mixed)
+                        runs = np.where(foreign > known + FOREIGN_EVIDENCE, 0, runs)
                     top = likely.argmax(axis=1)
                     chance = 1 / np.exp(likely - likely.max(axis=1, keepdims=True)).sum(axis=1)
                     best.append(np.where(runs > 0, top, len(languages)))

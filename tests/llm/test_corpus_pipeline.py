@@ -1,5 +1,7 @@
 """Stages keep clean documents, and each decision takes effect; the secret is made up."""
 
+import random
+
 from corpora import frame
 from test_language_id import texts
 
@@ -36,3 +38,17 @@ def test_repeated_and_null_ids(spark):
     assert sorted(r["text"].strip() for r in exact.collect()) == sorted([one, two, three, four, near, near + " tion"])
     kept = corpus_pipeline.distinct_contents(spark, docs, "")
     assert sorted(r["text"].strip() for r in kept.collect()) == sorted([one, two, three, four, near])
+
+
+def test_unlearned_languages(spark):
+    clean = [(i, t, lang) for i, lang, t in texts(3, 1500)]
+    short = [(5000, "Schung einkeit.", None), (5001, "The tion ould", None), (5002, "Eaument queoux", None),
+             (5003, " ".join(t for _, t, _ in clean[:12]), None)]  # several languages
+    rng = random.Random(4)  # made-up junk
+    junk = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(30))
+    foreign = [(6000, "Все люди рождаются свободными и равными в своём достоинстве и правах.", None),
+               (6001, "人人生而自由，在尊严和权利上一律平等。他们赋有理性和良心，并应以兄弟关系的精神相对待。", None), (6002, junk, None),
+               (6003, "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.", None)]
+    docs = frame(spark, clean + short + foreign, "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {r[0] for r in clean + short}
