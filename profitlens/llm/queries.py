@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitlens.llm import (exact_dedup, fingerprints, language_id, near_duplicates, packing,
-                            piece_encoding, repeated_spans, secret_scan, sharding, url_filter)
+from profitlens.llm import (exact_dedup, fill_in_middle, filter_audit, fingerprints, language_id,
+                            near_duplicates, packing, piece_encoding, repeated_spans, secret_scan,
+                            sharding, url_filter, vector_search)
 from profitlens.llm.storage import saved
 
 SHARDS = 8
@@ -36,10 +37,11 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Where the documents hold secrets."""
     found = secret_scan.find_secrets(documents(spark, root))
-    counts = {f"n_{kind}": F.size(F.filter("base_spans", lambda s, k=k: s["kind"] == k)).cast("long")
-              for k, kind in enumerate(secret_scan.KINDS[:3])}
+    kinds = F.transform("base_spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}")
+              for k, kind in enumerate(secret_scan.KINDS[:3])]
     return found.select(
-        "doc_id", *[n.alias(name) for name, n in counts.items()],
+        "doc_id", *counts,
         F.sha2(secret_scan.span_list(F.col("base_spans")), 256).alias("base_sha256"),
         secret_scan.span_list(F.col("spans")).alias("spans"))
 
@@ -94,3 +96,23 @@ def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters remove per language, at every step of every order."""
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    return filter_audit.audit_filters(documents(spark, root), labels)
+
+
+def middles_moved(spark: SparkSession, root: str) -> DataFrame:
+    """Half of all documents with their middle moved to the end, and the texts rebuilt from them."""
+    moved = fill_in_middle.fill_in_middle(documents(spark, root))
+    digests = moved.withColumn("output_sha256", F.sha2("output", 256))
+    return fill_in_middle.restore_texts(digests).withColumn(
+        "restored_sha256", F.sha2("text", 256)).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best other vectors for every fiftieth one."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet")
+    return vector_search.search(vectors, F.col("vec_id") % 50 == 0, k=5)
