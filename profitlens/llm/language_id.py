@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
@@ -20,10 +21,12 @@ UNDETERMINED = "und"
 FIT_DOCUMENTS = 1000
 #: Rounds of expectation maximisation.
 FIT_ROUNDS = 3
-#: Longer runs of letters are scored in stretches of this length.
-LONGEST = 40
-#: Words whose scores a Python worker keeps.
-CACHED_WORDS = 500_000
+#: The models are fitted on runs of letters of at most this length; longer ones count in parts.
+FIT_LETTERS = 40
+#: Letters after which the sums of a long run are scaled, so that they stay within a double.
+STRETCH = 40
+#: Words whose scores a task keeps.
+CACHED_WORDS = 200_000
 #: How much likelier, as a logarithm, a text must be in no learned language to count as foreign.
 FOREIGN_EVIDENCE = 10.0
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -49,32 +52,27 @@ class Segmenter:
             self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
         self.unknown = len(pieces)
+        self.longest = max(map(len, pieces), default=1)
 
-    def edges(self, word: str) -> list[list[tuple[int, int]]]:
-        """For every end in the word, the pieces that end there, each with its start; a letter that
-        is no piece is an unknown one."""
+    def edges(self, word: str) -> Iterator[list[tuple[int, int]]]:
+        """For every end in the word, in order, the pieces that end there, each with its length; a letter
+        that is no piece is an unknown one."""
         marked = "▁" + word
-        ends: list[list[tuple[int, int]]] = [[] for _ in marked]
-        for end, (piece, length) in self.automaton.iter(marked):
-            ends[end].append((piece, end + 1 - length))
-        for i, found in enumerate(ends):
-            if not any(start == i for _, start in found):
-                found.append((self.unknown, i))
-        return ends
-
-
-def stretches(word: str) -> Iterator[str]:
-    """Runs of letters of a word in small letters, cut where they are very long."""
-    for run in LETTERS.findall(word.lower()):
-        for i in range(0, len(run), LONGEST):
-            yield run[i:i + LONGEST]
+        found: list[tuple[int, int]] = []
+        at = 0
+        for end, match in chain(self.automaton.iter(marked), [(len(marked), None)]):
+            while at < end:
+                yield found if any(n == 1 for _, n in found) else [*found, (self.unknown, 1)]
+                found, at = [], at + 1
+            found.append(match)
 
 
 def fit_unigrams(words: list[str], counts: list[int], pieces: list[str]) -> np.ndarray:
     """Piece probabilities (the last: an unknown letter) that make the words likely, summed over all
     segmentations: expected piece counts are taken and normalised in turns, and smoothed by a half."""
     segmenter = Segmenter(pieces)
-    lattices = [(segmenter.edges(w), n) for w, n in zip(words, counts)]
+    lattices = [([[(piece, end + 1 - length) for piece, length in found]
+                  for end, found in enumerate(segmenter.edges(w))], n) for w, n in zip(words, counts)]
     p = np.full(len(pieces) + 1, 1 / (len(pieces) + 1)).tolist()
     for _ in range(FIT_ROUNDS):
         expected = [0.5] * len(p)
@@ -104,13 +102,16 @@ class WordScorer:
         self.known: dict[str, np.ndarray] = {}
 
     def _score(self, run: str) -> list[float]:
-        ends = self.segmenter.edges(run)
-        scores = []
-        for language in self.languages:
-            forward = [1.0]
-            for found in ends:
-                forward.append(sum([forward[start] * self.models[piece][language] for piece, start in found]))
-            scores.append(math.log(forward[-1]))
+        """The logarithm of the sum over all segmentations, for each language."""
+        scores = [0.0 for _ in self.languages]
+        forwards = [[1.0] for _ in self.languages]
+        for ends in batched(self.segmenter.edges(run), STRETCH):
+            for language, forward in enumerate(forwards):
+                for found in ends:
+                    forward.append(sum([forward[-n] * self.models[piece][language] for piece, n in found]))
+                scale = forward[-1]
+                scores[language] += math.log(scale)
+                forwards[language] = [x / scale for x in forward[-self.segmenter.longest:]]
         return scores
 
     def __call__(self, words: list[str]) -> np.ndarray:
@@ -119,8 +120,7 @@ class WordScorer:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         for row, word in enumerate(words):
-            for run in ([word] if word.isalpha() and word.islower() and len(word) <= LONGEST
-                        else stretches(word)):
+            for run in [word] if word.isalpha() and word.islower() else LETTERS.findall(word.lower()):
                 if run not in self.known:
                     self.known[run] = np.array([*self._score(run), 1.0])
                 out[row] += self.known[run]
@@ -204,7 +204,7 @@ def fit(labelled: DataFrame, model: bytes | None = None, documents: int = FIT_DO
     draw = F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1 << 30)) / (1 << 30)
     sample = known.join(F.broadcast(sizes), "lang").where(draw * F.col("count") < documents)
     words = sample.select("lang", F.explode(F.regexp_extract_all(
-        F.lower("text"), F.lit(r"\p{L}{1,%d}" % LONGEST), F.lit(0))).alias("word"))
+        F.lower("text"), F.lit(r"\p{L}{1,%d}" % FIT_LETTERS), F.lit(0))).alias("word"))
 
     def estimate(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
         p = fit_unigrams(own["word"].tolist(), own["count"].tolist(), pieces)

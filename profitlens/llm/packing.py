@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import bisect
-import functools
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import combinations_with_replacement
@@ -21,8 +20,8 @@ from profitlens.llm.vocabulary import (WORD_BLOCK_BYTES, distinct_words, encode_
 CAPACITY = 2048
 #: Equal-cardinality groups that the lengths of large pieces are rounded up to.
 GROUPS = 40
-#: Words whose ids a Python worker keeps.
-CACHED_WORDS = 800_000
+#: Words whose ids a task keeps.
+CACHED_WORDS = 200_000
 
 ASCII = np.arange(256)
 LETTER = np.isin(ASCII, list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
@@ -84,11 +83,6 @@ def loosened(texts: pa.Array) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(starts), pa.py_buffer(spaced))
 
 
-@functools.lru_cache(maxsize=1)
-def word_encoder(model: bytes) -> WordEncoder:
-    return WordEncoder(model)
-
-
 def cut_into_pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = 0,
                     model: bytes | None = None) -> DataFrame:
     """Tokenise documents, end each with ``end_id`` and cut those longer than ``capacity``.
@@ -99,7 +93,7 @@ def cut_into_pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = 0,
     shared = docs.sparkSession.sparkContext.broadcast(model or vocabulary_file("word_bpe_49k.json"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(shared.value)
+        encode = WordEncoder(shared.value)
         for batch in batches:
             texts, docs = batch.column("text"), batch.column("doc_id")
             for lo, hi in blocks(utf8(texts)[1], WORD_BLOCK_BYTES):
@@ -122,6 +116,32 @@ def cut_into_pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = 0,
         cut, f"doc_id {kind}, piece int, start long, length long, ids binary")
 
 
+def pattern_counts(patterns: list[tuple[int, ...]], amount: dict[int, int]) -> list[tuple[tuple[int, ...], int]]:
+    """How often to use each of few patterns so that the fewest sequences hold ``amount`` of each size.
+
+    The simplex method: starting from patterns of one size alone, the pattern whose sizes are worth the
+    most takes the place of one in use, until none is worth more than the sequence it fills.  Fractions
+    are dropped.
+    """
+    sizes = sorted(amount)
+    if not sizes:
+        return []
+    content = np.array([[p.count(s) for s in sizes] for p in patterns], float)
+    alone = (content > 0).sum(axis=1) == 1
+    used = (content * alone[:, None]).argmax(axis=0)
+    need = np.array([amount[s] for s in sizes], float)
+    for _ in range(100 * len(sizes)):
+        times = np.linalg.solve(content[used].T, need)
+        worth = content @ np.linalg.solve(content[used], np.ones(len(sizes)))
+        best = worth.argmax()
+        if worth[best] < 1 + 1e-9:
+            break
+        change = np.linalg.solve(content[used].T, content[best])
+        limits = np.divide(times, change, out=np.full(len(times), np.inf), where=change > 1e-9)
+        used[limits.argmin()] = best
+    return [(patterns[i], int(n + 1e-6)) for i, n in zip(used, times) if n + 1e-6 >= 1]
+
+
 class Plan:
     """Which lengths go together, for a corpus known by how many pieces it has of each length.
 
@@ -149,8 +169,11 @@ class Plan:
         self.open[room].append((lengths, count))
 
     def _place_large(self, counts: dict[int, int], groups: int) -> None:
-        """Round lengths up within groups, fill sequences by the fullest patterns of the few rounded
-        lengths, and put the actual lengths in."""
+        """Round lengths up within groups, fill sequences by patterns of the few rounded lengths, and
+        put the actual lengths in.
+
+        A linear programme says how often to use each pattern; what its fractions leave over goes into
+        the fullest patterns that are still possible."""
         left = [[n, counts[n]] for n in sorted(counts)]
         share = -(-sum(counts.values()) // groups)
         members: dict[int, list[tuple[int, int]]] = {}
@@ -167,8 +190,10 @@ class Plan:
         amount = {size: sum(c for _, c in own) for size, own in members.items()}
         patterns = [p for k in (1, 2, 3) for p in combinations_with_replacement(sorted(members), k)
                     if sum(p) <= self.capacity]
-        for pattern in sorted(patterns, key=lambda p: (-sum(p), len(p))):
-            times = min(amount[s] // pattern.count(s) for s in set(pattern))
+        wanted = [*pattern_counts(patterns, amount), *(
+            (p, sum(amount.values())) for p in sorted(patterns, key=lambda p: (-sum(p), len(p))))]
+        for pattern, times in wanted:
+            times = min(times, *(amount[s] // pattern.count(s) for s in set(pattern)))
             for s in pattern:
                 amount[s] -= times
             while times:

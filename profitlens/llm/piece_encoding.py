@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import heapq
 from collections.abc import Iterator
 
@@ -15,8 +14,8 @@ from profitlens.llm.text import blocks, utf8
 from profitlens.llm.vocabulary import (WORD_BLOCK_BYTES, distinct_words, encode_words, spread,
                                        vocabulary_file)
 
-#: Words whose ids a Python worker keeps.
-CACHED_WORDS = 600_000
+#: Words whose ids a task keeps.
+CACHED_WORDS = 200_000
 SPACE = "▁"
 #: Stands before each run of spaces while a text is cut there.
 CUT = "\x01"
@@ -159,11 +158,6 @@ def _spaced(texts: pa.Array) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(starts), pa.py_buffer(marked))
 
 
-@functools.lru_cache(maxsize=1)
-def piece_codec(model: bytes) -> PieceCodec:
-    return PieceCodec(model)
-
-
 def encode_documents(docs: DataFrame, model: bytes | None = None) -> DataFrame:
     """Encode every whole text, with begin and end ids, and decode the ids again.
 
@@ -174,7 +168,7 @@ def encode_documents(docs: DataFrame, model: bytes | None = None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model or vocabulary_file("piece_bpe_32k.model"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = piece_codec(shared.value)
+        codec = PieceCodec(shared.value)
         begin, end = (np.array([i], "<u4").tobytes() for i in (codec.begin, codec.end))
         for batch in batches:
             texts = batch.column("text")

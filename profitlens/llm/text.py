@@ -19,13 +19,15 @@ _powers = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for i below ``n`` or more."""
-    have = _powers.get(base)
-    if have is None or len(have) < n:
-        have = np.full(max(n, BLOCK_BYTES + 1024), base, np.uint64)
-        have[0] = 1
-        _powers[base] = have = np.multiply.accumulate(have)
-    return have
+    """``base ** i`` modulo 2**64 for i below ``n`` or more; kept for blocks, not for longer texts."""
+    if base in _powers and len(_powers[base]) >= n:
+        return _powers[base]
+    out = np.full(max(n, BLOCK_BYTES + 1024), base, np.uint64)
+    out[0] = 1
+    np.multiply.accumulate(out, out=out)
+    if n <= BLOCK_BYTES + 1024:
+        _powers[base] = out
+    return out
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,9 +1,13 @@
 """Languages of held-out documents are recognised; the words are made up for the test."""
 
+import math
 import random
 
+import numpy as np
+
 from corpora import frame
-from profitlens.llm.language_id import LanguageModel, fit, letter_pieces
+from profitlens.llm import language_id
+from profitlens.llm.language_id import LanguageModel, WordScorer, fit, letter_pieces
 from profitlens.llm.vocabulary import vocabulary_file
 
 SYLLABLES = {"de": ["sch", "ung", "ein", "keit", "über"], "en": ["the", "ing", "tion", "wh", "ould"],
@@ -43,10 +47,32 @@ def test_forward_sum_covers_all_segmentations():
     pieces = ["▁a", "a", "b", "ab", "▁ab"]
     p = fit_unigrams(["ab", "b"], [3, 1], pieces)
     assert abs(p.sum() - 1) < 1e-9 and p[4] > p[5]
-    ends = Segmenter(pieces).edges("ab")
-    ways = [1] + [0] * len(ends)
-    for end, found in enumerate(ends):
-        ways[end + 1] = sum(ways[start] for _, start in found)
+    ways = [1]
+    for found in Segmenter(pieces).edges("ab"):
+        ways.append(sum(ways[-length] for _, length in found))
     assert ways[-1] == 4  # ▁ab, ▁a b, ▁ ab, ▁ a b
     assert all(x.strip("▁").isalpha() for x in letter_pieces(vocabulary_file("piece_bpe_32k.model")))
     assert LanguageModel([], [], p).languages == []
+
+
+def all_segmentations(word, pieces, p):
+    """The sum over every way to cut a marked word, each letter that is no piece counting as unknown."""
+    if not word:
+        return 1.0
+    known = {piece: p[i] for i, piece in enumerate(pieces)}
+    own = known.get(word[0], p[-1]) * all_segmentations(word[1:], pieces, p)
+    return own + sum(known[word[:n]] * all_segmentations(word[n:], pieces, p)
+                     for n in range(2, len(word) + 1) if word[:n] in known)
+
+
+def test_scores_equal_all_segmentations_at_any_length(monkeypatch):
+    pieces = ["▁a", "a", "ab", "b", "bab", "▁abab"]
+    models = np.random.default_rng(1).dirichlet(np.ones(len(pieces) + 1), 2)
+    runs = ["a", "ab", "ababbabac", "babababab"]
+    for stretch in (40, 3):
+        monkeypatch.setattr(language_id, "STRETCH", stretch)
+        table = WordScorer(pieces, models)(runs)
+        for row, run in zip(table, runs):
+            assert np.allclose(row, [*(math.log(all_segmentations("▁" + run, pieces, m)) for m in models), 1])
+    long, longer = WordScorer(pieces, models)(["ab" * 50_000, "ab" * 100_000])[:, 0]
+    assert abs(longer / long - 2) < 1e-3

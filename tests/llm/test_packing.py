@@ -51,3 +51,9 @@ def test_plan_places_every_length():
             for n in lengths:
                 used[n] = used.get(n, 0) + times
         assert used == counts
+
+
+def test_patterns_are_chosen_together():
+    # The fullest pattern, 945 and two of 551, would leave 1100 alone: 600 sequences.
+    plan = Plan({1100: 300, 945: 300, 551: 600})
+    assert sum(times for _, times in [*plan.full, *(x for same in plan.open.values() for x in same)]) == 500
