@@ -8,12 +8,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from profitlens.llm.storage import saved, with_row_key
-from profitlens.llm.text import BYTE_VALUES, blocks, mix, prefix_hashes, span_hashes, utf8
+from profitlens.llm.text import BYTE_VALUES, mix, prefix_hashes, segments, span_hashes, utf8
 
 #: Bytes of a string whose repetition counts.
 LENGTH = 400
+#: Bits of a number that hold a place in a text; the bits above hold part of a hash.
+PLACE_BITS = 40
 
 
 def _least_ahead(values: np.ndarray, width: int) -> np.ndarray:
@@ -27,12 +30,19 @@ def _least_ahead(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(ahead[:n], behind[width - 1:width - 1 + n])
 
 
+def _digests(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes themselves, which confirm what equal polynomial hashes suggest."""
+    view = memoryview(data)
+    return np.fromiter((xxh3_64_intdigest(view[a:b]) for a, b in zip(start.tolist(), end.tolist())),
+                       np.uint64, len(start))
+
+
 def find_tiles(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Neighbouring strings of ``length`` bytes that share an anchor, as one tile each.
 
     The anchor of a string is that of its inner spans whose hash is the smallest, so equal strings
     have equal anchors in equal places.  Returns for each tile its text's row, where it starts in
-    the text, how many strings start in it, the hash of its anchor and that of all its bytes.
+    the text, how many strings start in it, the hash of its anchor and a digest of all its bytes.
     """
     inner = length * 16 // 25
     width = length - inner + 1
@@ -41,7 +51,7 @@ def find_tiles(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.nd
     prefix = prefix_hashes(BYTE_VALUES[data])
     at = np.arange(len(data) - inner + 1)
     spans = mix(span_hashes(prefix, at, at + inner))
-    place = np.uint64((1 << 28) - 1)
+    place = np.uint64((1 << PLACE_BITS) - 1)
     anchor = (_least_ahead((spans & ~place) | at.astype(np.uint64), width) & place).astype(np.int64)
     room = np.maximum(np.diff(starts) - length + 1, 0)  # strings that start in each text
     row = np.repeat(np.arange(len(room)), room)
@@ -52,17 +62,28 @@ def find_tiles(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.nd
     new = np.flatnonzero(new)
     count = np.diff(np.append(new, len(row)))
     first = string[new]
-    whole = mix(span_hashes(prefix, first, first + count - 1 + length))
-    return row[new], first - starts[row[new]], count, spans[anchor[new]], whole
+    return (row[new], first - starts[row[new]], count, spans[anchor[new]],
+            _digests(data, first, first + count - 1 + length))
 
 
-def _spread_copies(key: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of which all but the first of equal values are replaced by keys of their own, and which
-    values occur more than once.  What repeats within a block of texts is thus known before anything
-    is shuffled, and sends one row to where its key is looked for elsewhere."""
-    _, first, group, count = np.unique(value, return_index=True, return_inverse=True, return_counts=True)
+def _spread_copies(key: np.ndarray, value: np.ndarray, row: np.ndarray, start: np.ndarray,
+                   count: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What a block of texts has to send of its runs of strings: which runs, how many strings each
+    then has, their keys, and whether they are known to repeat.
+
+    Of runs with equal values all but the first are known to repeat and get keys of their own, so one
+    row goes to where the key is looked for elsewhere.  Such runs are joined where they follow each
+    other, as they do all along a text that repeats itself.
+    """
+    _, first, group, copies = np.unique(value, return_index=True, return_inverse=True, return_counts=True)
     at = np.arange(len(key), dtype=np.uint64)
-    return np.where(first[group] == at, key, mix(key + mix(at + np.uint64(1)))), count[group] > 1
+    later = first[group] != at
+    follows = np.zeros(len(key), bool)
+    follows[1:] = later[1:] & later[:-1] & (row[1:] == row[:-1]) & (start[1:] == start[:-1] + count[:-1])
+    sent = np.flatnonzero(~follows)
+    joined = np.add.reduceat(count, sent) if len(sent) else count
+    key = np.where(later, mix(key + mix(at + np.uint64(1))), key)
+    return sent, joined, key[sent], copies[group[sent]] > 1
 
 
 def _runs(starts: np.ndarray, counts: np.ndarray, length: int) -> list[tuple[int, int]]:
@@ -93,31 +114,39 @@ def _repeated(docs: DataFrame, length: int) -> DataFrame:
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, starts = utf8(batch.column("text"))
-            for lo, hi in blocks(starts):
+            for lo, hi, first, end in segments(starts, length - 1):
                 row, start, count, anchor, tile = find_tiles(
-                    data[starts[lo]:starts[hi]], starts[lo:hi + 1] - starts[lo], length)
-                anchor, known = _spread_copies(anchor, tile)
+                    data[first:end], np.clip(starts[lo:hi + 1], first, end) - first, length)
+                sent, count, anchor, known = _spread_copies(anchor, tile, row, start, count)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("row_key").take(pa.array(row + lo)), pa.array(start), pa.array(count),
-                    pa.array(anchor.view(np.int64)), pa.array(tile.view(np.int64)), pa.array(known)],
+                    batch.column("row_key").take(pa.array(row[sent] + lo)),
+                    pa.array(start[sent] + first - starts[lo]), pa.array(count),
+                    pa.array(anchor.view(np.int64)), pa.array(tile[sent].view(np.int64)), pa.array(known)],
                     ["row_key", "start", "count", "anchor", "tile", "known"])
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, starts = utf8(batch.column("text"))
             runs = list(_run_arrays(batch))
-            for lo, hi in blocks(starts):
-                prefix = prefix_hashes(BYTE_VALUES[data[starts[lo]:starts[hi]]])
+            for lo, hi, begin, end in segments(starts, length - 1):
+                prefix = prefix_hashes(BYTE_VALUES[data[begin:end]])
                 row, first, count = (np.concatenate(x) for x in zip(*(
                     (np.full(len(runs[r][0]), r), *runs[r]) for r in range(lo, hi))))
-                at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+                first = first + starts[row] - begin  # runs may reach beyond this part of a long text
+                last = np.minimum(first + count, end - begin - length + 1)
+                first = np.maximum(first, 0)
+                count = np.maximum(last - first, 0)
+                place = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
                 row = np.repeat(row, count)
-                place = at + starts[row] - starts[lo]
                 string = mix(span_hashes(prefix, place, place + length))
-                string, known = _spread_copies(string, string)
+                digest = _digests(data[begin:end], place, place + length)
+                sent, count, string, known = _spread_copies(
+                    string, string ^ mix(digest), row, place, np.ones(len(place), np.int64))
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("row_key").take(pa.array(row)), pa.array(at),
-                    pa.array(string.view(np.int64)), pa.array(known)], ["row_key", "start", "string", "known"])
+                    batch.column("row_key").take(pa.array(row[sent])),
+                    pa.array(place[sent] + begin - starts[row[sent]]), pa.array(count),
+                    pa.array(string.view(np.int64)), pa.array(digest[sent].view(np.int64)), pa.array(known)],
+                    ["row_key", "start", "count", "string", "digest", "known"])
 
     found = docs.select("row_key", "text").mapInArrow(
         tiles, "row_key long, start long, count long, anchor long, tile long, known boolean")
@@ -132,11 +161,11 @@ def _repeated(docs: DataFrame, length: int) -> DataFrame:
     # Tiles that differ but share an anchor may share strings; of equal tiles one is enough.
     unsure = _by_row(sorted_tiles.where("mixed and not coalesce(before, false)"))
     hashed = docs.select("row_key", "text").join(unsure, "row_key").mapInArrow(
-        strings, "row_key long, start long, string long, known boolean")
-    equal = Window.partitionBy("string").orderBy("string")
-    single = hashed.withColumn("others", F.coalesce(F.lag("start").over(equal), F.lead("start").over(equal)))
-    return copies.unionByName(single.where("known or others is not null").select(
-        "row_key", "start", F.lit(1).cast("long").alias("count")))
+        strings, "row_key long, start long, count long, string long, digest long, known boolean")
+    equal = Window.partitionBy("string").orderBy("digest")
+    single = hashed.withColumn("same", F.greatest(
+        F.lag("digest").over(equal) == F.col("digest"), F.lead("digest").over(equal) == F.col("digest")))
+    return copies.unionByName(single.where("known or same").select("row_key", "start", "count"))
 
 
 def remove_repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -147,8 +176,8 @@ def remove_repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     document included, and overlapping ones count.  A null text is empty; shorter texts stay whole.
     Rows are told apart even where ``doc_id`` repeats or is null.  Other columns are ignored.
 
-    Suffixes are compared by polynomial hashes of their first ``length`` bytes and brought together
-    by Spark's external merge sort.  Most are never sorted: neighbouring ones are first compared as
+    Suffixes are compared by polynomial hashes of their first ``length`` bytes, confirmed by a digest
+    of these bytes, and brought together by Spark's external merge sort.  Most are never sorted: neighbouring ones are first compared as
     tiles around a common anchor, and only where tiles are alike in part, string by string.
     """
     rows = with_row_key(docs.select("doc_id", "text"), "rows")

@@ -51,6 +51,16 @@ def blocks(starts: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[tuple[int,
         row = end
 
 
+def segments(starts: np.ndarray, overlap: int) -> Iterator[tuple[int, int, int, int]]:
+    """Rows and bytes to work on at a time: :func:`blocks`, with a longer row in several parts that share
+    ``overlap`` bytes, so that every longer string starts in exactly one of them."""
+    for lo, hi in blocks(starts):
+        first, end = int(starts[lo]), int(starts[hi])
+        step = BLOCK_BYTES if hi == lo + 1 else max(1, end - first)
+        for at in range(first, max(end - overlap, first + 1), step):
+            yield lo, hi, at, min(at + step + overlap, end)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -18,6 +18,8 @@ def test_edits_and_likeness(spark):
         assert got[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
         assert got[i]["fingerprint"] == fingerprint(text).tobytes().hex()
         assert got[i]["near_next"] == likeness(fingerprint(text), fingerprint(after))
+        same = [a == b for a, b in zip(text.encode(), edited.encode())] + [False]
+        assert got[i]["same_start"] == same.index(False)
         if len(text) > 200:
             assert got[i]["near_edited"] > 0.4
 

@@ -3,10 +3,12 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from corpora import corpus, frame
 from profitlens.llm.repeated_spans import remove_repeated_spans
+from profitlens.llm.text import BLOCK_BYTES, BYTE_VALUES, prefix_hashes
 
 
 def brute_force(rows, length):
@@ -47,5 +49,27 @@ def test_repeated_and_null_ids(spark):
             (str(i), *want[k]) for k, i in enumerate(ids))
 
 
+def test_text_of_several_blocks(spark):
+    letters = np.random.default_rng(1).integers(97, 123, 9_000_000, np.uint8).tobytes().decode()
+    passage, edge = letters[:600].upper(), BLOCK_BYTES - 300
+    long = f"{letters[:edge]}1{passage}2{letters[edge:8_000_000]}3{passage}4{letters[8_000_000:]}"
+    got = {r["doc_id"]: r for r in remove_repeated_spans(
+        frame(spark, [(1, long), (2, f"5{passage}6"), (3, "x" * 9_000_000), (4, "short")])).collect()}
+    assert [s["start"] for s in got[1]["spans"]] == [edge + 1, 8_000_000 + 603]
+    assert bytes(got[1]["kept"]).decode() == long.replace(passage, "")
+    assert (got[2]["kept"], got[3]["kept"], got[4]["kept"]) == (b"56", b"", b"short")
+
+
+def test_strings_with_equal_polynomial_hashes(spark):
+    # Sums of signed powers like these vanish modulo 2**64 for every odd base.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    hashes = [prefix_hashes(BYTE_VALUES[np.frombuffer(t.encode(), np.uint8)])[-1] for t in (one, other)]
+    assert hashes[0] == hashes[1]
+    rows = [(1, one), (2, other)]
+    got = remove_repeated_spans(frame(spark, rows), 2048).collect()
+    assert {r["doc_id"]: bytes(r["kept"]).decode() for r in got} == dict(rows)
+
+
 def test_empty_table(spark):
     assert remove_repeated_spans(frame(spark, [])).count() == 0
