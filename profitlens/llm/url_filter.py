@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profitlens.llm.storage import join_groups, saved
 
-#: Path segments that are told apart; what follows them counts as one more.
-DEPTH = 4
 #: A segment that fewer of its siblings' URLs have is generalised.
 LEAST_SHARE = 0.05
 #: Weight of the overall share of blocked URLs in a template's own.
@@ -41,33 +39,58 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _templates(paths: DataFrame) -> DataFrame:
-    """Add ``template`` to rows of ``host``, ``segments``, ``n``: walk down each host's tree, and
-    turn segments with digits, and those that few of the URLs below a node have, into wildcards."""
-    rows = paths.withColumn("template", F.lit(""))
-    for level in range(DEPTH + 1):
-        segment = F.get("segments", F.lit(level))
-        rows = rows.withColumn("_segment", F.regexp_replace(segment, r"^.*[0-9].*$", "*"))
-        nodes = rows.where("_segment is not null").groupBy("host", "template", "_segment").agg(
-            F.sum("n").alias("_n"))
-        siblings = Window.partitionBy("host", "template")
-        kept = nodes.withColumn("_all", F.sum("_n").over(siblings)).where(
-            F.col("_n") >= LEAST_SHARE * F.col("_all")).select(
-            "host", "template", "_segment", F.lit(True).alias("_kept"))
-        rows = rows.join(kept, ["host", "template", "_segment"], "left").withColumn(
-            "template", F.when(F.col("_segment").isNull(), F.col("template")).otherwise(F.concat(
-                "template", F.lit("/"), F.when(F.col("_kept"), F.col("_segment")).otherwise("*"))))
-        rows = rows.drop("_segment", "_kept")
-    return rows
+    """``_key``, ``host`` and ``template`` of rows with ``_key``, ``host``, ``segments`` and ``n``.
+
+    A path's template has a wildcard for every segment that few of the URLs below the same branch of the
+    host's tree have.  All levels are judged at once: each path gives a row for each of its segments.
+    """
+    below = F.array_join(F.slice("segments", F.lit(1), F.col("level")), "/")
+    steps = paths.select("_key", "host", "n", "segments", F.posexplode("segments").alias("level", "segment"))
+    steps = steps.select("_key", "host", "n", "level", "segment", below.alias("branch"))
+    node = ["host", "level", "branch"]
+    nodes = steps.groupBy(*node, "segment").agg(F.sum("n").alias("here"))
+    kept = nodes.join(steps.groupBy(*node).agg(F.sum("n").alias("all")), node).where(
+        F.col("here") >= LEAST_SHARE * F.col("all")).select(*node, "segment", F.lit(True).alias("kept"))
+    named = steps.join(kept, [*node, "segment"], "left").groupBy("_key", "host").agg(F.array_sort(F.collect_list(
+        F.struct("level", F.when(F.col("kept"), F.col("segment")).otherwise("*").alias("name")))).alias("steps"))
+    return named.select("_key", "host", F.col("steps.name").alias("template"))
+
+
+def _purity(own: DataFrame, prior: float) -> DataFrame:
+    """``share``, the smoothed share of blocked URLs, for rows of ``host``, ``template``, ``l`` (labelled
+    URLs) and ``b`` (blocked ones).
+
+    At every level, templates that differ in that segment alone form a family.  A template whose share is
+    statistically like that of a family is merged into it, and into the one with most labels if several
+    fit; templates without labels go by their family's.
+    """
+    def smoothed(b: str, labelled: str) -> Column:
+        return (F.col(b) + PRIOR_WEIGHT * prior) / (F.col(labelled) + PRIOR_WEIGHT)
+
+    def opened(template: Column, level: Column) -> Column:
+        return F.transform(template, lambda name, i: F.when(i == level, "*").otherwise(name))
+
+    levels = own.select("*", F.posexplode("template").alias("level", "name"))
+    members = levels.select("*", opened(F.col("template"), F.col("level")).alias("family"))
+    pooled = members.groupBy("host", "level", "family").agg(F.sum("l").alias("fl"), F.sum("b").alias("fb"))
+    share = smoothed("fb", "fl")
+    error = F.sqrt(share * (1 - share) / (F.col("l") + 1))
+    similar = members.join(pooled.where("fl > 0"), ["host", "level", "family"]).where(
+        F.abs(smoothed("b", "l") - share) <= SIMILAR * error)
+    merged = similar.groupBy("host", "template").agg(
+        F.max(F.struct("fl", "level", share.alias("share")))["share"].alias("pooled"))
+    return own.join(merged, ["host", "template"], "left").select(
+        "host", "template", F.coalesce("pooled", smoothed("b", "l")).alias("share"))
 
 
 def judge_urls(pages: DataFrame, allow: list[str], block: list[str]) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``) to rows with a ``url``.
 
     The longest rule that fits decides.  Other URLs are judged by their host's tree of path
-    templates: URLs that rules decide are its labels, branches that differ in one segment and whose
-    labels are statistically alike are merged, and a template is rejected when its share of blocked
-    URLs, smoothed by the overall share, is ``REJECTED`` or more.  Without labels a template is
-    allowed.  A URL that is null or has no ``://`` has an empty host and path.  Rows and other
+    templates: URLs that rules decide are its labels, branches that differ in one segment at any level
+    and whose labels are statistically alike are merged, and a template is rejected when its share of
+    blocked URLs, smoothed by the overall share, is ``REJECTED`` or more.  Without labels of its own or
+    of its branches a template goes by the overall share.  A URL that is null or has no ``://`` has an empty host and path.  Rows and other
     columns stay; columns named like the added ones are replaced.
     """
     verdicts = dict.fromkeys(allow, "allow") | dict.fromkeys(block, "block")
@@ -75,7 +98,7 @@ def judge_urls(pages: DataFrame, allow: list[str], block: list[str]) -> DataFram
     ruled = pages.drop("host", "path", "rule", "verdict").withColumns({"host": host, "path": path})
     ruled = ruled.withColumn("rule", longest_rule(F.col("host"), F.col("path"), verdicts))
     blocked = reduce(lambda a, r: a | (F.col("rule") == r), block, F.lit(False))
-    segments = F.split(F.regexp_replace("path", r"^/|/$", ""), "/", DEPTH + 1)
+    segments = F.split(F.regexp_replace("path", r"^/|/$", ""), "/")
     # Segments with digits are variable in any tree, so paths that differ only there are one.
     segments = F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
     keyed = ruled.withColumn("_key", F.struct("host", segments.alias("segments")))
@@ -86,15 +109,9 @@ def judge_urls(pages: DataFrame, allow: list[str], block: list[str]) -> DataFram
     prior = (total[2] or 0) / max(1, total[1] or 0)
 
     tree = saved(_templates(paths), "templates")
-    own = tree.groupBy("host", "template").agg(F.sum("labelled").alias("l"), F.sum("blocked").alias("b"))
-    # The same template with its first segment open: its siblings.
-    family = Window.partitionBy("host", F.regexp_replace("template", r"^/[^/]*", "/*"))
-    share = (F.col("b") + PRIOR_WEIGHT * prior) / (F.col("l") + PRIOR_WEIGHT)
-    pooled = (F.sum("b").over(family) + PRIOR_WEIGHT * prior) / (F.sum("l").over(family) + PRIOR_WEIGHT)
-    error = F.sqrt(pooled * (1 - pooled) / (F.col("l") + 1))
-    purity = own.select("host", "template", F.when(
-        F.abs(share - pooled) <= SIMILAR * error, pooled).otherwise(share).alias("share"))
-    judged = saved(tree.join(purity, ["host", "template"]).select(
+    own = saved(paths.drop("host").join(tree, "_key").groupBy("host", "template").agg(
+        F.sum("labelled").alias("l"), F.sum("blocked").alias("b")), "branches")
+    judged = saved(tree.join(_purity(own, prior), ["host", "template"]).join(paths.select("_key", "n"), "_key").select(
         "_key", "n", F.when(F.col("share") >= REJECTED, "block").otherwise("allow").alias("_judged")), "judged")
 
     by_rule = F.when(F.col("rule").isNotNull(), F.when(blocked, "block").otherwise("allow"))

@@ -46,3 +46,10 @@ def test_odd_tables(spark):
     assert judge_urls(frame(spark, [], SCHEMA), ALLOW, BLOCK).count() == 0
     clash = frame(spark, [("http://a.org/", 1, "x"), ("http://a.org/", 1, "x")], "url string, host int, rule string")
     assert [r["verdict"] for r in judge_urls(clash, ALLOW, BLOCK).collect()] == ["allow", "allow"]
+
+
+def test_merges_branches_below_the_first_segment(spark):
+    urls = [f"http://s.net/{path}/sale/{i}" for path in ("shop/red", "shop/blue", "info/red") for i in range(60)]
+    docs = frame(spark, list(enumerate(urls)), SCHEMA)
+    got = judge_urls(docs, ["s.net/info/"], ["s.net/shop/red/"]).collect()
+    assert {r["url"] for r in got if r["verdict"] == "block"} == set(urls[:120])
