@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from profitlens.llm.text import BYTE_VALUES, mix, prefix_hashes, span_hashes
+from profitlens.llm.text import BYTE_VALUES, frees_memory, mix, prefix_hashes, span_hashes
 
 #: Bytes in a span.
 SPAN = 8
@@ -120,6 +120,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
+    @frees_memory
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
         for batch in batches:

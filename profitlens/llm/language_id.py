@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profitlens.llm.text import blocks, utf8
+from profitlens.llm.text import blocks, frees_memory, utf8
 from profitlens.llm.vocabulary import WORD_BLOCK_BYTES, distinct_words, vocabulary_file
 
 UNDETERMINED = "und"
@@ -25,8 +25,8 @@ FIT_ROUNDS = 3
 FIT_LETTERS = 40
 #: Letters after which the sums of a long run are scaled, so that they stay within a double.
 STRETCH = 40
-#: Words whose scores a task keeps.
-CACHED_WORDS = 200_000
+#: Letters of shorter runs that are scored together.
+BATCH_LETTERS = 100_000
 #: How much likelier, as a logarithm, a text must be in no learned language to count as foreign.
 FOREIGN_EVIDENCE = 10.0
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -49,10 +49,11 @@ class Segmenter:
 
         self.automaton = ahocorasick.Automaton()
         for i, piece in enumerate(pieces):
-            self.automaton.add_word(piece, (i, len(piece)))
+            self.automaton.add_word(piece, i)
         self.automaton.make_automaton()
         self.unknown = len(pieces)
-        self.longest = max(map(len, pieces), default=1)
+        self.lengths = np.array([*map(len, pieces), 1])
+        self.longest = int(self.lengths.max())
 
     def edges(self, word: str) -> Iterator[list[tuple[int, int]]]:
         """For every end in the word, in order, the pieces that end there, each with its length; a letter
@@ -64,7 +65,18 @@ class Segmenter:
             while at < end:
                 yield found if any(n == 1 for _, n in found) else [*found, (self.unknown, 1)]
                 found, at = [], at + 1
-            found.append(match)
+            if match is not None:
+                found.append((match, int(self.lengths[match])))
+
+    def steps(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The same for marked words with a space after each: all ends in order, and their pieces."""
+        found = np.fromiter(chain.from_iterable(self.automaton.iter(text)), np.int64).reshape(-1, 2)
+        letters = np.frombuffer(text.encode("utf-32-le"), "<u4") != ord(" ")
+        letters[found[self.lengths[found[:, 1]] == 1, 0]] = False
+        unknown = np.flatnonzero(letters)
+        ends = np.concatenate([found[:, 0], unknown])
+        order = np.argsort(ends, kind="stable")
+        return ends[order], np.concatenate([found[:, 1], np.full(len(unknown), self.unknown)])[order]
 
 
 def fit_unigrams(words: list[str], counts: list[int], pieces: list[str]) -> np.ndarray:
@@ -93,37 +105,63 @@ def fit_unigrams(words: list[str], counts: list[int], pieces: list[str]) -> np.n
 
 
 class WordScorer:
-    """Log-likelihood of words under every language's model."""
+    """Log-likelihood of words under every language's model, summed over all segmentations."""
 
     def __init__(self, pieces: list[str], models: np.ndarray):
-        self.segmenter = Segmenter(pieces)
-        self.models = [tuple(row) for row in models.T.tolist()]  # by piece
-        self.languages = range(len(models))
-        self.known: dict[str, np.ndarray] = {}
-
-    def _score(self, run: str) -> list[float]:
-        """The logarithm of the sum over all segmentations, for each language."""
-        scores = [0.0 for _ in self.languages]
-        forwards = [[1.0] for _ in self.languages]
-        for ends in batched(self.segmenter.edges(run), STRETCH):
-            for language, forward in enumerate(forwards):
-                for found in ends:
-                    forward.append(sum([forward[-n] * self.models[piece][language] for piece, n in found]))
-                scale = forward[-1]
-                scores[language] += math.log(scale)
-                forwards[language] = [x / scale for x in forward[-self.segmenter.longest:]]
+        self.segmenter, self.models = Segmenter(pieces), models
+
+    def _short(self, runs: list[str]) -> np.ndarray:
+        """A row per run.  The sums grow letter by letter in all runs at once."""
+        text = "▁" + " ▁".join(runs) + " "
+        ends, pieces = self.segmenter.steps(text)
+        size = np.array([len(run) + 2 for run in runs])
+        first = np.cumsum(size) - size
+        start = ends + 1 - self.segmenter.lengths[pieces]
+        depth = (np.arange(len(text)) - np.repeat(first, size))[ends]
+        order = np.argsort(depth, kind="stable")
+        forward = np.zeros((len(text), len(self.models)))  # sums before each letter
+        forward[first] = 1
+        chance = self.models.T
+        for own in np.split(order, np.flatnonzero(np.diff(depth[order])) + 1):
+            new = np.flatnonzero(np.diff(ends[own], prepend=-1))
+            forward[ends[own][new] + 1] = np.add.reduceat(forward[start[own]] * chance[pieces[own]], new)
+        return np.log(forward[first + size - 1])
+
+    def _long(self, run: str) -> np.ndarray:
+        """The same for a run of any length, a stretch at a time, each starting from sums near 1."""
+        scores = np.zeros(len(self.models))
+        forward = [np.ones(len(self.models))]
+        for stretch in batched(self.segmenter.edges(run), STRETCH):
+            for found in stretch:
+                forward.append(sum(forward[-n] * self.models[:, piece] for piece, n in found))
+            scale = forward[-1]
+            scores += np.log(scale)
+            forward = [x / scale for x in forward[-self.segmenter.longest:]]
         return scores
 
     def __call__(self, words: list[str]) -> np.ndarray:
         """A row per word: its scores, then its number of letter runs."""
-        out = np.zeros((len(words), len(self.languages) + 1))
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+        out = np.zeros((len(words), len(self.models) + 1))
+        runs: list[str] = []
+        rows: list[int] = []
+        letters = 0
+
+        def add() -> None:
+            np.add.at(out, rows, np.column_stack([self._short(runs), np.ones(len(runs))]))
+
         for row, word in enumerate(words):
             for run in [word] if word.isalpha() and word.islower() else LETTERS.findall(word.lower()):
-                if run not in self.known:
-                    self.known[run] = np.array([*self._score(run), 1.0])
-                out[row] += self.known[run]
+                if len(run) > STRETCH:
+                    out[row] += [*self._long(run), 1]
+                    continue
+                runs.append(run)
+                rows.append(row)
+                letters += len(run)
+            if letters > BATCH_LETTERS:
+                add()
+                runs, rows, letters = [], [], 0
+        if runs:
+            add()
         return out
 
 
@@ -150,6 +188,7 @@ class LanguageModel:
         models = np.vstack([self.models, self.background()]) if reject_foreign else self.models
         shared = docs.sparkSession.sparkContext.broadcast((self.languages, self.pieces, models))
 
+        @frees_memory
         def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             languages, pieces, models = shared.value
             score = WordScorer(pieces, models)

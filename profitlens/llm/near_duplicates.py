@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from profitlens.llm.components import connected_components
 from profitlens.llm.storage import join_groups, likely_matches, saved
-from profitlens.llm.text import BYTE_VALUES, blocks, mix, prefix_hashes, span_hashes, utf8
+from profitlens.llm.text import BYTE_VALUES, blocks, frees_memory, mix, prefix_hashes, span_hashes, utf8
 
 #: Sets that one task compares with each other at a time.
 TILE = 512
@@ -108,6 +108,7 @@ def _signed(x: np.ndarray) -> pa.Array:
 def _name_sets(docs: DataFrame, words: int) -> DataFrame:
     """Per document its set, that set's size and, once in a task, its signature; beside the first
     document of each block the block's repeated n-grams."""
+    @frees_memory
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
@@ -164,6 +165,7 @@ def _candidates(docs: DataFrame, named: DataFrame, words: int, percent: int) ->
     """
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(named))
 
+    @frees_memory
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, times = frequent.value
         seen = set()
@@ -189,6 +191,7 @@ def _candidates(docs: DataFrame, named: DataFrame, words: int, percent: int) ->
                         _signed(np.concatenate(grams)), pa.array(np.repeat(names, kept)),
                         pa.array(np.repeat(sizes, kept))], ["gram", "set_id", "size"])
 
+    @frees_memory
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram = leader = size = None
         for batch in batches:
@@ -274,6 +277,7 @@ def _alive(sets: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
     """The rows of tiles whose signatures allow a link with another component's set in their tile."""
     columns = ["leader", "tile", "set_id", "label", "doc_id"]
 
+    @frees_memory
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _tile_rows(batches):
             size, group = (rows.column(c).to_numpy() for c in ("size", "label"))
@@ -297,6 +301,7 @@ def _link(docs: DataFrame, sets: DataFrame, tiles: DataFrame, words: int, percen
     and ``doc_id``, a document that has the set."""
     columns = ["leader", "tile", "set_id", "label"]
 
+    @frees_memory
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s for block in _sets(batch, words) for s in block]
@@ -307,6 +312,7 @@ def _link(docs: DataFrame, sets: DataFrame, tiles: DataFrame, words: int, percen
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns, pa.array([sets[i].tobytes() for i in own], pa.binary())], [*columns, "shingles"])
 
+    @frees_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _tile_rows(batches):
             sets = [np.frombuffer(b.as_buffer(), np.uint64) for b in rows.column("shingles")]

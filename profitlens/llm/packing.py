@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitlens.llm.storage import saved
-from profitlens.llm.text import blocks, utf8
+from profitlens.llm.text import blocks, frees_memory, utf8
 from profitlens.llm.vocabulary import (WORD_BLOCK_BYTES, distinct_words, encode_words,
                                        vocabulary_file)
 
@@ -21,7 +21,7 @@ CAPACITY = 2048
 #: Equal-cardinality groups that the lengths of large pieces are rounded up to.
 GROUPS = 40
 #: Words whose ids a task keeps.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 
 ASCII = np.arange(256)
 LETTER = np.isin(ASCII, list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
@@ -92,6 +92,7 @@ def cut_into_pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = 0,
     """
     shared = docs.sparkSession.sparkContext.broadcast(model or vocabulary_file("word_bpe_49k.json"))
 
+    @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = WordEncoder(shared.value)
         for batch in batches:

@@ -10,12 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from profitlens.llm.text import blocks, utf8
+from profitlens.llm.text import blocks, frees_memory, utf8
 from profitlens.llm.vocabulary import (WORD_BLOCK_BYTES, distinct_words, encode_words, spread,
                                        vocabulary_file)
 
 #: Words whose ids a task keeps.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 SPACE = "▁"
 #: Stands before each run of spaces while a text is cut there.
 CUT = "\x01"
@@ -167,6 +167,7 @@ def encode_documents(docs: DataFrame, model: bytes | None = None) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model or vocabulary_file("piece_bpe_32k.model"))
 
+    @frees_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(shared.value)
         begin, end = (np.array([i], "<u4").tobytes() for i in (codec.begin, codec.end))

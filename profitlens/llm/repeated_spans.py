@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from profitlens.llm.storage import saved, with_row_key
-from profitlens.llm.text import BYTE_VALUES, mix, prefix_hashes, segments, span_hashes, utf8
+from profitlens.llm.text import BYTE_VALUES, frees_memory, mix, prefix_hashes, segments, span_hashes, utf8
 
 #: Bytes of a string whose repetition counts.
 LENGTH = 400
@@ -111,6 +111,7 @@ def _run_arrays(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]
 
 def _repeated(docs: DataFrame, length: int) -> DataFrame:
     """Runs of strings that also start elsewhere: ``row_key``, ``start`` of the first, ``count``."""
+    @frees_memory
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, starts = utf8(batch.column("text"))
@@ -124,6 +125,7 @@ def _repeated(docs: DataFrame, length: int) -> DataFrame:
                     pa.array(anchor.view(np.int64)), pa.array(tile[sent].view(np.int64)), pa.array(known)],
                     ["row_key", "start", "count", "anchor", "tile", "known"])
 
+    @frees_memory
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, starts = utf8(batch.column("text"))
@@ -185,6 +187,7 @@ def remove_repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
+    @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, starts = utf8(batch.column("text"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import gc
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +53,19 @@ def blocks(starts: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[tuple[int,
         row = end
 
 
+def frees_memory(work: Callable) -> Callable:
+    """``work``, a function over batches, so that a task that ends gives its free memory back to the
+    system.  Spark keeps idle Python workers, which would else hold it beside the next stage's."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc alone has it
+            trim(0)
+
+    return run
+
+
 def segments(starts: np.ndarray, overlap: int) -> Iterator[tuple[int, int, int, int]]:
     """Rows and bytes to work on at a time: :func:`blocks`, with a longer row in several parts that share
     ``overlap`` bytes, so that every longer string starts in exactly one of them."""

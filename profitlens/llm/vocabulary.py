@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are split into words at a time; a longer document is split alone.
-WORD_BLOCK_BYTES = 4 << 20
+WORD_BLOCK_BYTES = 2 << 20
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> bytes:
