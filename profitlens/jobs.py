@@ -492,17 +492,27 @@ def refresh_profit_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invoice_cost_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the invoice lines into the parcel cost table; returns it once caught up."""
+    """Stream the invoice lines into the parcel cost table; returns it once caught up.
+
+    A run that was stopped goes on where it was.  When an input file is new or was replaced, the table
+    is built anew; to add files as they arrive, start
+    :func:`profitlens.streaming.invoice_stream.start_invoice_cost_stream` on their folder.
+    """
     from profitlens.streaming import invoice_stream as st
     m = _model(spark, root)
-    work = _work_root(spark, "invoice_cost_stream", root)
+    state = sum(_files_digest(t) for t in (m.raw.carrier_invoices, m.raw.parcels, m.raw.customer_orders))
+    work = f"{_work_root(spark, 'invoice_cost_stream', root)}/{state:x}"
     source = st.read_invoice_lines_stream(spark, f"{root.rstrip('/')}/carrier_invoices*.parquet")
-    q = st.start_invoice_cost_stream(source, m.dated_parcels, f"{work}/lines",
-                                     f"{work}/checkpoint")
+    q = st.start_invoice_cost_stream(source, m.dated_parcels, f"{work}/costs", f"{work}/checkpoint")
     q.awaitTermination()
-    return st.current_parcel_costs(spark, f"{work}/lines", m.parcels).select(
-        "parcel_id", "invoice_lines", "invoiced_cost", "estimated_cost", "retained_cost",
-        "provenance")
+    return st.current_parcel_costs(spark, f"{work}/costs")
+
+
+def _files_digest(table: DataFrame) -> int:
+    """A number that changes when a file of the table is added, removed or replaced."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    digest = files.distinct().agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+    return (digest or 0) % (1 << 64)
 
 
 def loss_analysis_replay(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ not lines × parcels.  The decisions join back to the lines null-safely on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NO_DATE_GAP = 1_000_000_000
@@ -156,6 +156,21 @@ RETAINED_COLUMNS = (
 )
 
 
+def cost_with_provenance(lines: Column, invoiced: Column, estimated: Column) -> list[Column]:
+    """The cost columns of a parcel: the invoiced sum wins whenever a line matched, even at 0;
+    otherwise the estimate, possibly null."""
+    matched = lines > 0
+    return [
+        lines.alias("invoice_lines"),
+        invoiced.cast("decimal(18,4)").alias("invoiced_cost"),
+        estimated.cast("decimal(18,4)").alias("estimated_cost"),
+        F.when(matched, invoiced).otherwise(estimated).cast("decimal(18,4)").alias("retained_cost"),
+        F.when(matched, F.lit("invoiced"))
+        .when(F.coalesce(estimated, F.lit(0)) != 0, F.lit("estimate"))
+        .otherwise(F.lit("none")).alias("provenance"),
+    ]
+
+
 def retained_parcel_cost(
     parcels: DataFrame, matched: DataFrame, keep: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -175,18 +190,10 @@ def retained_parcel_cost(
         "parcel_id", "order_id", F.col("shipping_cost_eur").alias("estimated_cost"), *keep
     )
     j = p.join(per_parcel, "parcel_id", "left")
-    lines = F.coalesce(F.col("invoice_lines"), F.lit(0))
-    invoiced = lines > 0
     return j.select(
         "parcel_id", "order_id",
-        lines.alias("invoice_lines"),
-        F.col("invoiced_cost").cast("decimal(18,4)").alias("invoiced_cost"),
-        F.col("estimated_cost").cast("decimal(18,4)").alias("estimated_cost"),
-        F.when(invoiced, F.col("invoiced_cost")).otherwise(F.col("estimated_cost"))
-        .cast("decimal(18,4)").alias("retained_cost"),
-        F.when(invoiced, F.lit("invoiced"))
-        .when(F.coalesce(F.col("estimated_cost"), F.lit(0)) != 0, F.lit("estimate"))
-        .otherwise(F.lit("none")).alias("provenance"),
+        *cost_with_provenance(F.coalesce(F.col("invoice_lines"), F.lit(0)), F.col("invoiced_cost"),
+                              F.col("estimated_cost")),
         *keep,
     )
 

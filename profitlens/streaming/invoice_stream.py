@@ -1,11 +1,12 @@
 """Keep parcels' retained cost current while invoice lines arrive as a stream.
 
 Invoice lines are typed and matched as they arrive against the static parcel
-table, then appended to an exactly-once Parquet log (Spark's file sink with a
-checkpoint): a restart neither loses nor repeats a line, and a line counts
-however late it arrives, since no watermark drops anything.  The parcel cost
-table is the retained-cost rule applied to that log, so it always reflects
-every committed line and a late invoice replaces the estimate.
+table.  Every micro-batch adds its lines to the parcel cost table: it writes the
+new costs of the parcels that it touched as one more layer, named by the batch.
+A batch that is replayed after a stop starts from the layers before it and
+replaces its own, so no line is lost or counts twice, and a line counts however
+late it arrives, since no watermark drops anything.  The table is whole after
+every batch: the newest layer that names a parcel holds its cost.
 
 Matching a line needs only its tracking key and date, so the stream joins a
 static per-key summary of the candidates (count, smallest id, and one entry per
@@ -20,34 +21,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (
-    DateType,
-    DecimalType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
-
 from profitlens.operators.matching import (
-    MATCHED_COLUMNS,
     NO_DATE_GAP,
     TOLERANCE_DAYS,
-    retained_parcel_cost,
+    cost_with_provenance,
 )
 from profitlens.session import cut_lineage
 from profitlens.sources.invoices import ingest_invoices
 from profitlens.sources.tables import SCHEMAS
 
 
-# Columns of the matched-line log the stream writes (read with it, so an empty log reads).
-LINE_LOG_SCHEMA = StructType([
-    StructField("feed", StringType()), StructField("invoice_no", StringType()),
-    StructField("invoice_date", DateType()), StructField("tracking_key", StringType()),
-    StructField("carrier", StringType()), StructField("cost", DecimalType(18, 4)),
-    StructField("candidates", LongType()), StructField("parcel_id", LongType()),
-    StructField("order_id", LongType()),
-])
+COST_SCHEMA = ("parcel_id long, invoice_lines long, invoiced_cost decimal(18,4), "
+               "estimated_cost decimal(18,4), retained_cost decimal(18,4), provenance string")
 
 
 def candidate_summary(parcels_dated: DataFrame) -> DataFrame:
@@ -91,20 +76,33 @@ def match_stream(lines: DataFrame, summary: DataFrame,
 def start_invoice_cost_stream(
     raw_lines: DataFrame,
     parcels_dated: DataFrame,
-    log_path: str,
+    table_path: str,
     checkpoint_path: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start matching a stream of raw invoice lines into an exactly-once line log.
+    """Start adding a stream of raw invoice lines to the parcel cost table at ``table_path``.
 
-    The candidate summary is checkpointed once, so micro-batches join a
-    materialised table instead of re-aggregating every parcel each time.
+    ``parcels_dated`` has the parcels' backend estimate ``shipping_cost_eur``, which stands until a line
+    arrives.  The candidate summary is checkpointed once, so micro-batches join a materialised table
+    instead of re-aggregating every parcel each time.
     """
     summary = cut_lineage(candidate_summary(parcels_dated))
+    parcels_dated.select("parcel_id", *cost_with_provenance(
+        F.lit(0).cast("long"), F.lit(None), F.col("shipping_cost_eur"))).write.mode("overwrite").parquet(
+        f"{table_path}/batch=-1")
+
+    def add(lines: DataFrame, batch: int) -> None:
+        arrived = cut_lineage(lines.where(F.col("parcel_id").isNotNull()).groupBy("parcel_id").agg(
+            F.count(F.lit(1)).alias("_lines"), F.sum("cost").alias("_cost")))
+        before = current_parcel_costs(lines.sparkSession, table_path, arrived.select("parcel_id"), batch)
+        before.join(arrived, "parcel_id").select("parcel_id", *cost_with_provenance(
+            F.col("invoice_lines") + F.col("_lines"),
+            F.coalesce(F.col("invoiced_cost"), F.lit(0)) + F.col("_cost"),
+            F.col("estimated_cost"))).write.mode("overwrite").parquet(f"{table_path}/batch={batch}")
+
     matched = match_stream(ingest_invoices(raw_lines), summary)
-    w = (matched.writeStream.format("parquet").option("path", log_path)
-         .option("checkpointLocation", checkpoint_path).outputMode("append"))
+    w = matched.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_path)
     if processing_time:
         w = w.trigger(processingTime=processing_time)
     elif available_now:
@@ -125,7 +123,14 @@ def read_invoice_lines_stream(spark: SparkSession, path: str,
     return r.parquet(path)
 
 
-def current_parcel_costs(spark: SparkSession, log_path: str, parcels: DataFrame) -> DataFrame:
-    """Retained cost per parcel from every committed line of the log."""
-    log = spark.read.schema(LINE_LOG_SCHEMA).parquet(log_path)
-    return retained_parcel_cost(parcels, log)
+def current_parcel_costs(spark: SparkSession, table_path: str, parcels: DataFrame | None = None,
+                         before_batch: int | None = None) -> DataFrame:
+    """The parcel cost table as it stands, or as it stood before a batch; of ``parcels`` alone if given."""
+    layers = spark.read.schema(f"{COST_SCHEMA}, batch long").parquet(table_path)
+    if before_batch is not None:
+        layers = layers.where(F.col("batch") < before_batch)
+    if parcels is not None:
+        layers = layers.join(parcels, "parcel_id", "left_semi")
+    costs = [c for c in layers.columns if c not in ("parcel_id", "batch")]
+    return layers.groupBy("parcel_id").agg(F.max_by(F.struct(*costs), "batch").alias("_newest")).select(
+        "parcel_id", "_newest.*")

@@ -87,3 +87,31 @@ def test_stream_reads_folders_and_old_files(spark, workdir):
     batch = jobs.retained_parcel_cost(spark, workdir).select(
         "parcel_id", "invoice_lines", "invoiced_cost", "estimated_cost", "retained_cost", "provenance")
     assert streamed == {tuple(r) for r in batch.collect()}
+
+
+def test_cost_table_is_right_after_every_batch_and_a_replay(spark, workdir):
+    from profitlens.plans.model import ProfitModel
+    from profitlens.sources.tables import RawTables
+    from profitlens.streaming import invoice_stream as st
+
+    m = ProfitModel(RawTables.read(spark, f"{data_root()}/sf0.001"))
+    parts = m.raw.carrier_invoices.randomSplit([1.0, 1.0, 1.0], seed=4)
+    arrived, table = f"{workdir}/lines", f"{workdir}/costs"
+    cols = ["parcel_id", "invoice_lines", "invoiced_cost", "estimated_cost", "retained_cost", "provenance"]
+
+    def run():
+        st.start_invoice_cost_stream(st.read_invoice_lines_stream(spark, arrived), m.dated_parcels, table,
+                                     f"{workdir}/checkpoint").awaitTermination()
+        return {tuple(r) for r in st.current_parcel_costs(spark, table).collect()}
+
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(arrived)
+        lines = RawTables(customer_orders=m.raw.customer_orders, parcels=m.raw.parcels,
+                          carrier_invoices=spark.read.parquet(arrived))
+        want = {tuple(r) for r in ProfitModel(lines).retained.select(*cols).collect()}
+        assert run() == want
+    import os
+    os.remove(f"{workdir}/checkpoint/commits/2")  # stopped after writing, before it was noted
+    if os.path.exists(f"{workdir}/checkpoint/commits/.2.crc"):
+        os.remove(f"{workdir}/checkpoint/commits/.2.crc")
+    assert run() == want
