@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitlens.operators import (
+    allocation,
     bridges,
+    controls,
     dimensions,
     facts,
     fx,
@@ -158,7 +160,35 @@ def carrier_summary(spark: SparkSession, root: str) -> DataFrame:
 def language_revenue_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Order revenue spread over book languages by share of units."""
     m = _model(spark, root)
-    return metrics.language_revenue_allocation(m.items, m.pnl)
+    titles = allocation.title_units(m.raw.order_items, m.raw.order_item_groups)
+    return allocation.allocate(titles, m.pnl, "language", ("revenue",)).select(
+        "language", "units", F.col("revenue").alias("allocated_revenue"))
+
+
+def isbn_profit_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """Every order's revenue and gross profit spread over its book titles."""
+    m = _model(spark, root)
+    titles = allocation.title_units(m.raw.order_items, m.raw.order_item_groups)
+    return allocation.allocate(titles, m.pnl, "isbn", ("revenue", "gross_profit"))
+
+
+def invoice_payment_control(spark: SparkSession, root: str) -> DataFrame:
+    """Per carrier invoice file what it bills twice, what has no parcel and what can be paid."""
+    m = _model(spark, root)
+    return controls.invoice_payment_control(m.invoices, m.matched)
+
+
+def monthly_close_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Gross profit per month as known at month end and now."""
+    m = _model(spark, root)
+    return controls.monthly_close_restatement(m.pnl, m.retained, m.matched)
+
+
+def reconstructed_profit_year_over_year(spark: SparkSession, root: str) -> DataFrame:
+    """Profit per channel with missing EUR sales taken from local currency, against a year earlier."""
+    m = _model(spark, root)
+    r = fx.reconstruct_sales(m.orders_full, fx.monthly_fx_rates(m.orders_full), fallback=True)
+    return fx.reconstructed_year_over_year(r, m.pnl, AS_OF)
 
 
 def match_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -196,10 +226,11 @@ def fx_impact_by_channel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fx_impact_live_orders(spark: SparkSession, root: str) -> DataFrame:
-    """FX impact per channel over orders that are not cancelled."""
+    """FX impact per channel over orders that are not cancelled, before transport and supplies."""
     o = _model(spark, root).orders_full
     r = fx.reconstruct_sales(o, fx.monthly_fx_rates(o), fallback=True)
-    return fx.fx_impact(r.where(~F.col("cancelled")).withColumn("channel", channel_of("source")))
+    return fx.fx_impact(r.where(~F.col("cancelled")).withColumn("channel", channel_of("source")),
+                        cost_columns=fx.LIVE_ORDER_COSTS)
 
 
 def carrier_filtered_profit(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from profitlens.functions.columns import ratio_or_null, zero_if_null
+from profitlens.functions.columns import growth, ratio_or_null, ratio_or_zero, zero_if_null
+from profitlens.operators.periods import CURRENT, PRIOR, in_period, period_bounds, tag_periods
 
 # Order-level cost copies the backend exports, summed as one order cost.
 ORDER_LEVEL_COSTS = (
@@ -17,6 +18,11 @@ ORDER_LEVEL_COSTS = (
 )
 
 
+# Those of the original study of live orders, which leaves out transport and supplies.
+LIVE_ORDER_COSTS = tuple(c for c in ORDER_LEVEL_COSTS if c not in (
+    "total_shipping_cost_to_delivery_country_eur", "total_shipping_supplies_eur"))
+
+
 def monthly_fx_rates(orders: DataFrame) -> DataFrame:
     """Unweighted mean rate per currency (as given) and order month.
 
@@ -56,14 +62,15 @@ def reconstruct_sales(orders: DataFrame, rates: DataFrame, fallback: bool = True
                     *[c for c in orders.columns if c not in ("order_id", "sales")])
 
 
-def fx_impact(reconstructed: DataFrame, by: str = "channel") -> DataFrame:
+def fx_impact(reconstructed: DataFrame, by: str = "channel",
+              cost_columns: tuple[str, ...] = ORDER_LEVEL_COSTS) -> DataFrame:
     """Native against reconstructed sales and profit per group, with a total row.
 
     Profit uses the order-level cost copies; orders lacking EUR sales are counted
     with their local amount.
     """
     costs = None
-    for c in ORDER_LEVEL_COSTS:
+    for c in cost_columns:
         costs = zero_if_null(c) if costs is None else costs + zero_if_null(c)
     sn = F.coalesce(F.col("sales_native").cast(DoubleType()), F.lit(0.0))
     sr = F.coalesce(F.col("sales_reconstructed"), F.lit(0.0))
@@ -87,11 +94,40 @@ def fx_impact(reconstructed: DataFrame, by: str = "channel") -> DataFrame:
     )
 
 
+def reconstructed_year_over_year(reconstructed: DataFrame, pnl: DataFrame, as_of: str) -> DataFrame:
+    """Revenue, gross profit and margin on reconstructed sales per channel, against a year earlier.
+
+    Costs are those of the order profit; cancelled orders have no revenue.  The headline rate divides the
+    profit on native sales by the reconstructed revenue.  The row without a channel is for all orders.
+    """
+    sales = F.when(F.col("cancelled"), 0.0).otherwise(
+        F.coalesce("sales_reconstructed", F.lit(0.0)) + F.col("net_shipping").cast(DoubleType()))
+    costs = (F.col("_revenue") - F.col("_native")).cast(DoubleType())
+    own = pnl.where(F.col("order_date").isNotNull()).select(
+        "order_id", "order_date", "channel", F.col("revenue").alias("_revenue"), F.col("gross_profit").alias("_native"))
+    rows = tag_periods(own, as_of).join(reconstructed.select("order_id", sales.alias("r")), "order_id")
+    rows = rows.select("channel", "period", "r", (F.col("r") - costs).alias("p"),
+                       F.col("_native").cast(DoubleType()).alias("h"))
+    g = rows.rollup("channel").agg(F.grouping("channel").alias("_g"), *[
+        F.coalesce(F.sum(in_period(period, c)), F.lit(0.0)).alias(c + end)
+        for c in "rph" for period, end in ((CURRENT, ""), (PRIOR, "_prior"))])
+    rates = {name + end: ratio_or_zero(c + end, "r" + end)
+             for name, c in (("margin", "p"), ("headline", "h")) for end in ("", "_prior")}
+    return g.select(
+        F.when(F.col("_g") == 0, F.col("channel")).alias("channel"),
+        F.col("r").alias("revenue"), F.col("r_prior").alias("revenue_prior"), growth("r", "r_prior").alias("revenue_pct"),
+        F.col("p").alias("gross_profit"), F.col("p_prior").alias("gross_profit_prior"),
+        growth("p", "p_prior").alias("gross_profit_pct"),
+        *[column for name in ("margin", "headline") for column in (
+            rates[name].alias(f"{name}_rate"), rates[f"{name}_prior"].alias(f"{name}_rate_prior"),
+            ((rates[name] - rates[f"{name}_prior"]) * 10000).alias(f"{name}_bps"))])
+
+
 def _reference_sql():
-    from profitlens.functions.sqltext import channel_sql, ratio
+    from profitlens.functions.sqltext import channel_sql, ratio, ratio0
     from profitlens.operators.facts import pnl_sql
     q = {}
-    rates = """
+    reconstructed = """
 , rates AS (SELECT currency, yyyymm, avg(currency_rate) AS rate, count(*) AS orders FROM orders_c
             WHERE currency IS NOT NULL AND currency_rate IS NOT NULL AND order_date IS NOT NULL
             GROUP BY currency, yyyymm),
@@ -101,20 +137,22 @@ def _reference_sql():
               WHEN o.order_amount_local <> 0 AND r.rate <> 0
                 THEN CAST(o.order_amount_local AS DOUBLE) / r.rate END AS sales_reconstructed
   FROM orders_c o LEFT JOIN rates r ON r.currency = o.currency AND r.yyyymm = o.yyyymm)"""
-    q["monthly_fx_rates"] = pnl_sql(rates + "\nSELECT currency, CAST(yyyymm AS INTEGER) AS yyyymm, "
+    q["monthly_fx_rates"] = pnl_sql(reconstructed + "\nSELECT currency, CAST(yyyymm AS INTEGER) AS yyyymm, "
                                     "rate, orders FROM rates")
-    q["reconstruct_order_sales"] = pnl_sql(rates + """
+    q["reconstruct_order_sales"] = pnl_sql(reconstructed + """
 SELECT order_id, CAST(sales_native AS DECIMAL(18,4)) AS sales_native, sales_reconstructed,
        CASE WHEN sales_native IS NOT NULL THEN 'native'
             WHEN sales_reconstructed IS NOT NULL THEN 'converted' ELSE 'missing' END AS basis
 FROM recon""")
-    costs = " + ".join(f"coalesce({c}, 0)" for c in ORDER_LEVEL_COSTS)
+    def costs(names):
+        return " + ".join(f"coalesce({c}, 0)" for c in names)
+
     impact = f"""
 , x AS (SELECT {channel_sql('source')} AS channel, sales_native, order_amount_local,
                coalesce(CAST(sales_native AS DOUBLE), 0.0) AS sn,
                coalesce(sales_reconstructed, 0.0) AS sr,
                CAST(coalesce(shipping_fee_eur, 0) AS DOUBLE) AS ship,
-               CAST({costs} AS DOUBLE) AS costs FROM recon {{where}})
+               CAST({{costs}} AS DOUBLE) AS costs FROM recon {{where}})
 SELECT channel, sum(sn) AS sales_native, sum(sr) AS sales_reconstructed,
        sum(sn + ship - costs) AS profit_native, sum(sr + ship - costs) AS profit_reconstructed,
        {ratio('sum(sn + ship - costs)', 'sum(sn)')} AS rate_native,
@@ -123,8 +161,30 @@ SELECT channel, sum(sn) AS sales_native, sum(sr) AS sales_reconstructed,
        CAST(coalesce(sum(order_amount_local) FILTER (WHERE sales_native IS NULL), 0)
             AS DECIMAL(18,4)) AS missing_local
 FROM x GROUP BY ROLLUP (channel)"""
-    q["fx_impact_by_channel"] = pnl_sql(rates + impact.format(where=""))
-    q["fx_impact_live_orders"] = pnl_sql(rates + impact.format(where="WHERE NOT cancelled"))
+    q["fx_impact_by_channel"] = pnl_sql(reconstructed + impact.format(where="", costs=costs(ORDER_LEVEL_COSTS)))
+    q["fx_impact_live_orders"] = pnl_sql(reconstructed + impact.format(
+        where="WHERE NOT cancelled", costs=costs(LIVE_ORDER_COSTS)))
+    start, end = period_bounds("2026-06-30")
+    sums = ", ".join(f"coalesce(sum({c}) FILTER (WHERE period = '{p}'), 0) AS {c}{e}"
+                     for c in "rph" for p, e in (("current", ""), ("prior", "_prior")))
+    rates = {c: (ratio0(c, "r"), ratio0(f"{c}_prior", "r_prior")) for c in "ph"}
+    q["reconstructed_profit_year_over_year"] = pnl_sql(reconstructed + f"""
+, x AS (SELECT p.*, CASE WHEN p.order_date BETWEEN DATE '{start}' AND DATE '{end}' THEN 'current'
+                         WHEN CAST(p.order_date + INTERVAL 12 MONTH AS DATE) BETWEEN DATE '{start}'
+                              AND DATE '{end}' THEN 'prior' END AS period,
+               CASE WHEN p.cancelled THEN 0.0
+                    ELSE coalesce(o.sales_reconstructed, 0.0) + CAST(p.net_shipping AS DOUBLE) END AS r
+        FROM pnl p JOIN recon o ON o.order_id = p.order_id),
+  y AS (SELECT channel, period, r, CAST(gross_profit AS DOUBLE) AS h,
+               r - CAST(revenue - gross_profit AS DOUBLE) AS p FROM x WHERE period IS NOT NULL),
+  g AS (SELECT channel, {sums} FROM y GROUP BY ROLLUP (channel))
+SELECT channel, r AS revenue, r_prior AS revenue_prior, {ratio('r - r_prior', 'r_prior')} AS revenue_pct,
+       p AS gross_profit, p_prior AS gross_profit_prior, {ratio('p - p_prior', 'p_prior')} AS gross_profit_pct,
+       {rates['p'][0]} AS margin_rate, {rates['p'][1]} AS margin_rate_prior,
+       ({rates['p'][0]} - {rates['p'][1]}) * 10000 AS margin_bps,
+       {rates['h'][0]} AS headline_rate, {rates['h'][1]} AS headline_rate_prior,
+       ({rates['h'][0]} - {rates['h'][1]}) * 10000 AS headline_bps
+FROM g""")
     return q
 
 

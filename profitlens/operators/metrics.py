@@ -151,24 +151,6 @@ def carrier_summary(retained: DataFrame) -> DataFrame:
     )
 
 
-def language_revenue_allocation(items: DataFrame, pnl: DataFrame) -> DataFrame:
-    """Spread each order's revenue over book languages by share of units.
-
-    Units are counted per (order, language) first, so the window over an order
-    holds at most one row per language.
-    """
-    per = items.where(F.col("order_id").isNotNull()).groupBy("order_id", "language").agg(
-        F.count(F.lit(1)).alias("n"))
-    j = per.join(pnl.select("order_id", "revenue"), "order_id", "inner")
-    total = F.sum("n").over(Window.partitionBy("order_id"))
-    alloc = j.select("language", "n",
-                     (F.col("revenue").cast(DoubleType()) * F.col("n") / total).alias("a"))
-    return alloc.groupBy("language").agg(
-        F.sum("n").cast("bigint").alias("units"),
-        F.sum("a").alias("allocated_revenue"),
-    )
-
-
 def match_coverage(retained: DataFrame, orders: DataFrame) -> DataFrame:
     """Per carrier and in total: parcels by provenance and invoice match rates."""
     ids = orders.select(F.col("order_id").alias("_oid"), F.lit(True).alias("_exists"))

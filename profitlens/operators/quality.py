@@ -78,8 +78,12 @@ def integrity_report(orders: DataFrame, parcels: DataFrame, raw_invoices: DataFr
 # ---------------------------------------------------------------- keys and duplicates
 
 
+NULL_PART = "\0"
+
+
 def key_profile(subjects: DataFrame, worst: int = 5) -> DataFrame:
-    """Uniqueness profile per subject of a long (subject, key) table.
+    """Uniqueness profile per subject of a long (subject, key) table, where ``NULL_PART`` in a key stands
+    for a null and is left out when the key is shown.
 
     Keys are counted per (subject, key) with map-side combining; the worst
     keys come from a rank-limited window, so each task keeps only its own top
@@ -93,7 +97,7 @@ def key_profile(subjects: DataFrame, worst: int = 5) -> DataFrame:
         F.sum(F.col("n") - 1).cast("bigint").alias("surplus_rows"),
     )
     w = Window.partitionBy("subject").orderBy(F.desc("n"), F.asc("key"))
-    top = (counts.where(F.col("n") > 1).withColumn("r", F.row_number().over(w))
+    top = (counts.where(F.col("n") > 1).withColumn("key", F.replace("key", F.lit(NULL_PART), F.lit(""))).withColumn("r", F.row_number().over(w))
            .where(F.col("r") <= worst)
            .groupBy("subject").agg(F.sort_array(F.collect_list(F.struct("r", "key"))).alias("t")))
     return stats.join(top, "subject", "left").select(
@@ -118,7 +122,7 @@ def key_subjects(raw_orders: DataFrame, raw_groups: DataFrame, raw_items: DataFr
         invoices.where(F.coalesce(inv_no, F.lit("")) != "").select(
             F.lit("invoices.invoice_no").alias("subject"), inv_no.alias("key")),
         invoices.select(F.lit("invoices.invoice_tracking").alias("subject"),
-                        F.concat_ws("|", F.coalesce("invoice_no", F.lit("")),
+                        F.concat_ws("|", F.coalesce("invoice_no", F.lit(NULL_PART)),
                                     F.coalesce("tracking_key", F.lit(""))).alias("key")),
     ]
     out = parts[0]
@@ -702,8 +706,8 @@ SELECT "check", CAST(n AS BIGINT) AS count FROM t""")
   UNION ALL SELECT 'invoices.tracking', tracking_key FROM lines_c WHERE tracking_key <> ''
   UNION ALL SELECT 'invoices.invoice_no', {inv_no} FROM lines_c WHERE coalesce({inv_no}, '') <> ''
   UNION ALL SELECT 'invoices.invoice_tracking',
-                   coalesce(invoice_no, '') || '|' || coalesce(tracking_key, '') FROM lines_c),
-  counts AS (SELECT subject, key, count(*) AS n FROM subj GROUP BY subject, key),
+                   coalesce(invoice_no, '<null>') || '|' || coalesce(tracking_key, '') FROM lines_c),
+  counts AS (SELECT subject, replace(key, '<null>', '') AS key, count(*) AS n FROM subj GROUP BY subject, subj.key),
   worst AS (SELECT subject, list(key ORDER BY n DESC, key) FILTER (WHERE rn <= 5) AS w
             FROM (SELECT *, row_number() OVER (PARTITION BY subject ORDER BY n DESC, key) AS rn
                   FROM counts WHERE n > 1) GROUP BY subject)

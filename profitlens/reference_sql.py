@@ -9,7 +9,7 @@ from __future__ import annotations
 
 def all_queries() -> dict[str, str]:
     from profitlens.operators import (
-        dimensions, facts, fx, losses, matching, metrics, periods, quality, ranking)
+        allocation, controls, dimensions, facts, fx, losses, matching, metrics, periods, quality, ranking)
     from profitlens.sources import invoices, items, orders, parcels
     queries = {
         "load_order_exports": orders.LOAD_ORDER_EXPORTS_SQL,
@@ -28,6 +28,6 @@ def all_queries() -> dict[str, str]:
         "enrich_order_items": facts.pnl_sql(items.ENRICH_ORDER_ITEMS_SQL),
     }
     from profitlens.plans import reports
-    for module in (metrics, periods, ranking, losses, quality, reports, fx, dimensions):
+    for module in (allocation, controls, metrics, periods, ranking, losses, quality, reports, fx, dimensions):
         queries.update(module.REFERENCE_SQL)
     return queries
