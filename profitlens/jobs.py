@@ -46,9 +46,9 @@ def _model(spark: SparkSession, root: str) -> ProfitModel:
 
 
 def load_order_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Conformed orders: date, month, country, source, cancellation, net amounts."""
+    """Conformed orders: date, month, country, source, cancellation, net amounts; also written as a table."""
     m = _model(spark, root)
-    return m.orders.select(*CONFORMED_ORDER_COLUMNS)
+    return _published(spark, root, "orders", {"orders": m.orders.select(*CONFORMED_ORDER_COLUMNS)})["orders"]
 
 
 def conform_parcels(spark: SparkSession, root: str) -> DataFrame:
@@ -467,8 +467,9 @@ def cancellation_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_overview_report(spark: SparkSession, root: str) -> DataFrame:
-    """General page channel table over the trailing year."""
-    return reports.channel_overview(_model(spark, root), AS_OF)["channels"]
+    """General page: writes the channel table, KPI cards and monthly trend, and returns the first."""
+    page = reports.channel_overview(_model(spark, root), AS_OF)
+    return _published(spark, root, "channel_overview", page)["channels"]
 
 
 def segment_pnl_report(spark: SparkSession, root: str) -> DataFrame:
@@ -497,10 +498,19 @@ def transport_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def loss_report(spark: SparkSession, root: str) -> DataFrame:
-    """Loss page: losses by tipping cost and channel over the trailing year."""
-    return reports.loss_page(_model(spark, root), AS_OF)["causes"]
+    """Loss page: writes losses by tipping cost and channel, loss totals and margin by basket band over the
+    trailing year, and returns the first."""
+    return _published(spark, root, "losses", reports.loss_page(_model(spark, root), AS_OF))["causes"]
 
 
+def publish_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages of the dashboard from one state of the inputs, and return the KPI cards."""
+    return _published(spark, root, "dashboard", reports.dashboard(_model(spark, root), AS_OF))["kpi_cards"]
+
+
+def filtered_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """The trailing year per month for one channel, country, carrier and book language."""
+    return reports.filtered_months(_model(spark, root), AS_OF, "B2C", "FR", FILTER_CARRIER, "FR")
 
 
 # ---------------------------------------------------------------- runs with side outputs
@@ -514,11 +524,17 @@ def _work_root(spark: SparkSession, name: str, root: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/{digest}"
 
 
+def _published(spark: SparkSession, root: str, name: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Tables written and published together under the job's folder in the shared checkpoint folder."""
+    from profitlens.plans.refresh import publish_tables
+    return publish_tables(spark, tables, _work_root(spark, name, root))
+
+
 def refresh_profit_model(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the whole model into versioned tables; returns the refreshed order P&L."""
     from profitlens.plans import refresh
     out = _work_root(spark, "profit_model", root)
-    refresh.refresh_model(spark, _model(spark, root).raw, out)
+    refresh.refresh_model(spark, _model(spark, root).raw, out, calendar=(CALENDAR_START, CALENDAR_END))
     return refresh.refreshed_orders(spark, out)
 
 

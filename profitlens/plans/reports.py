@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from profitlens.functions.columns import MONEY, growth, ratio_or_null
+from profitlens.functions.columns import MONEY, growth, money_sum, ratio_or_null, ratio_or_zero, zero_if_null
 from profitlens.functions.rules import channel_sort
 from profitlens.operators.bridges import dimension_bridge, pnl_bridge
 from profitlens.operators.losses import (
@@ -24,9 +24,12 @@ from profitlens.operators.losses import (
 from profitlens.operators.metrics import isbn_item_pnl, unit_economics, unit_flags_per_order
 from profitlens.operators.periods import (
     CURRENT,
+    PRIOR,
     compare_periods,
     margin_change_bps,
+    in_period,
     monthly_trend,
+    period_bounds,
     tag_periods,
     trailing_period,
 )
@@ -36,7 +39,7 @@ from profitlens.operators.ranking import (
     top_orders_by_revenue,
     top_with_rest,
 )
-from profitlens.plans.model import ProfitModel
+from profitlens.plans.model import ProfitModel, slice_facts
 
 AS_OF = "2026-06-30"
 LEADERBOARD_CHANNELS = ("B2C", "B2B", "Marketplaces")
@@ -48,10 +51,14 @@ def _dated(pnl: DataFrame) -> DataFrame:
     return pnl.where(F.col("order_date").isNotNull())
 
 
-def channel_overview(model: ProfitModel, as_of: str | dt.date = AS_OF) -> dict[str, DataFrame]:
+def channel_overview(model: ProfitModel, as_of: str | dt.date = AS_OF,
+                     channels: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
     """General page: per channel and in total, orders, units, revenue, profit and margin
-    with prior year, cancellation rate; KPI cards; monthly trend with prior year."""
+    with prior year, cancellation rate; KPI cards; monthly trend over two years, each month with the
+    same one a year earlier.  ``channels`` limits the page to some."""
     pnl = _dated(model.pnl)
+    if channels is not None:
+        pnl = pnl.where(F.col("channel").isin(*channels))
     tagged = tag_periods(pnl, as_of)
     c = compare_periods(tagged, ["channel"], with_total=True)
     units = unit_flags_per_order(model.unit_statuses).select("order_id", "units", "cancelled_units")
@@ -74,7 +81,8 @@ def channel_overview(model: ProfitModel, as_of: str | dt.date = AS_OF) -> dict[s
         ratio_or_null("_cu", "_u").alias("cancellation_rate"),
     )
     kpis = table.where(F.col("channel").isNull()).drop("channel")
-    trend = monthly_trend(trailing_period(pnl, as_of, months=24), grain="month")
+    first, last = (d.year * 100 + d.month for d in period_bounds(as_of, months=24))
+    trend = monthly_trend(pnl, grain="month").where(F.col("yyyymm").between(first, last))
     return {"channels": table, "kpis": kpis, "trend": trend}
 
 
@@ -202,6 +210,78 @@ def loss_page(model: ProfitModel, as_of: str | dt.date = AS_OF) -> dict[str, Dat
     return {"causes": table, "totals": loss_summary(current), "bands": margin_by_band(current)}
 
 
+#: Channels of the dashboard's pages.
+PAGES = {"general": ("B2C", "B2B", "Marketplaces"), "b2c": ("B2C",), "b2b": ("B2B",),
+         "marketplaces": ("Marketplaces",), "shop": ("Shop",)}
+
+
+def kpi_cards(pnl: DataFrame, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Units, revenue, gross profit and margin of every page, with prior year and change.
+
+    One pass adds up all pages; a page without orders has zeros.  The margin changes in basis points,
+    the others by a share, null when there was nothing a year earlier.
+    """
+    def total(page: str, measure: str, period: str):
+        on_page = F.when(F.col("channel").isin(*PAGES[page]), F.col(measure))
+        return F.coalesce(F.sum(in_period(period, on_page)), F.lit(0)).cast("double")
+
+    sums = tag_periods(_dated(pnl), as_of).agg(*[
+        F.struct(*[total(page, m, period).alias(m + end) for m in ("units", "revenue", "gross_profit")
+                   for period, end in ((CURRENT, ""), (PRIOR, "_prior"))]).alias(page) for page in PAGES])
+    pages = sums.select(F.explode(F.array(*[
+        F.struct(F.lit(page).alias("page"), F.col(page).alias("s")) for page in PAGES])).alias("p")).select("p.page", "p.s.*")
+    margin = ratio_or_zero("gross_profit", "revenue"), ratio_or_zero("gross_profit_prior", "revenue_prior")
+    cards = [F.struct(F.lit(m).alias("kpi"), F.col(m).alias("current"), F.col(m + "_prior").alias("prior"),
+                      growth(m, m + "_prior").alias("change")) for m in ("units", "revenue", "gross_profit")]
+    cards.append(F.struct(F.lit("gross_margin").alias("kpi"), margin[0].alias("current"), margin[1].alias("prior"),
+                          ((margin[0] - margin[1]) * 10000).alias("change")))
+    return pages.select("page", F.explode(F.array(*cards)).alias("c")).select("page", "c.*")
+
+
+def dashboard(model: ProfitModel, as_of: str | dt.date = AS_OF) -> dict[str, DataFrame]:
+    """All tables of all pages over one state of the inputs."""
+    m = model.pinned()
+    tables = {"kpi_cards": kpi_cards(m.pnl, as_of)}
+    for page in ("general", "shop"):
+        overview = channel_overview(m, as_of, PAGES[page])
+        tables |= {f"{page}_channels": overview["channels"], f"{page}_trend": overview["trend"]}
+    tables |= {
+        "b2c_countries": top_with_rest(m.pnl.where(F.col("channel") == "B2C"), as_of),
+        "b2b_countries": segment_pnl(m, as_of, "B2B", "country"),
+        "marketplaces": segment_pnl(m, as_of, "Marketplaces", "source"),
+    }
+    pages = {"leaderboards": leaderboards(m, as_of), "bridges": bridge_pages(m, as_of),
+             "losses": loss_page(m, as_of), "transport": transport_page(m, as_of)}
+    return tables | {f"{page}_{name}": table for page, own in pages.items() for name, table in own.items()}
+
+
+def filtered_months(model: ProfitModel, as_of: str | dt.date, channel: str, country: str, carrier: str,
+                    language: str) -> DataFrame:
+    """The trailing year per month under all filters of the dashboard; see :func:`slice_facts`.
+
+    The language changes only ``units``; the carrier changes parcels, invoice lines and the transport
+    costs that the profit bears, never orders, revenue or units.
+    """
+    start, end = period_bounds(as_of)
+    facts = slice_facts(model, str(start), str(end), (channel,), (country,), (carrier,), (language,))
+    units = facts["items"].groupBy("order_id").agg(F.count(F.lit(1)).alias("_units"))
+    parcels = facts["parcels"].groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_parcels"), F.sum("retained_cost").alias("_outbound"),
+        F.sum(zero_if_null("duties_taxes_eur") + zero_if_null("shipping_supply_cost_eur")).alias("_other"))
+    lines = facts["invoice_lines"].groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("cost").alias("_cost"))
+    j = facts["orders"]
+    for child in (units, parcels, lines):
+        j = j.join(child, "order_id", "left")
+    profit = F.col("revenue") - sum((F.col(c) for c in ("goods", "inbound", "commissions", "returns", "generic")), F.lit(0))
+    return j.groupBy("yyyymm").agg(
+        F.count(F.lit(1)).alias("orders"), money_sum("revenue").alias("revenue"),
+        F.coalesce(F.sum("_units"), F.lit(0)).alias("units"), F.coalesce(F.sum("_parcels"), F.lit(0)).alias("parcels"),
+        money_sum("_outbound").alias("outbound"), F.coalesce(F.sum("_lines"), F.lit(0)).alias("invoice_lines"),
+        money_sum("_cost").alias("invoiced_cost"),
+        money_sum(profit - zero_if_null("_outbound") - zero_if_null("_other")).alias("gross_profit"))
+
+
 def _reference_sql():
     from profitlens.functions.sqltext import msum, ratio, ratio0
     from profitlens.operators.facts import pnl_sql
@@ -261,6 +341,30 @@ SELECT {dim}, sales, goods, product_profit, returns, inbound, shipping, duties,
        ({ratio0('gp', 'r')} - {ratio0('gpp', 'rp')}) * 10000 AS margin_bps
 FROM g""")
 
+    pages = "(VALUES " + ", ".join(f"('{page}', '{c}')" for page, own in PAGES.items() for c in own) + ") v(page, channel)"
+    kpis = ", ".join(f"coalesce(sum({m}) FILTER (WHERE period = '{p}'), 0) AS {m}{e}"
+                     for m in ("units", "revenue", "gross_profit") for p, e in (("current", ""), ("prior", "_prior")))
+    margins = ratio0("gross_profit", "revenue"), ratio0("gross_profit_prior", "revenue_prior")
+    q["publish_dashboard"] = pnl_sql(tagged + f"""
+, g AS (SELECT page, {kpis} FROM {pages} LEFT JOIN tp ON tp.channel = v.channel GROUP BY page)
+""" + " UNION ALL ".join(f"""
+SELECT page, '{m}' AS kpi, CAST({m} AS DOUBLE) AS current, CAST({m}_prior AS DOUBLE) AS prior,
+       {ratio(f'{m} - {m}_prior', f'{m}_prior')} AS change FROM g""" for m in ("units", "revenue", "gross_profit")) + f"""
+UNION ALL SELECT page, 'gross_margin', {margins[0]}, {margins[1]}, ({margins[0]} - {margins[1]}) * 10000 FROM g""")
+    costs = "goods - inbound - commissions - returns - generic"
+    q["filtered_dashboard"] = pnl_sql(f"""
+, kept AS (SELECT * FROM pnl WHERE order_date BETWEEN DATE '{start}' AND DATE '{end}' AND channel = 'B2C' AND country = 'FR'),
+  sent AS (SELECT r.*, k.yyyymm FROM retained r JOIN kept k ON k.order_id = r.order_id WHERE r.carrier = 'La Poste'),
+  o AS (SELECT yyyymm, count(*) AS orders, sum(revenue) AS revenue, sum(revenue - {costs}) AS profit FROM kept GROUP BY 1),
+  u AS (SELECT yyyymm, count(*) AS units FROM items_e i JOIN kept k ON k.order_id = i.order_id WHERE i.language = 'FR' GROUP BY 1),
+  p AS (SELECT yyyymm, count(*) AS parcels, coalesce(sum(retained_cost), 0) AS outbound,
+               coalesce(sum(duties_taxes_eur), 0) + coalesce(sum(shipping_supply_cost_eur), 0) AS other FROM sent GROUP BY 1),
+  l AS (SELECT yyyymm, count(*) AS n, sum(m.cost) AS cost FROM matched m JOIN sent s ON s.parcel_id = m.parcel_id GROUP BY 1)
+SELECT CAST(o.yyyymm AS INTEGER) AS yyyymm, o.orders, CAST(o.revenue AS DECIMAL(18,4)) AS revenue, coalesce(u.units, 0) AS units,
+       coalesce(p.parcels, 0) AS parcels, CAST(coalesce(p.outbound, 0) AS DECIMAL(18,4)) AS outbound,
+       coalesce(l.n, 0) AS invoice_lines, CAST(coalesce(l.cost, 0) AS DECIMAL(18,4)) AS invoiced_cost,
+       CAST(o.profit - coalesce(p.outbound, 0) - coalesce(p.other, 0) AS DECIMAL(18,4)) AS gross_profit
+FROM o LEFT JOIN u ON u.yyyymm = o.yyyymm LEFT JOIN p ON p.yyyymm = o.yyyymm LEFT JOIN l ON l.yyyymm = o.yyyymm""")
     q["segment_pnl_report"] = segment("Marketplaces", "source")
     q["b2b_country_pnl"] = segment("B2B", "country")
     q["transport_report"] = pnl_sql(f"""

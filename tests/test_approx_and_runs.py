@@ -115,3 +115,24 @@ def test_cost_table_is_right_after_every_batch_and_a_replay(spark, workdir):
     if os.path.exists(f"{workdir}/checkpoint/commits/.2.crc"):
         os.remove(f"{workdir}/checkpoint/commits/.2.crc")
     assert run() == want
+
+
+def test_dashboard_pages_are_published_together(spark):
+    from profitlens.plans.refresh import read_table
+
+    root = f"{data_root()}/sf0.001"
+    cards = {(r["page"], r["kpi"]): r for r in jobs.publish_dashboard(spark, root).collect()}
+    assert len(cards) == 20
+    for kpi in ("units", "revenue", "gross_profit"):
+        parts = sum(cards[page, kpi]["current"] for page in ("b2c", "b2b", "marketplaces"))
+        assert math.isclose(cards["general", kpi]["current"], parts, abs_tol=1e-6)
+    out = jobs._work_root(spark, "dashboard", root)
+    trend = read_table(spark, out, "general_trend")
+    known = {(r["yyyymm"], r["channel"]): r for r in jobs.monthly_trend_with_prior_year(spark, root).collect()}
+    rows = trend.collect()
+    assert min(r["yyyymm"] for r in rows) >= 202407 and any(r["revenue_prior"] for r in rows if r["yyyymm"] < 202507)
+    assert all(known[r["yyyymm"], r["channel"]]["revenue_prior"] == r["revenue_prior"] for r in rows)
+    for table in ("general_channels", "shop_channels", "shop_trend", "b2c_countries", "b2b_countries", "marketplaces",
+                  "leaderboards_board", "bridges_bridges", "losses_causes", "losses_totals", "losses_bands",
+                  "transport_carriers"):
+        assert read_table(spark, out, table).columns
