@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitlens.llm.text import blocks, frees_memory, utf8
-from profitlens.llm.vocabulary import WORD_BLOCK_BYTES, distinct_words, vocabulary_file
+from profitlens.llm.vocabulary import distinct_words, vocabulary_file
 
 UNDETERMINED = "und"
 #: Labelled documents per language that the models are fitted on, in expectation.
@@ -25,6 +25,8 @@ FIT_ROUNDS = 3
 FIT_LETTERS = 40
 #: Letters after which the sums of a long run are scaled, so that they stay within a double.
 STRETCH = 40
+#: Bytes of text whose distinct words are scored together; a longer document is scored alone.
+SCORED_BYTES = 8 << 20
 #: Letters of shorter runs that are scored together.
 BATCH_LETTERS = 100_000
 #: How much likelier, as a logarithm, a text must be in no learned language to count as foreign.
@@ -196,7 +198,7 @@ class LanguageModel:
             for batch in batches:
                 best, sure = [], []
                 texts = batch.column("text")
-                for lo, hi in blocks(utf8(texts)[1], WORD_BLOCK_BYTES):
+                for lo, hi in blocks(utf8(texts)[1], SCORED_BYTES):
                     words, codes, starts = distinct_words(_one_line(texts[lo:hi]))
                     table = score(words)
                     if reject_foreign:  # each word in any of the languages
