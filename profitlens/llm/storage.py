@@ -13,15 +13,24 @@ from profitlens.session import checkpoint_root
 HOT_SHARE = 1000
 #: Words of 64 bits in the bitmap that leaves out rows before a join.
 BITMAP_WORDS = 1 << 18
+#: Spark's setting to remove the shuffle files of a query when it ends.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and return a frame that reads it.
 
-    Later passes prune its columns, and a lost executor costs a re-read instead of a rerun.
+    Later passes prune its columns, and a lost executor costs a re-read instead of a rerun.  What was
+    shuffled on the way is removed from the executors' disks, as nothing reads it again.
     """
     path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(CLEAN_UP)
+    conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(CLEAN_UP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
