@@ -18,6 +18,10 @@ from profitlens.llm.text import BYTE_VALUES, blocks, frees_memory, mix, prefix_h
 TILE = 512
 #: Most n-grams whose frequency orders the search; all others count as rare.
 FREQUENT = 500_000
+#: Bytes of text whose sets are made at a time; a longer document is taken alone.
+SET_BYTES = 1 << 20
+#: N-grams after which a task counts those that repeat among them.
+COUNTED = 700_000
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -97,24 +101,30 @@ def passing(sizes: np.ndarray, signatures: list[np.ndarray], percent: int) -> It
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[list[np.ndarray]]:
     data, starts = utf8(batch.column("text"))
-    for lo, hi in blocks(starts):
+    for lo, hi in blocks(starts, SET_BYTES):
         yield list(shingle_sets(data[starts[lo]:starts[hi]], starts[lo:hi + 1] - starts[lo], words))
 
 
+def _repeated(sets: list[np.ndarray]) -> list[dict[str, int]]:
+    """The n-grams that more than one of the sets has, with their counts."""
+    grams, counts = np.unique(np.concatenate(sets), return_counts=True)
+    often = counts > 1
+    return [{"gram": int(g), "n": int(n)} for g, n in zip(grams[often].view(np.int64), counts[often])]
+
+
 def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
 
 def _name_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Per document its set, that set's size and, once in a task, its signature; beside the first
-    document of each block the block's repeated n-grams."""
+    """Per document its set, that set's size and, once in a task, its signature; beside some documents
+    the n-grams that repeat among those since the last of these."""
     @frees_memory
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            names, sizes, bits, repeated = [], [], [], []
+            names, sizes, bits, repeated, fresh = [], [], [], [], []
             for sets in _sets(batch, words):
-                fresh = [np.zeros(0, np.uint64)]
                 for s in sets:
                     names.append(set_id(s) if len(s) else None)
                     sizes.append(len(s))
@@ -123,11 +133,11 @@ def _name_sets(docs: DataFrame, words: int) -> DataFrame:
                         seen.add(names[-1])
                         fresh.append(s)
                         bits[-1] = signature(s).tobytes()
-                grams, counts = np.unique(np.concatenate(fresh), return_counts=True)
-                often = counts > 1
-                repeated.append([{"gram": int(g), "n": int(n)} for g, n in zip(
-                    grams[often].view(np.int64), counts[often])])
-                repeated.extend([None] * (len(sets) - 1))
+                repeated.extend([None] * len(sets))
+                if sum(map(len, fresh)) > COUNTED:
+                    repeated[-1], fresh = _repeated(fresh), []
+            if fresh:
+                repeated[-1] = _repeated(fresh)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(names, pa.int64()), pa.array(sizes, pa.int64()),
                 pa.array(bits, pa.binary()), pa.array(repeated, pa.list_(pa.struct([("gram", pa.int64()), ("n", pa.int64())]))),
@@ -142,7 +152,7 @@ def _name_sets(docs: DataFrame, words: int) -> DataFrame:
 def _frequent(named: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent n-grams, at most FREQUENT, sorted, with their counts.
 
-    Counts leave out n-grams that a block of texts has only once.  They decide in what order n-grams
+    Counts leave out n-grams that appear once among COUNTED or so.  They decide in what order n-grams
     are tried, which changes the amount of work and never the result.
     """
     counts = named.select(F.inline("repeated")).groupBy("gram").agg(F.sum("n").alias("n"))

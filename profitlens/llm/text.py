@@ -17,6 +17,9 @@ BASE_INVERSE = pow(BASE, -1, 1 << 64)
 #: A random 64-bit value for every byte.
 BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 
+#: Powers computed beyond those asked for, as the next block may be a little longer.
+POWERS_AHEAD = 1 << 17
+
 _powers = {}
 
 
@@ -24,7 +27,7 @@ def powers(base: int, n: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i below ``n`` or more; kept for blocks, not for longer texts."""
     if base in _powers and len(_powers[base]) >= n:
         return _powers[base]
-    out = np.full(max(n, BLOCK_BYTES + 1024), base, np.uint64)
+    out = np.full(n + POWERS_AHEAD, base, np.uint64)
     out[0] = 1
     np.multiply.accumulate(out, out=out)
     if n <= BLOCK_BYTES + 1024:
