@@ -172,6 +172,24 @@ def isbn_profit_allocation(spark: SparkSession, root: str) -> DataFrame:
     return allocation.allocate(titles, m.pnl, "isbn", ("revenue", "gross_profit"))
 
 
+def allocate_parcel_costs(spark: SparkSession, root: str) -> DataFrame:
+    """Every parcel's transport costs spread over the units that it carried."""
+    m = _model(spark, root)
+    return allocation.allocate_parcel_costs(m.raw.order_items, m.retained)
+
+
+def adjust_partial_cancellations(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and gross profit of orders cancelled in part, without the cancelled units' sales."""
+    m = _model(spark, root)
+    return allocation.adjust_partial_cancellations(m.unit_statuses, m.pnl)
+
+
+def validate_sales_reconstruction(spark: SparkSession, root: str) -> DataFrame:
+    """Per source and currency, how well converted local sales meet known EUR sales."""
+    o = _model(spark, root).orders_full
+    return fx.validate_reconstruction(o, fx.monthly_fx_rates(o))
+
+
 def invoice_payment_control(spark: SparkSession, root: str) -> DataFrame:
     """Per carrier invoice file what it bills twice, what has no parcel and what can be paid."""
     m = _model(spark, root)
@@ -263,6 +281,11 @@ def weekly_trend_with_prior_year(spark: SparkSession, root: str) -> DataFrame:
     return periods.monthly_trend(_model(spark, root).pnl, "week")
 
 
+def transport_weekly_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Parcels, outbound cost and cost rates per week with the same week a year earlier."""
+    return periods.transport_weeks(_model(spark, root).pnl)
+
+
 def margin_year_to_date(spark: SparkSession, root: str) -> DataFrame:
     """Running gross profit within each year per channel, day by day."""
     return periods.year_to_date(_model(spark, root).pnl)
@@ -428,6 +451,22 @@ def formula_variants(spark: SparkSession, root: str) -> DataFrame:
     return quality.formula_variants(m.orders_full, m.pnl)
 
 
+def backend_profit_residuals(spark: SparkSession, root: str) -> DataFrame:
+    """P&L formulas on sales derived from the backend's margin, scored against the backend's profits."""
+    return quality.backend_profit_residuals(_model(spark, root).raw.customer_orders)
+
+
+def cost_source_by_carrier(spark: SparkSession, root: str) -> DataFrame:
+    """Per carrier where parcel costs come from when invoice lines always take the nearest parcel."""
+    m = _model(spark, root)
+    return quality.cost_source_by_carrier(m.parcels, m.invoices, m.dated_parcels)
+
+
+def key_profile_null_text(spark: SparkSession, root: str) -> DataFrame:
+    """Every repeated pair of invoice number and tracking key, a missing number told from an empty one."""
+    return quality.repeated_invoice_keys(_model(spark, root).invoices)
+
+
 def implied_sales(spark: SparkSession, root: str) -> DataFrame:
     """Four estimates of order sales and their agreement."""
     raw = _model(spark, root).raw

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from profitlens.functions.columns import growth, ratio_or_null, ratio_or_zero, zero_if_null
+from profitlens.operators.stats import exact_percentiles
 from profitlens.operators.periods import CURRENT, PRIOR, in_period, period_bounds, tag_periods
 
 # Order-level cost copies the backend exports, summed as one order cost.
@@ -62,6 +63,32 @@ def reconstruct_sales(orders: DataFrame, rates: DataFrame, fallback: bool = True
                     *[c for c in orders.columns if c not in ("order_id", "sales")])
 
 
+def validate_reconstruction(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Back-test of :func:`reconstruct_sales` per source and currency, on orders whose EUR sales are known.
+
+    ``median_ratio`` and ``within_5pct`` compare converted with recorded sales; they are null when no order
+    has both.  ``to_convert``, ``converted_sales`` and ``missing`` tell what depends on the conversion.
+    """
+    # Without its EUR sales every order is converted where it can be.
+    known = orders.withColumnRenamed("sales", "_sales").withColumn("sales", F.lit(None).cast("decimal(18,4)"))
+    r = reconstruct_sales(known, rates).select(
+        "source", "currency", F.col("_sales").alias("sales"), F.col("sales_reconstructed").alias("converted"))
+    r = r.withColumn("ratio", F.try_divide("converted", F.col("sales").cast(DoubleType())))
+    rest = F.col("sales").isNull()
+    g = r.groupBy("source", "currency").agg(
+        F.count(F.lit(1)).alias("orders"), F.count("ratio").alias("tested"),
+        F.avg(F.round("ratio", 6).between(0.95, 1.05).cast(DoubleType())).alias("within_5pct"),
+        F.count_if(rest & F.col("converted").isNotNull()).alias("to_convert"),
+        F.coalesce(F.sum(F.when(rest, F.col("converted"))), F.lit(0.0)).alias("converted_sales"),
+        F.count_if(rest & F.col("converted").isNull()).alias("missing"))
+    medians = exact_percentiles(r, ["source", "currency"], "ratio", [0.5]).select(
+        F.col("source").alias("_source"), F.col("currency").alias("_currency"), F.col("value").alias("median_ratio"))
+    same = F.col("source").eqNullSafe(F.col("_source")) & F.col("currency").eqNullSafe(F.col("_currency"))
+    return g.join(medians, same, "left").select(
+        "source", "currency", "orders", "tested", "median_ratio", "within_5pct", "to_convert", "converted_sales",
+        "missing")
+
+
 def fx_impact(reconstructed: DataFrame, by: str = "channel",
               cost_columns: tuple[str, ...] = ORDER_LEVEL_COSTS) -> DataFrame:
     """Native against reconstructed sales and profit per group, with a total row.
@@ -144,6 +171,19 @@ SELECT order_id, CAST(sales_native AS DECIMAL(18,4)) AS sales_native, sales_reco
        CASE WHEN sales_native IS NOT NULL THEN 'native'
             WHEN sales_reconstructed IS NOT NULL THEN 'converted' ELSE 'missing' END AS basis
 FROM recon""")
+    q["validate_sales_reconstruction"] = pnl_sql(reconstructed + """
+, x AS (SELECT o.source, o.currency, o.sales,
+               CASE WHEN o.order_amount_local <> 0 AND r.rate <> 0
+                    THEN CAST(o.order_amount_local AS DOUBLE) / r.rate END AS converted
+        FROM orders_c o LEFT JOIN rates r ON r.currency = o.currency AND r.yyyymm = o.yyyymm),
+  y AS (SELECT *, converted / CAST(sales AS DOUBLE) AS ratio FROM x)
+SELECT source, currency, count(*) AS orders, count(ratio) AS tested, median(ratio) AS median_ratio,
+       avg(CAST(round(ratio, 6) BETWEEN 0.95 AND 1.05 AS INTEGER)) AS within_5pct,
+       count(*) FILTER (WHERE sales IS NULL AND converted IS NOT NULL) AS to_convert,
+       coalesce(sum(converted) FILTER (WHERE sales IS NULL), 0.0) AS converted_sales,
+       count(*) FILTER (WHERE sales IS NULL AND converted IS NULL) AS missing
+FROM y GROUP BY source, currency""")
+
     def costs(names):
         return " + ".join(f"coalesce({c}, 0)" for c in names)
 

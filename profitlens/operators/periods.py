@@ -210,6 +210,32 @@ def monthly_trend(pnl: DataFrame, grain: str = "month",
     return agg
 
 
+def transport_weeks(pnl: DataFrame) -> DataFrame:
+    """Parcels, outbound cost and cost rates per week, with the same week a year earlier.
+
+    Parcels count in the week of their order.  A week is in the result when it or the same week a year
+    earlier has orders, up to the latest week with orders.
+    """
+    sums = ("revenue", "parcels", "outbound", "duties", "supplies")
+    weeks = pnl.where("order_date is not null").groupBy(
+        F.year("order_date").alias("year"), monday_week("order_date").alias("week")).agg(
+        *[F.sum(c).alias(c) for c in sums])
+    # From here on there is one row per week.
+    latest = weeks.withColumn("_last", F.max(F.struct("year", "week")).over(Window.partitionBy()))
+    both = latest.select("week", *sums, "_last", F.explode(F.array(
+        F.struct(F.col("year"), F.lit(CURRENT).alias("period")),
+        F.struct((F.col("year") + 1).alias("year"), F.lit(PRIOR).alias("period")))).alias("t")).select(
+        "t.year", "week", *sums, "_last", "t.period").where(F.struct("year", "week") <= F.col("_last"))
+    g = both.groupBy("year", "week").agg(*[
+        F.coalesce(F.sum(in_period(period, c)), F.lit(0)).alias(c + end)
+        for c in sums for period, end in ((CURRENT, ""), (PRIOR, "_prior"))])
+    return g.select(
+        "year", "week", *[F.col("parcels" + end).cast("bigint").alias("parcels" + end) for end in ("", "_prior")],
+        *[F.col("outbound" + end).cast(MONEY).alias("outbound" + end) for end in ("", "_prior")],
+        *[ratio_or_zero(c + end, "revenue" + end).alias(f"{c}_rate{end}")
+          for c in ("outbound", "duties", "supplies") for end in ("", "_prior")])
+
+
 def year_to_date(pnl: DataFrame, metric: str = "gross_profit",
                  by: Sequence[str] = ("channel",)) -> DataFrame:
     """Daily sums and their running total within each calendar year per group.
@@ -315,6 +341,18 @@ SELECT step, line, CAST(value AS DECIMAL(18,4)) AS value FROM (
   UNION ALL SELECT 11, 'gross_profit', gross_profit FROM s)""")
     week = ("CAST(year(order_date) * 100 + floor((dayofyear(order_date) - 1 "
             "+ isodow(CAST(date_trunc('year', order_date) AS DATE)) - 1) / 7) + 1 AS INTEGER)")
+    rates = ", ".join(f"{ratio0(f'coalesce({t}.{c}, 0)', f'{t}.revenue')} AS {c}_rate{end}"
+                      for c in ("outbound", "duties", "supplies") for t, end in (("a", ""), ("b", "_prior")))
+    q["transport_weekly_cards"] = pnl_sql(f"""
+, w AS (SELECT {week} AS k, sum(revenue) AS revenue, sum(parcels) AS parcels, sum(outbound) AS outbound,
+               sum(duties) AS duties, sum(supplies) AS supplies
+        FROM pnl WHERE order_date IS NOT NULL GROUP BY 1),
+  ks AS (SELECT k FROM w UNION SELECT k + 100 FROM w WHERE k + 100 <= (SELECT max(k) FROM w))
+SELECT CAST(ks.k // 100 AS INTEGER) AS year, CAST(ks.k % 100 AS INTEGER) AS week,
+       CAST(coalesce(a.parcels, 0) AS BIGINT) AS parcels, CAST(coalesce(b.parcels, 0) AS BIGINT) AS parcels_prior,
+       CAST(coalesce(a.outbound, 0) AS DECIMAL(18,4)) AS outbound,
+       CAST(coalesce(b.outbound, 0) AS DECIMAL(18,4)) AS outbound_prior, {rates}
+FROM ks LEFT JOIN w a ON a.k = ks.k LEFT JOIN w b ON b.k = ks.k - 100""")
     q["weekly_trend_with_prior_year"] = pnl_sql(f"""
 , both_ AS (
   SELECT {week} AS yyyyww, channel, revenue AS r, gross_profit AS g, 0 AS prior FROM pnl

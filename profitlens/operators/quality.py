@@ -25,8 +25,8 @@ from profitlens.functions.columns import (
 from profitlens.functions.frames import side_by_side
 from profitlens.functions.rules import SINGLE_COUNTRY_CURRENCIES
 from profitlens.operators.facts import COST_TERMS
-from profitlens.operators.matching import resolve_probes
-from profitlens.operators.stats import exact_percentiles
+from profitlens.operators.matching import TOLERANCE_DAYS, resolve_probes
+from profitlens.operators.stats import exact_medians_wide, exact_percentiles
 from profitlens.sources.items import LIVE
 from profitlens.sources.orders import UNKNOWN_COUNTRY
 
@@ -542,6 +542,84 @@ def formula_variants(orders_full: DataFrame, pnl: DataFrame) -> DataFrame:
     )
 
 
+def backend_profit_residuals(raw_orders: DataFrame) -> DataFrame:
+    """Score P&L formulas against the backend's profits, with sales derived from the backend's own margin.
+
+    The backend's sales are its gross profit over its gross margin, whatever the order says.  Orders need
+    both, the margin finite and not 0.  One row per target (gross or contribution profit) and formula, with
+    statistics of formula minus target; medians are exact.
+    """
+    margin, gross = F.col("gross_margin"), F.col("gross_profit_eur").cast(DoubleType())
+    o = raw_orders.where(gross.isNotNull() & (margin != 0) & ~F.isnan(margin) & (F.abs(margin) < float("inf")))
+    sales = gross / margin
+    goods, returns, generic, shipping = (zero_if_null(c).cast(DoubleType()) for c in (
+        "product_cost_eur", "returns_and_refunds_eur", "total_generic_costs_eur", "shipping_fee_eur"))
+    full = sales
+    for name, (column, sign) in FORMULA_TERMS.items():
+        if name != "sales":
+            full += zero_if_null(column).cast(DoubleType()) * sign
+    contribution = F.col("contribution_profit_eur").cast(DoubleType())
+    formulas = [
+        ("gross", gross, {"full": full, "goods_only": sales - goods}),
+        ("contribution", contribution, {
+            "full": full, "less_returns": full - returns, "less_generic": full - generic,
+            "less_both": full - returns - generic, "residual": full - returns - generic - shipping}),
+    ]
+    gaps = o.select(F.inline(F.array(*[
+        F.struct(F.lit(target).alias("target"), F.lit(name).alias("formula"), profit.alias("profit"),
+                 F.round(value - profit, 6).alias("gap"))
+        for target, profit, own in formulas for name, value in own.items()]))).where(
+        "profit is not null").withColumn("abs", F.abs("gap"))
+    keys = ["target", "formula"]
+    stats = gaps.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("orders"), F.avg("gap").alias("mean_gap"), F.avg("abs").alias("mean_abs"),
+        F.max("abs").alias("max_abs"), *[F.avg(test.cast(DoubleType())).alias(name) for name, test in {
+            "over_one": F.col("abs") > 1, "under_cent": F.col("abs") < 0.01,
+            "over_5pct": (F.col("profit") != 0) & (F.col("abs") > 0.05 * F.abs("profit"))}.items()])
+    return stats.join(exact_medians_wide(gaps, keys, ["gap", "abs"]), keys).select(
+        *keys, "orders", "mean_gap", "median_gap", "mean_abs", "median_abs", "max_abs", "over_one", "over_5pct",
+        "under_cent")
+
+
+def cost_source_by_carrier(parcels: DataFrame, lines: DataFrame, dated_parcels: DataFrame) -> DataFrame:
+    """Per carrier and in total, where parcel costs come from when an invoice line always takes its nearest
+    parcel, however far in time; ``model_invoiced`` counts parcels within the model's tolerance.
+
+    A line's parcel depends on its tracking key and date alone, so each such pair is decided once, and both
+    rules are read from that decision.
+    """
+    probes = lines.where("tracking_key <> ''").select("tracking_key", "invoice_date").distinct()
+    near = (F.col("candidates") == 1) | (F.col("best_delta") <= TOLERANCE_DAYS)
+    taken = resolve_probes(probes, dated_parcels, tolerance_days=2_000_000_000).where(
+        "parcel_id is not null").groupBy("parcel_id").agg(F.bool_or(near).alias("_near"))
+    p = parcels.join(taken, "parcel_id", "left")
+    invoiced = F.col("_near").isNotNull()
+    estimate = F.coalesce(F.col("shipping_cost_eur") != 0, F.lit(False))
+    g = p.rollup("carrier").agg(
+        F.grouping("carrier").alias("_g"), F.count(F.lit(1)).alias("parcels"), F.count_if(invoiced).alias("invoiced"),
+        F.count_if(~invoiced & estimate).alias("estimated"), F.count_if(~invoiced & ~estimate).alias("unavailable"),
+        F.count_if(F.col("_near")).alias("model_invoiced"),
+        F.count_distinct(F.when(estimate, F.col("order_id"))).alias("orders_before"),
+        F.count_distinct(F.when(invoiced, F.col("order_id"))).alias("orders_after"))
+    return g.drop("_g")
+
+
+def repeated_invoice_keys(lines: DataFrame) -> DataFrame:
+    """Every pair of invoice number and tracking key that more than one invoice line has.
+
+    ``key_text`` writes a null as the bare word and all else in quotes, so that a missing invoice number
+    can be told from an empty one.
+    """
+    def written(c: str):
+        quoted = F.concat(F.lit('"'), F.replace(F.col(c), F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(quoted, F.lit("null"))
+
+    g = lines.groupBy("invoice_no", "tracking_key").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("feed").alias("feeds"), F.sum("cost").cast(MONEY).alias("cost"))
+    return g.where("lines > 1").select(
+        F.concat_ws("|", written("invoice_no"), written("tracking_key")).alias("key_text"), *g.columns)
+
+
 def implied_sales(raw_orders: DataFrame, raw_groups: DataFrame) -> DataFrame:
     """Four independent estimates of order sales and how well they agree."""
     per = raw_groups.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
@@ -695,6 +773,45 @@ def _reference_sql():
   UNION ALL SELECT 'invoice_cost_null_or_zero',
                    (SELECT count(*) FROM carrier_invoices WHERE coalesce({cost_sql}, 0) = 0))
 SELECT "check", CAST(n AS BIGINT) AS count FROM t""")
+    full = ("gross_profit_eur / gross_margin + CAST(coalesce(shipping_fee_eur, 0) - coalesce(product_cost_eur, 0)"
+            " - coalesce(inbound_transportation_cost_eur, 0)"
+            " - coalesce(total_shipping_cost_to_delivery_country_eur, 0) - coalesce(duties_and_taxes_eur, 0)"
+            " - coalesce(marketplace_fees_eur, 0) - coalesce(total_shipping_supplies_eur, 0) AS DOUBLE)")
+    q["backend_profit_residuals"] = f"""
+WITH o AS (SELECT *, {full} AS f, CAST(coalesce(returns_and_refunds_eur, 0) AS DOUBLE) AS r,
+                  CAST(coalesce(total_generic_costs_eur, 0) AS DOUBLE) AS g,
+                  CAST(gross_profit_eur AS DOUBLE) AS gp, CAST(contribution_profit_eur AS DOUBLE) AS cp
+           FROM customer_orders WHERE gross_profit_eur IS NOT NULL AND gross_margin <> 0 AND isfinite(gross_margin)),
+x AS (SELECT 'gross' AS target, 'full' AS formula, gp AS t, f AS v FROM o
+      UNION ALL SELECT 'gross', 'goods_only', gp, gp / gross_margin - coalesce(product_cost_eur, 0) FROM o
+      UNION ALL SELECT 'contribution', 'full', cp, f FROM o
+      UNION ALL SELECT 'contribution', 'less_returns', cp, f - r FROM o
+      UNION ALL SELECT 'contribution', 'less_generic', cp, f - g FROM o
+      UNION ALL SELECT 'contribution', 'less_both', cp, f - r - g FROM o
+      UNION ALL SELECT 'contribution', 'residual', cp, f - r - g - coalesce(shipping_fee_eur, 0) FROM o),
+y AS (SELECT *, round(v - t, 6) AS gap FROM x WHERE t IS NOT NULL)
+SELECT target, formula, count(*) AS orders, avg(gap) AS mean_gap, median(gap) AS median_gap,
+       avg(abs(gap)) AS mean_abs, median(abs(gap)) AS median_abs, max(abs(gap)) AS max_abs,
+       avg(CAST(abs(gap) > 1 AS INTEGER)) AS over_one,
+       avg(CAST(t <> 0 AND abs(gap) > 0.05 * abs(t) AS INTEGER)) AS over_5pct,
+       avg(CAST(abs(gap) < 0.01 AS INTEGER)) AS under_cent
+FROM y GROUP BY target, formula"""
+    q["cost_source_by_carrier"] = pnl_sql("""
+, loose AS (SELECT DISTINCT parcel_id FROM ranked WHERE rn = 1),
+  x AS (SELECT r.*, l.parcel_id IS NOT NULL AS inv, coalesce(r.shipping_cost_eur <> 0, false) AS est
+        FROM retained r LEFT JOIN loose l ON l.parcel_id = r.parcel_id)
+SELECT carrier, count(*) AS parcels, count(*) FILTER (WHERE inv) AS invoiced,
+       count(*) FILTER (WHERE NOT inv AND est) AS estimated, count(*) FILTER (WHERE NOT inv AND NOT est) AS unavailable,
+       count(*) FILTER (WHERE provenance = 'invoiced') AS model_invoiced,
+       count(DISTINCT order_id) FILTER (WHERE est) AS orders_before,
+       count(DISTINCT order_id) FILTER (WHERE inv) AS orders_after
+FROM x GROUP BY ROLLUP (carrier)""")
+    q["key_profile_null_text"] = pnl_sql("""
+, k AS (SELECT invoice_no, tracking_key, count(*) AS lines, count(DISTINCT feed) AS feeds,
+               CAST(sum(cost) AS DECIMAL(18,4)) AS cost FROM lines_c GROUP BY invoice_no, tracking_key)
+SELECT coalesce('"' || replace(invoice_no, '"', '""') || '"', 'null') || '|'
+         || coalesce('"' || replace(tracking_key, '"', '""') || '"', 'null') AS key_text, *
+FROM k WHERE lines > 1""")
     inv_no = trimmed("invoice_no")
     q["key_profile"] = pnl_sql(f"""
 , subj AS (

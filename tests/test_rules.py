@@ -115,26 +115,25 @@ def test_band_edges_increase(spark):
 
 
 @pytest.mark.parametrize("values", [[5.0], [1.0, 2.0, 3.0, 4.0], [2.0] * 7 + [1.0, 9.0],
-                                    list(np.random.default_rng(3).integers(0, 50, 1001) * 0.5)])
-@pytest.mark.parametrize("small_group_rows", [0, 10_000_000])
-def test_exact_percentiles(spark, values, small_group_rows):
-    """Both the bracketing passes (no group counts as small) and the one-pass path."""
+                                    list(np.random.default_rng(3).integers(0, 50, 1001) * 0.5),
+                                    [0.0] * 900 + list(np.random.default_rng(4).normal(size=100)),
+                                    [-64.0, -3.0, -3.0000000000000004, 0.0, 5e-324, 7.0, 7.000000000000001, 64.0]])
+def test_exact_percentiles(spark, values):
     df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "v double")
     probs = [0.1, 0.25, 0.5, 0.75, 0.99]
-    got = {r["p"]: r["value"] for r in exact_percentiles(
-        df, [], "v", probs, small_group_rows=small_group_rows).collect()}
+    got = {r["p"]: r["value"] for r in exact_percentiles(df, [], "v", probs).collect()}
     for p in probs:
         assert got[p] == pytest.approx(float(np.quantile(values, p)), abs=1e-12)
 
 
-def test_exact_percentiles_per_group_both_paths(spark):
+def test_exact_percentiles_per_group(spark):
     rng = np.random.default_rng(7)
     rows = [("a", float(x)) for x in rng.normal(size=301)] + [("b", float(x)) for x in
                                                                rng.integers(0, 5, 40)]
     df = spark.createDataFrame(rows + [("c", None)], "g string, v double")
-    for small in (0, 10_000_000):
+    for cut in (True, False):
         got = {(r["g"], r["p"]): r["value"] for r in exact_percentiles(
-            df, ["g"], "v", [0.5, 0.9], small_group_rows=small).collect()}
+            df, ["g"], "v", [0.5, 0.9], cut=cut).collect()}
         assert {g for g, _ in got} == {"a", "b"}
         for g in ("a", "b"):
             vals = [v for k, v in rows if k == g]
