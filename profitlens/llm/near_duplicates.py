@@ -22,6 +22,8 @@ FREQUENT = 500_000
 SET_BYTES = 1 << 20
 #: N-grams after which a task counts those that repeat among them.
 COUNTED = 700_000
+#: Texts or sets that a Python worker gets at a time.
+BATCH = 2000
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -146,7 +148,7 @@ def _name_sets(docs: DataFrame, words: int) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     return saved(docs.select("doc_id", "text").mapInArrow(
         name, f"doc_id {kind}, set_id long, n_shingles long, signature binary, "
-              "repeated array<struct<gram:long,n:long>>"), "sets")
+              "repeated array<struct<gram:long,n:long>>"), "sets", BATCH)
 
 
 def _frequent(named: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -220,7 +222,7 @@ def _candidates(docs: DataFrame, named: DataFrame, words: int, percent: int) ->
     lists = docs.select("text").mapInArrow(rarest, "gram long, set_id long, size long")
     lists = lists.repartition("gram").sortWithinPartitions("gram", F.desc("size"), "set_id")
     pairs = saved(lists.mapInArrow(lead, "leader long, set_id long, n long").groupBy("leader", "set_id").agg(
-        F.sum("n").alias("n")), "pairs")
+        F.sum("n").alias("n")), "pairs", BATCH)
     return pairs.unionByName(pairs.select("leader").distinct().select(
         "leader", F.col("leader").alias("set_id"), F.lit(0).cast("long").alias("n")))
 
@@ -303,7 +305,7 @@ def _alive(sets: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
     kept = tiles.select(*columns)
     signed = tiles.select(*columns, "size").join(sets.select("set_id", "signature"), "set_id")
     return saved(signed.repartition("leader", "tile")
-                 .sortWithinPartitions("leader", "tile", "size").mapInArrow(keep, kept.schema), "alive")
+                 .sortWithinPartitions("leader", "tile", "size").mapInArrow(keep, kept.schema), "alive", BATCH)
 
 
 def _link(docs: DataFrame, sets: DataFrame, tiles: DataFrame, words: int, percent: int) -> DataFrame:
@@ -335,7 +337,7 @@ def _link(docs: DataFrame, sets: DataFrame, tiles: DataFrame, words: int, percen
     rows = texts.join(alive, "doc_id").select(*columns, "text").mapInArrow(
         shingles, "leader long, tile long, set_id long, label long, shingles binary")
     return saved(rows.repartition("leader", "tile").sortWithinPartitions("leader", "tile")
-                 .mapInArrow(compare, "a long, b long"), "links")
+                 .mapInArrow(compare, "a long, b long"), "links", BATCH)
 
 
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:

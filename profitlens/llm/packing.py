@@ -267,20 +267,17 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = GROUPS) -> D
     own = Window.partitionBy("length", "_salt").orderBy("doc_id", "piece")
     ranked = salted.join(first, ["length", "_salt"]).withColumn(
         "_rank", F.col("_first") + F.row_number().over(own) - 1).drop("_first", "_salt")
-    shared = pieces.sparkSession.sparkContext.broadcast(Plan(total, capacity, groups).places())
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths, ranks, sequences, offsets = shared.value
-        keys = (lengths << 48) + ranks
-        for batch in batches:
-            rank = batch.column("_rank").to_numpy()
-            at = np.searchsorted(keys, (batch.column("length").to_numpy() << 48) + rank, "right") - 1
-            columns = {n: batch.column(n) for n in batch.schema.names if n != "_rank"}
-            columns |= {"sequence_id": pa.array(sequences[at] + rank - ranks[at]), "offset": pa.array(offsets[at])}
-            yield pa.RecordBatch.from_pydict(columns)
-
-    schema = ranked.drop("_rank").withColumns({c: F.lit(0).cast("long") for c in ("sequence_id", "offset")}).schema
-    return ranked.mapInArrow(place, schema)
+    runs: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
+    for length, *run in zip(*(column.tolist() for column in Plan(total, capacity, groups).places())):
+        runs[length].append(tuple(run))
+    places = pieces.sparkSession.createDataFrame(
+        list(runs.items()), "_length long, _runs array<struct<rank:long,sequence:long,offset:long>>")
+    run = F.expr("element_at(filter(_runs, r -> r.rank <= _rank), -1)")
+    # The plan has at most one row per length, and its size depends on the capacity alone.
+    placed = ranked.join(F.broadcast(places), F.col("length") == F.col("_length")).withColumn("_run", run)
+    return placed.select(*[c for c in ranked.columns if c != "_rank"], (
+        F.col("_run.sequence") + F.col("_rank") - F.col("_run.rank")).alias("sequence_id"),
+        F.col("_run.offset").alias("offset"))
 
 
 def piece_crc32(pieces: DataFrame) -> DataFrame:

@@ -15,22 +15,28 @@ HOT_SHARE = 1000
 BITMAP_WORDS = 1 << 18
 #: Spark's setting to remove the shuffle files of a query when it ends.
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Spark's setting for the rows that go to a Python worker at a time.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
     """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and return a frame that reads it.
 
     Later passes prune its columns, and a lost executor costs a re-read instead of a rerun.  What was
-    shuffled on the way is removed from the executors' disks, as nothing reads it again.
+    shuffled on the way is removed from the executors' disks, as nothing reads it again.  ``batch_rows`` limits the rows that Python workers get
+    at a time, for rows so large that Spark's usual batches would fill an executor.
     """
     path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     conf = df.sparkSession.conf
-    before = conf.get(CLEAN_UP)
-    conf.set(CLEAN_UP, "true")
+    own = {CLEAN_UP: "true"} | ({BATCH_ROWS: str(batch_rows)} if batch_rows else {})
+    before = {key: conf.get(key) for key in own}
+    for key, value in own.items():
+        conf.set(key, value)
     try:
         df.write.parquet(path)
     finally:
-        conf.set(CLEAN_UP, before)
+        for key, value in before.items():
+            conf.set(key, value)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
