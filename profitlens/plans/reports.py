@@ -55,15 +55,17 @@ def channel_overview(model: ProfitModel, as_of: str | dt.date = AS_OF,
                      channels: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
     """General page: per channel and in total, orders, units, revenue, profit and margin
     with prior year, cancellation rate; KPI cards; monthly trend over two years, each month with the
-    same one a year earlier.  ``channels`` limits the page to some."""
-    pnl = _dated(model.pnl)
+    same one a year earlier.  ``channels`` limits the page to some.
+
+    The tables read the P&L from its checkpoint, so that writing them matches the invoices once."""
+    pnl = _dated(model.pnl_checkpointed)
     if channels is not None:
         pnl = pnl.where(F.col("channel").isin(*channels))
     tagged = tag_periods(pnl, as_of)
     c = compare_periods(tagged, ["channel"], with_total=True)
     units = unit_flags_per_order(model.unit_statuses).select("order_id", "units", "cancelled_units")
     cur = tagged.where(F.col("period") == CURRENT).select("order_id", "channel").join(
-        units, "order_id", "inner")
+        units.hint("merge"), "order_id", "inner")
     canc = cur.rollup("channel").agg(
         F.grouping("channel").alias("_g"),
         F.sum("units").alias("_u"), F.sum("cancelled_units").alias("_cu")).select(
