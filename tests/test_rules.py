@@ -139,3 +139,16 @@ def test_exact_percentiles_per_group(spark):
             vals = [v for k, v in rows if k == g]
             for p in (0.5, 0.9):
                 assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)), abs=1e-12)
+
+
+def test_percentiles_of_a_large_group_are_the_same_shuffled_or_not(spark, monkeypatch):
+    from profitlens.operators import stats
+    df = spark.range(3001).select(F.lit("a").alias("g"), (F.col("id") / 3000 + 1).alias("v"))
+    joins = []
+    broadcast = F.broadcast
+    monkeypatch.setattr(stats.F, "broadcast", lambda b: joins.append(b) or broadcast(b))
+    for few in (stats.FEW_RANGES, 0):
+        monkeypatch.setattr(stats, "FEW_RANGES", few)
+        got = stats.exact_percentiles(df, ["g"], "v", [0.5]).collect()
+        assert [(r["g"], r["value"]) for r in got] == [("a", 1.5)]
+        assert joins  # the values of the one group stay where they are
