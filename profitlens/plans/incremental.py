@@ -2,10 +2,10 @@
 
 The store holds the raw inputs and the two facts built from them, the retained cost of every parcel
 and the profit of every order, each as layers: a first version and one more per delivery with the rows
-that it brought or changed.  A delivery is compared with what is stored, so rows that are already there
-cost nothing more and delivering a part again changes nothing.  From the rows that did change follow the
-tracking numbers whose matching may differ, from those the parcels, and from these the orders; the
-model's own operators then run on that slice of the inputs alone.
+that it brought, changed or computed again.  A delivery is compared with what is stored, so rows that
+are already there cost nothing more and delivering a part again changes nothing.  From the rows that did
+change follow the tracking numbers whose matching may differ, from those the parcels, and from these the
+orders; the model's own operators then run on that slice of the inputs alone.
 
 All layers of a delivery are published by one commit record, so readers see the model before or after it
 and never between, and an update that was stopped can simply be run again.
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from profitlens.functions.columns import parse_iso_date_prefix, tracking_key
 from profitlens.operators.facts import ORDER_PNL_COLUMNS
 from profitlens.operators.matching import RETAINED_COLUMNS
-from profitlens.plans.model import ProfitModel
+from profitlens.plans.model import PARCEL_COST_COLUMNS, ProfitModel
 from profitlens.plans.refresh import COMMIT_SCHEMA, commit_run, new_run_id, write_version
 from profitlens.session import cut_lineage
 from profitlens.sources.tables import SCHEMAS, RawTables
@@ -32,6 +32,8 @@ from profitlens.sources.tables import SCHEMAS, RawTables
 #: with their number.
 INPUT_KEYS = {"customer_orders": "id", "order_items": "id", "parcels": "id", "carrier_invoices": "line"}
 FACT_KEYS = {"parcel_costs": "parcel_id", "order_profits": "order_id"}
+#: Up to so many keys are broadcast.
+FEW_KEYS = 1_000_000
 
 
 def _counted_lines(lines: DataFrame) -> DataFrame:
@@ -45,6 +47,11 @@ def _union(*frames: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _few(keys: DataFrame) -> DataFrame:
+    """Written keys, sent to every task when they are few, so that the rows they are looked up in stay in place."""
+    return F.broadcast(keys) if keys.count() <= FEW_KEYS else keys
+
+
 class ProfitStore:
     """A profit model in a folder of its own, changed by :meth:`update` only."""
 
@@ -78,29 +85,30 @@ class ProfitStore:
 
     def parcel_costs(self) -> DataFrame:
         """The retained cost of every parcel."""
-        return self._read("parcel_costs", StructType())
+        return self._read("parcel_costs", StructType()).select(*RETAINED_COLUMNS)
+
+    def _written(self, rows: DataFrame, table: str, run_id: str) -> DataFrame:
+        """A new layer, written and read back; readers see it once the delivery is committed."""
+        schema = write_version(rows, self.root, table, run_id)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/v={run_id}")
 
-    def _changed(self, table: str, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The delivered rows that are new or differ, and the stored table with them applied.
+    def _changed(self, table: str, delivered: DataFrame) -> DataFrame:
+        """The delivered rows that are new or differ from the stored ones.
 
         A line counts as often as in the fuller of the deliveries that hold it.
         """
         key = INPUT_KEYS[table]
-        if table == "carrier_invoices":
-            delivered = _counted_lines(delivered)
-        stored = self._read(table, delivered.schema)
+        delivered = cut_lineage(delivered)
+        stored = self._read(table, delivered.schema).join(_few(delivered.select(key)), key, "left_semi")
         cells = [c for c in delivered.columns if c not in (key, "copies")]
         if table == "carrier_invoices":
             known = stored.select(key, F.col("copies").alias("_copies"))
             new = delivered.join(known, key, "left").where(
-                F.col("_copies").isNull() | (F.col("copies") > F.col("_copies"))).drop("_copies")
+                F.col("_copies").isNull() | (F.col("copies") > F.col("_copies")))
         else:
             known = stored.select(key, F.struct(*cells).alias("_cells"))
-            new = delivered.join(known, key, "left").where(~F.struct(*cells).eqNullSafe(F.col("_cells"))).drop(
-                "_cells")
-        new = cut_lineage(new.select(*delivered.columns))
-        merged = stored.join(new.select(key), key, "left_anti").select(*delivered.columns).unionByName(new)
-        return new, merged
+            new = delivered.join(known, key, "left").where(~F.struct(*cells).eqNullSafe(F.col("_cells")))
+        return new.select(*delivered.columns)
 
     def update(self, delivery: RawTables) -> DataFrame:
         """Apply a delivery and return the orders whose gross profit is new or changed.
@@ -110,72 +118,85 @@ class ProfitStore:
         ``change`` (``new`` or ``updated``), ``gross_profit_before`` and ``gross_profit``.  The first
         delivery builds the whole model.
         """
-        new, merged = {}, {}
+        run_id = new_run_id()
+        first = not self._layers("customer_orders")
+        new = {}
         for table in INPUT_KEYS:
-            new[table], merged[table] = self._changed(table, getattr(delivery, table))
-        old_parcels = self._read("parcels", new["parcels"].schema).join(
-            new["parcels"].select("id"), "id", "left_semi").select(*new["parcels"].columns)
-        old_items = self._read("order_items", new["order_items"].schema).join(
-            new["order_items"].select("id"), "id", "left_semi").select(*new["order_items"].columns)
+            rows = getattr(delivery, table)
+            if table == "carrier_invoices":
+                rows = _counted_lines(rows)
+            new[table] = self._written(rows if first else self._changed(table, rows), table, run_id)
+        model, orders = (self._whole(new), None) if first else self._touched(new)
+
+        # The parcels' costs are read back for the orders, so that invoices are matched once.
+        costs = self._written(model.retained.select(*RETAINED_COLUMNS, *PARCEL_COST_COLUMNS), "parcel_costs", run_id)
+        model.retained = costs
+        profits = model.pnl.select(*ORDER_PNL_COLUMNS).where("order_id is not null")
+        if orders is not None:
+            profits = profits.join(orders, "order_id", "left_semi")
+        profits = self._written(profits, "order_profits", run_id)
+        result = self._differences(profits)
+        written = new | {"parcel_costs": costs, "order_profits": profits}
+        commit_run(self.spark, self.root, run_id, {table: rows.schema for table, rows in written.items()})
+        return result
+
+    @staticmethod
+    def _whole(inputs: dict[str, DataFrame]) -> ProfitModel:
+        """The model over these inputs."""
+        lines = inputs["carrier_invoices"].withColumn(
+            "_n", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+        return ProfitModel(RawTables(**inputs | {"carrier_invoices": lines}))
+
+    def _touched(self, new: dict[str, DataFrame]) -> tuple[ProfitModel, DataFrame]:
+        """The model over all that the new rows may change, and the orders whose profit it gives in full."""
+        stored = {table: self._read(table, rows.schema) for table, rows in new.items()}
+        ids = {table: _few(rows.select(INPUT_KEYS[table])) for table, rows in new.items()}
+        merged = {table: stored[table].join(ids[table], INPUT_KEYS[table], "left_anti").select(
+            *rows.columns).unionByName(rows) for table, rows in new.items()}
+        old_parcels, old_items = (stored[table].join(ids[table], "id", "left_semi").select(*new[table].columns)
+                                  for table in ("parcels", "order_items"))
 
         # Tracking numbers whose lines may go to other parcels: those of changed lines and parcels, and
         # of parcels whose order has another date now.
-        before = self._read("customer_orders", new["customer_orders"].schema)
         day = parse_iso_date_prefix("origin_created")
+        before = stored["customer_orders"].join(ids["customer_orders"], "id", "left_semi")
         redated = new["customer_orders"].select("id", day.alias("date")).join(
             before.select("id", day.alias("_date"), F.lit(True).alias("_known")), "id", "left").where(
             F.col("_known").isNull() | ~F.col("date").eqNullSafe(F.col("_date")))
+        redated = _few(cut_lineage(redated.select(F.col("id").alias("order_id"))))
         parcels = merged["parcels"].withColumn("_key", tracking_key("tracking_id"))
-        keys = _union(
+        keys = _few(cut_lineage(_union(
             new["carrier_invoices"].select(tracking_key("tracking").alias("_key")),
             _union(new["parcels"], old_parcels).select(tracking_key("tracking_id").alias("_key")),
-            parcels.join(redated.select(F.col("id").alias("order_id")), "order_id", "left_semi").select("_key"),
-        ).where("_key <> ''").distinct()
-        orders = cut_lineage(_union(
+            parcels.join(redated, "order_id", "left_semi").select("_key"),
+        ).where("_key <> ''").distinct()))
+        orders = _few(cut_lineage(_union(
             new["customer_orders"].select(F.col("id").alias("order_id")),
             _union(new["order_items"], old_items).select("order_id"),
             _union(new["parcels"], old_parcels).select("order_id"),
             parcels.join(keys, "_key", "left_semi").select("order_id"),
-        ).where("order_id is not null").distinct())
+        ).where("order_id is not null").distinct()))
 
         # What these orders' profits and these keys' parcels depend on, all of it.
-        keys = cut_lineage(_union(keys, parcels.join(orders, "order_id", "left_semi").select("_key")).where(
-            "_key <> ''").distinct())
+        keys = _few(cut_lineage(_union(keys, parcels.join(orders, "order_id", "left_semi").select("_key")).where(
+            "_key <> ''").distinct()))
         own = _union(parcels.join(keys, "_key", "left_semi").select(*parcels.columns),
                      parcels.where("_key = ''").join(orders, "order_id", "left_semi").select(*parcels.columns),
                      parcels.where("_key = '' and order_id is null").join(
-                         new["parcels"].select("id"), "id", "left_semi").select(*parcels.columns))
+                         ids["parcels"], "id", "left_semi").select(*parcels.columns))
         own = cut_lineage(own.drop("_key"))
-        dated = _union(orders, own.select("order_id")).distinct().withColumnRenamed("order_id", "id")
+        dated = _few(cut_lineage(_union(orders, own.select("order_id")).distinct().withColumnRenamed("order_id", "id")))
         lines = merged["carrier_invoices"].withColumn("_key", tracking_key("tracking")).join(keys, "_key", "left_semi")
-        slice_ = ProfitModel(RawTables(
-            customer_orders=merged["customer_orders"].join(dated, "id", "left_semi"),
-            order_items=merged["order_items"].join(orders, "order_id", "left_semi"),
-            parcels=own,
-            carrier_invoices=lines.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))))
-        costs = slice_.retained.select(*RETAINED_COLUMNS)
-        profits = cut_lineage(slice_.pnl.select(*ORDER_PNL_COLUMNS).join(orders, "order_id", "left_semi"))
-
-        facts = {"parcel_costs": costs, "order_profits": profits}
-        written = {}
-        result = self._differences(profits)
-        run_id = new_run_id()
-        for table, rows in facts.items():
-            key = FACT_KEYS[table]
-            stored = self._read(table, rows.schema)
-            cells = [c for c in rows.columns if c != key]
-            changed = rows.join(stored.select(key, F.struct(*cells).alias("_cells")), key, "left").where(
-                ~F.struct(*cells).eqNullSafe(F.col("_cells"))).select(*rows.columns)
-            written[table] = write_version(changed, self.root, table, run_id)
-        for table, rows in new.items():
-            written[table] = write_version(rows, self.root, table, run_id)
-        commit_run(self.spark, self.root, run_id, written)
-        return result
+        return self._whole({
+            "customer_orders": merged["customer_orders"].join(dated, "id", "left_semi"),
+            "order_items": merged["order_items"].join(orders, "order_id", "left_semi"),
+            "parcels": own, "carrier_invoices": lines}), orders
 
     def _differences(self, profits: DataFrame) -> DataFrame:
-        stored = self._read("order_profits", profits.schema).select(
+        stored = self._read("order_profits", profits.schema).join(
+            _few(profits.select("order_id")), "order_id", "left_semi").select(
             "order_id", F.col("gross_profit").alias("gross_profit_before"), F.lit(True).alias("_known"))
-        compared = profits.select("order_id", "gross_profit").join(stored, "order_id", "left")
+        compared = profits.select("order_id", "gross_profit").join(stored.hint("merge"), "order_id", "left")
         return cut_lineage(compared.where(
             F.col("_known").isNull() | (F.col("gross_profit") != F.col("gross_profit_before"))).select(
             "order_id", F.when(F.col("_known"), "updated").otherwise("new").alias("change"),

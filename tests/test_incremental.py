@@ -67,3 +67,14 @@ def test_reused_tracking_number_moves_an_old_line(spark, workdir):
                                   [{"id": 20, "order_id": 2, "tracking_id": "k1 "}], [line]))
     assert sorted(map(tuple, changes.collect())) == [
         (1, "updated", Decimal(-15), Decimal(-3)), (2, "new", None, Decimal(-15))]
+
+
+def test_first_delivery_is_written_once(spark, workdir, monkeypatch):
+    from profitlens.plans import incremental
+    from test_plans_at_size import small_files
+    raw = small_files(spark, workdir)
+    checkpoints = []
+    cut = incremental.cut_lineage
+    monkeypatch.setattr(incremental, "cut_lineage", lambda df: checkpoints.append(df.columns) or cut(df))
+    ProfitStore(spark, f"{workdir}/store").update(raw)
+    assert not any("order_amount_eur" in c or "tracking" in c or "tracking_id" in c for c in checkpoints)
