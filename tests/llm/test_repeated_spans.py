@@ -1,14 +1,15 @@
 """Removed bytes equal those of a brute-force count of all strings."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from corpora import corpus, frame
-from profitlens.llm.repeated_spans import remove_repeated_spans
-from profitlens.llm.text import BLOCK_BYTES, BYTE_VALUES, prefix_hashes
+from profitlens.llm.repeated_spans import find_tiles, remove_repeated_spans
+from profitlens.llm.text import BLOCK_BYTES, BYTE_VALUES, prefix_hashes, segments
 
 
 def brute_force(rows, length):
@@ -73,3 +74,15 @@ def test_strings_with_equal_polynomial_hashes(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_spans(frame(spark, [])).count() == 0
+
+
+def test_memory_of_large_batches():
+    data = np.random.default_rng(2).integers(97, 123, 6_000_000, np.uint8)
+    starts = np.arange(0, len(data) + 1, 3000)
+    tracemalloc.start()
+    try:
+        for lo, hi, first, end in segments(starts, 399):
+            find_tiles(data[first:end], starts[lo:hi + 1] - first, 400)
+        assert tracemalloc.get_traced_memory()[1] < 150e6
+    finally:
+        tracemalloc.stop()
