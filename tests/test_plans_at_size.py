@@ -34,3 +34,7 @@ def test_overview_matches_the_invoices_once(spark, workdir, monkeypatch):
     tables = reports.channel_overview(ProfitModel(small_files(spark, workdir)))
     assert len(written) == 1
     assert all("carrier_invoices" not in _plan(t) and "tracking" not in _plan(t) for t in tables.values())
+
+
+def test_units_of_a_bulk_order_are_not_sorted_to_find_their_order(spark, workdir):
+    assert "ShuffledHashJoin" in _plan(ProfitModel(small_files(spark, workdir)).items)
