@@ -1,10 +1,14 @@
 """Packed sequences hold every piece once, without gaps, in few sequences."""
 
+from itertools import product
+
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from corpora import corpus, frame
-from profitlens.llm.packing import Plan, cut_into_pieces, pack
+from profitlens.llm import packing
+from profitlens.llm.packing import Plan, WordEncoder, cut_into_pieces, pack
 from profitlens.llm.vocabulary import vocabulary_file
 
 ODD = [(1, None), (2, ""), (3, "It's a!b,c. don't x-y_z 12.5%"), (4, "ÀÉ İstanbul ΣΑΣ. 漢字\tkana"),
@@ -57,3 +61,38 @@ def test_patterns_are_chosen_together():
     # The fullest pattern, 945 and two of 551, would leave 1100 alone: 600 sequences.
     plan = Plan({1100: 300, 945: 300, 551: 600})
     assert sum(times for _, times in [*plan.full, *(x for same in plan.open.values() for x in same)]) == 500
+
+
+class CountingTokenizer:
+    def __init__(self, tokenizer):
+        self.tokenizer, self.words = tokenizer, 0
+
+    def encode_batch_fast(self, lines, **options):
+        self.words += sum(len(line.split(" ")) for line in lines)
+        return self.tokenizer.encode_batch_fast(lines, **options)
+
+
+def test_words_are_tokenised_once():
+    encoder = WordEncoder(vocabulary_file("word_bpe_49k.json"))
+    encoder.tokenizer = CountingTokenizer(encoder.tokenizer)
+    words = ["".join(w) for w in product("abcdefghijk", repeat=5)]
+    for start in (0, 40_000, 80_000, 20_000):
+        encoder.encode(pa.array([" ".join(words[start:start + 80_000])]))
+    assert encoder.tokenizer.words == len({*words[:160_000]})
+
+
+def test_ids_do_not_depend_on_known_words(monkeypatch):
+    texts = [pa.array(["one two, two", None, "three!"]), pa.array(["two four", ""]), pa.array(["five one 66 two"])]
+    want = [WordEncoder(vocabulary_file("word_bpe_49k.json")).encode(t) for t in texts]
+    for limit in (0, 5, 100):
+        monkeypatch.setattr(packing, "CACHED_WORDS", limit)
+        encoder = WordEncoder(vocabulary_file("word_bpe_49k.json"))
+        for text, (ids, starts) in zip(texts, want):
+            got = encoder.encode(text)
+            assert got[0].tolist() == ids.tolist() and got[1].tolist() == starts.tolist()
+
+
+def test_letters_with_marks_of_their_own():
+    text = "क़लम שׁוֹ plain"  # the first letters of both words become two characters
+    encoder = WordEncoder(vocabulary_file("word_bpe_49k.json"))
+    assert encoder.encode(pa.array([text]))[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
