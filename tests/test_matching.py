@@ -5,7 +5,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from frames import rows_of
+from frames import d, rows_of
+from profitlens.operators.matching import NO_DATE_GAP, resolve_probes
 from profitlens.plans.model import ProfitModel
 from profitlens.sources.tables import RawTables
 from profitlens.streaming.invoice_stream import candidate_summary, match_stream
@@ -78,3 +79,18 @@ def test_cost_conservation(model):
     matched = model.matched.agg(F.sum(F.when(F.col("parcel_id").isNotNull(), F.col("cost")))).first()[0]
     invoiced = model.retained.agg(F.sum("invoiced_cost")).first()[0]
     assert matched == invoiced
+
+
+def test_repeated_and_missing_keys(spark):
+    # Made up: parcel 1 comes twice with different orders; one parcel has no id, others no tracking number.
+    parcels = spark.createDataFrame([
+        (1, 12, "K", d("2025-01-01")), (1, 11, "K", d("2025-01-01")), (None, 13, "N", d("2025-01-01")),
+        (2, None, None, d("2025-01-01")), (3, 14, "", d("2025-01-01"))],
+        "parcel_id long, order_id long, tracking_key string, parcel_date date")
+    probes = spark.createDataFrame([
+        ("K", d("2025-01-02")), ("K", None), ("N", d("2025-02-01")), (None, d("2025-01-01")), ("", d("2025-01-01")),
+        ("Q", d("2025-01-01"))], "tracking_key string, invoice_date date")
+    got = {(r["tracking_key"], r["invoice_date"]): tuple(r)[2:] for r in resolve_probes(probes, parcels).collect()}
+    assert got == {("K", d("2025-01-02")): (2, 1, 1, 11), ("K", None): (2, NO_DATE_GAP, None, None),
+                   ("N", d("2025-02-01")): (1, 31, None, 13)}
+    assert resolve_probes(probes, parcels.limit(0)).count() == 0

@@ -38,3 +38,8 @@ def test_overview_matches_the_invoices_once(spark, workdir, monkeypatch):
 
 def test_units_of_a_bulk_order_are_not_sorted_to_find_their_order(spark, workdir):
     assert "ShuffledHashJoin" in _plan(ProfitModel(small_files(spark, workdir)).items)
+
+
+def test_matching_reads_parcels_orders_and_their_dates_once(spark, workdir):
+    plan = _plan(ProfitModel(small_files(spark, workdir)).matched)
+    assert plan.count("/parcels.parquet") == plan.count("/customer_orders.parquet") == 1
