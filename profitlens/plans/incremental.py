@@ -92,23 +92,18 @@ class ProfitStore:
         schema = write_version(rows, self.root, table, run_id)
         return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/v={run_id}")
 
-    def _changed(self, table: str, delivered: DataFrame) -> DataFrame:
-        """The delivered rows that are new or differ from the stored ones.
+    def _changed(self, table: str, delivered: DataFrame, stored: DataFrame) -> DataFrame:
+        """The delivered rows that are new or differ from the stored ones, with the stored cells in ``_was``.
 
         A line counts as often as in the fuller of the deliveries that hold it.
         """
         key = INPUT_KEYS[table]
         delivered = cut_lineage(delivered)
-        stored = self._read(table, delivered.schema).join(_few(delivered.select(key)), key, "left_semi")
-        cells = [c for c in delivered.columns if c not in (key, "copies")]
-        if table == "carrier_invoices":
-            known = stored.select(key, F.col("copies").alias("_copies"))
-            new = delivered.join(known, key, "left").where(
-                F.col("_copies").isNull() | (F.col("copies") > F.col("_copies")))
-        else:
-            known = stored.select(key, F.struct(*cells).alias("_cells"))
-            new = delivered.join(known, key, "left").where(~F.struct(*cells).eqNullSafe(F.col("_cells")))
-        return new.select(*delivered.columns)
+        lines = table == "carrier_invoices"
+        cells = F.struct("copies") if lines else F.struct(*[c for c in delivered.columns if c != key])
+        known = stored.join(_few(delivered.select(key)), key, "left_semi").select(key, cells.alias("_was"))
+        differs = F.col("copies") > F.col("_was.copies") if lines else ~cells.eqNullSafe(F.col("_was"))
+        return cut_lineage(delivered.join(known, key, "left").where(F.col("_was").isNull() | differs))
 
     def update(self, delivery: RawTables) -> DataFrame:
         """Apply a delivery and return the orders whose gross profit is new or changed.
@@ -120,13 +115,17 @@ class ProfitStore:
         """
         run_id = new_run_id()
         first = not self._layers("customer_orders")
-        new = {}
+        new, stored, changed = {}, {}, {}
         for table in INPUT_KEYS:
             rows = getattr(delivery, table)
             if table == "carrier_invoices":
                 rows = _counted_lines(rows)
-            new[table] = self._written(rows if first else self._changed(table, rows), table, run_id)
-        model, orders = (self._whole(new), None) if first else self._touched(new)
+            if not first:
+                stored[table] = self._read(table, rows.schema)
+                changed[table] = self._changed(table, rows, stored[table])
+                rows = changed[table].drop("_was")
+            new[table] = self._written(rows, table, run_id)
+        model, orders = (self._whole(new), None) if first else self._touched(new, stored, changed)
 
         # The parcels' costs are read back for the orders, so that invoices are matched once.
         costs = self._written(model.retained.select(*RETAINED_COLUMNS, *PARCEL_COST_COLUMNS), "parcel_costs", run_id)
@@ -135,7 +134,7 @@ class ProfitStore:
         if orders is not None:
             profits = profits.join(orders, "order_id", "left_semi")
         profits = self._written(profits, "order_profits", run_id)
-        result = self._differences(profits)
+        result = self._all_new(profits) if first else self._differences(profits)
         written = new | {"parcel_costs": costs, "order_profits": profits}
         commit_run(self.spark, self.root, run_id, {table: rows.schema for table, rows in written.items()})
         return result
@@ -147,50 +146,52 @@ class ProfitStore:
             "_n", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
         return ProfitModel(RawTables(**inputs | {"carrier_invoices": lines}))
 
-    def _touched(self, new: dict[str, DataFrame]) -> tuple[ProfitModel, DataFrame]:
+    def _touched(self, new: dict[str, DataFrame], stored: dict[str, DataFrame],
+                 changed: dict[str, DataFrame]) -> tuple[ProfitModel, DataFrame]:
         """The model over all that the new rows may change, and the orders whose profit it gives in full."""
-        stored = {table: self._read(table, rows.schema) for table, rows in new.items()}
-        ids = {table: _few(rows.select(INPUT_KEYS[table])) for table, rows in new.items()}
-        merged = {table: stored[table].join(ids[table], INPUT_KEYS[table], "left_anti").select(
+        merged = {table: stored[table].join(_few(rows.select(INPUT_KEYS[table])), INPUT_KEYS[table], "left_anti").select(
             *rows.columns).unionByName(rows) for table, rows in new.items()}
-        old_parcels, old_items = (stored[table].join(ids[table], "id", "left_semi").select(*new[table].columns)
+        old_parcels, old_items = (changed[table].where("_was is not null").select("_was.*")
                                   for table in ("parcels", "order_items"))
 
         # Tracking numbers whose lines may go to other parcels: those of changed lines and parcels, and
         # of parcels whose order has another date now.
-        day = parse_iso_date_prefix("origin_created")
-        before = stored["customer_orders"].join(ids["customer_orders"], "id", "left_semi")
-        redated = new["customer_orders"].select("id", day.alias("date")).join(
-            before.select("id", day.alias("_date"), F.lit(True).alias("_known")), "id", "left").where(
-            F.col("_known").isNull() | ~F.col("date").eqNullSafe(F.col("_date")))
+        day = parse_iso_date_prefix
+        redated = changed["customer_orders"].where(
+            F.col("_was").isNull() | ~day("origin_created").eqNullSafe(day("_was.origin_created")))
         redated = _few(cut_lineage(redated.select(F.col("id").alias("order_id"))))
         parcels = merged["parcels"].withColumn("_key", tracking_key("tracking_id"))
         keys = _few(cut_lineage(_union(
             new["carrier_invoices"].select(tracking_key("tracking").alias("_key")),
-            _union(new["parcels"], old_parcels).select(tracking_key("tracking_id").alias("_key")),
+            *[rows.select(tracking_key("tracking_id").alias("_key")) for rows in (new["parcels"], old_parcels)],
             parcels.join(redated, "order_id", "left_semi").select("_key"),
         ).where("_key <> ''").distinct()))
         orders = _few(cut_lineage(_union(
             new["customer_orders"].select(F.col("id").alias("order_id")),
-            _union(new["order_items"], old_items).select("order_id"),
-            _union(new["parcels"], old_parcels).select("order_id"),
+            *[rows.select("order_id") for rows in (new["order_items"], old_items, new["parcels"], old_parcels)],
             parcels.join(keys, "_key", "left_semi").select("order_id"),
         ).where("order_id is not null").distinct()))
 
         # What these orders' profits and these keys' parcels depend on, all of it.
-        keys = _few(cut_lineage(_union(keys, parcels.join(orders, "order_id", "left_semi").select("_key")).where(
-            "_key <> ''").distinct()))
-        own = _union(parcels.join(keys, "_key", "left_semi").select(*parcels.columns),
-                     parcels.where("_key = ''").join(orders, "order_id", "left_semi").select(*parcels.columns),
-                     parcels.where("_key = '' and order_id is null").join(
-                         ids["parcels"], "id", "left_semi").select(*parcels.columns))
+        sent = cut_lineage(parcels.join(orders, "order_id", "left_semi").select(*parcels.columns))
+        keys = _few(cut_lineage(_union(keys, sent.select("_key")).where("_key <> ''").distinct()))
+        own = _union(parcels.join(keys, "_key", "left_semi").select(*parcels.columns), sent.where("_key = ''"),
+                     new["parcels"].withColumn("_key", tracking_key("tracking_id")).where(
+                         "_key = '' and order_id is null and id is not null"))
         own = cut_lineage(own.drop("_key"))
         dated = _few(cut_lineage(_union(orders, own.select("order_id")).distinct().withColumnRenamed("order_id", "id")))
         lines = merged["carrier_invoices"].withColumn("_key", tracking_key("tracking")).join(keys, "_key", "left_semi")
+        # Orders and lines are read more than once from here on, so their part is taken out of the store.
         return self._whole({
-            "customer_orders": merged["customer_orders"].join(dated, "id", "left_semi"),
+            "customer_orders": cut_lineage(merged["customer_orders"].join(dated, "id", "left_semi")),
             "order_items": merged["order_items"].join(orders, "order_id", "left_semi"),
-            "parcels": own, "carrier_invoices": lines}), orders
+            "parcels": own, "carrier_invoices": cut_lineage(lines)}), orders
+
+    @staticmethod
+    def _all_new(profits: DataFrame) -> DataFrame:
+        """The changes of a first delivery."""
+        return profits.select("order_id", F.lit("new").alias("change"), F.lit(None).cast(
+            profits.schema["gross_profit"].dataType).alias("gross_profit_before"), "gross_profit")
 
     def _differences(self, profits: DataFrame) -> DataFrame:
         stored = self._read("order_profits", profits.schema).join(

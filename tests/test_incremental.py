@@ -78,3 +78,45 @@ def test_first_delivery_is_written_once(spark, workdir, monkeypatch):
     monkeypatch.setattr(incremental, "cut_lineage", lambda df: checkpoints.append(df.columns) or cut(df))
     ProfitStore(spark, f"{workdir}/store").update(raw)
     assert not any("order_amount_eur" in c or "tracking" in c or "tracking_id" in c for c in checkpoints)
+
+
+def test_stored_tables_are_looked_up_once_per_delivery(spark, workdir, monkeypatch):
+    from test_plans_at_size import _plan, small_files
+    raw = small_files(spark, workdir)
+    store = ProfitStore(spark, f"{workdir}/store")
+    assert "Join" not in _plan(store.update(raw))
+    looked_up = []
+    read = ProfitStore._read
+    monkeypatch.setattr(ProfitStore, "_read", lambda self, table, schema: looked_up.append(table) or read(
+        self, table, schema))
+    assert store.update(raw).count() == 0
+    assert sorted(looked_up) == ["carrier_invoices", "customer_orders", "order_items", "order_profits", "parcels"]
+
+
+def test_replaced_rows_and_missing_keys_equal_a_full_build(spark, workdir):
+    # Made up: parcel 10 gets another number, order 2 another date; parcels 12 and 13 have no number, 13 no order.
+    from decimal import Decimal
+
+    from frames import rows_of
+
+    def tables(orders, items, parcels, lines):
+        return RawTables(customer_orders=rows_of(spark, "customer_orders", orders),
+                         order_items=rows_of(spark, "order_items", items), parcels=rows_of(spark, "parcels", parcels),
+                         carrier_invoices=rows_of(spark, "carrier_invoices", lines))
+
+    def parcel(i, order, number, cost):
+        return {"id": i, "order_id": order, "tracking_id": number, "shipping_cost_eur": Decimal(cost)}
+
+    lines = [{"feed": "a.csv", "layout": "colissimo", "invoice_date": "05/01/2026", "tracking": n, "cost": "7,50"}
+             for n in ("K1", "K2")]
+    orders = [{"id": 1, "origin_created": "2026-01-01"}, {"id": 2, "origin_created": "2026-03-01"}]
+    item = {"id": 5, "order_id": 1, "generic_costs_eur": Decimal(1)}
+    kept = parcel(11, 1, "K1", 4)
+    late = ([orders[1] | {"origin_created": "2026-01-05"}], [item | {"order_id": 2}],
+            [parcel(10, 2, "K2", 3), parcel(12, 1, None, 6), parcel(13, None, None, 8)], [])
+    store = ProfitStore(spark, f"{workdir}/store")
+    store.update(tables(orders, [item], [parcel(10, 2, "K1", 3), kept, parcel(12, 1, None, 5)], lines))
+    store.update(tables(*late))
+    full = ProfitModel(tables([orders[0], *late[0]], late[1], [kept, *late[2]], lines))
+    assert rows(store.order_profits().select(*ORDER_PNL_COLUMNS)) == rows(full.pnl.select(*ORDER_PNL_COLUMNS))
+    assert rows(store.parcel_costs()) == rows(full.retained.select(*RETAINED_COLUMNS))
