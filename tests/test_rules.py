@@ -152,3 +152,9 @@ def test_percentiles_of_a_large_group_are_the_same_shuffled_or_not(spark, monkey
         got = stats.exact_percentiles(df, ["g"], "v", [0.5]).collect()
         assert [(r["g"], r["value"]) for r in got] == [("a", 1.5)]
         assert joins  # the values of the one group stay where they are
+
+
+def test_values_are_first_counted_in_few_ranges(spark):
+    from profitlens.operators import stats
+    values = spark.range(10_000).select((1 + F.col("id") / 10_000).alias("v"))
+    assert values.select(stats._first_range(F.col("v"))).distinct().count() < 100
