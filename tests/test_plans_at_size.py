@@ -43,3 +43,8 @@ def test_units_of_a_bulk_order_are_not_sorted_to_find_their_order(spark, workdir
 def test_matching_reads_parcels_orders_and_their_dates_once(spark, workdir):
     plan = _plan(ProfitModel(small_files(spark, workdir)).matched)
     assert plan.count("/parcels.parquet") == plan.count("/customer_orders.parquet") == 1
+
+
+def test_parcel_estimates_are_shuffled_once(spark, workdir):
+    plan = _plan(ProfitModel(small_files(spark, workdir)).retained)
+    assert sum("estimated_cost" in line for line in plan.splitlines()) == 1
